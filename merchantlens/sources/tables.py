@@ -53,6 +53,7 @@ TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
 _LOCK = threading.Lock()
 _PUBLISHED: dict[tuple[str, str, str], tuple[str, object]] = {}
+_MEMO: dict[tuple[str, str, str], object] = {}
 
 
 class Lake:
@@ -99,6 +100,17 @@ class Lake:
     def has(self, name: str) -> bool:
         return (self.spark.sparkContext.applicationId, self.key, name) in _PUBLISHED
 
+    def memo(self, name: str, build: Callable[[], object]) -> object:
+        """A small driver-side result (coefficients, cut points) computed once per application and folder."""
+        key = (self.spark.sparkContext.applicationId, self.key, name)
+        with _LOCK:
+            if key in _MEMO:
+                return _MEMO[key]
+        value = build()
+        with _LOCK:
+            _MEMO[key] = value
+        return value
+
     def derived(self, name: str, build: Callable[[], DataFrame],
                 partition_by: Sequence[str] = ()) -> DataFrame:
         """The published table ``name``; built and written on first use in this application."""
