@@ -94,8 +94,11 @@ def settlement_bank_by_terminal_month(spark: SparkSession, source_dir: str) -> D
     return lake.publish("settlement_bank_by_terminal_month", build_settlement_bank_by_terminal_month(lake))
 
 
-def build_terminal_monthly_volume(lake: Lake) -> DataFrame:
-    batches = lake.read("terminal_volume").distinct()
+def build_terminal_monthly_volume(lake: Lake, first_month=None) -> DataFrame:
+    batches = lake.read("terminal_volume")
+    if first_month is not None:
+        batches = batches.where(F.col("reference_date") >= month_literal(first_month))
+    batches = batches.distinct()
     return (batches.groupBy("terminal_code", month_of("reference_date").alias("month"))
             .agg(F.sum("amount").cast("decimal(28,2)").alias("amount"),
                  F.sum("transaction_qty").cast("bigint").alias("transaction_qty"),
@@ -170,6 +173,28 @@ def merchant_bank_month_panel(spark: SparkSession, source_dir: str) -> DataFrame
     return lake.publish("merchant_bank_month_panel", build_panel(lake), partition_by=("month",))
 
 
+PANEL_SCHEMA = "document_number string, month date, bank string, amount double, n_terminals bigint"
+
+
+def refresh_panel_months(spark: SparkSession, source_dir: str, table_path: str, cutoff,
+                         last_month=PANEL_LAST_MONTH) -> DataFrame:
+    """Recompute the panel for months from ``cutoff`` on and merge them into the table at ``table_path``.
+
+    Each terminal's bank is carried from its changes before the cut-off; only
+    batches sold from the cut-off on are read.  Months before the cut-off are
+    left untouched; refreshed months are replaced whole (keys that no longer
+    appear disappear).  Running it again gives the same table.
+    """
+    from merchantlens.streaming.upsert import merge_into_month_table
+
+    lake = Lake(spark, source_dir)
+    fresh = build_panel(lake, first_month=cutoff, last_month=last_month,
+                        volume=build_terminal_monthly_volume(lake, first_month=cutoff))
+    merge_into_month_table(fresh, table_path, ["document_number", "month", "bank"], replace_months=True)
+    return spark.read.schema(PANEL_SCHEMA).parquet(table_path).select(
+        "document_number", "month", "bank", "amount", "n_terminals")
+
+
 # ---------------------------------------------------------------------------
 # principal bank
 
