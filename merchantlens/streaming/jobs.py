@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from merchantlens.functions.months import month_of
-from merchantlens.plans.campaigns import interacted_flag
+from merchantlens.plans.campaigns import funnel_aggregates
 from merchantlens.sources.tables import SCHEMAS
 from merchantlens.streaming.upsert import merge_into_month_table
 
@@ -60,9 +61,7 @@ def funnel_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     unique = (msgs.withColumn("_sent", F.col("sent_at").cast("timestamp"))
               .withWatermark("_sent", MESSAGE_DELAY).dropDuplicatesWithinWatermark(["message_id"]))
     return (unique.groupBy(F.to_date("sent_at").alias("day"), "channel")
-            .agg(F.count(F.lit(1)).alias("n_messages"), F.count_if(F.col("sent")).alias("n_sent"),
-                 F.count_if(F.coalesce("delivered", F.lit(False))).alias("n_delivered"),
-                 F.count_if(interacted_flag()).alias("n_interacted"))
+            .agg(*funnel_aggregates())
             .withColumn("month", month_of("day")))
 
 
@@ -82,5 +81,4 @@ def start_campaign_funnel(spark: SparkSession, landing_dir: str, table_path: str
 
 def read_month_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table written by the merges, with its declared column order and types."""
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*[f.strip().split(" ")[0] for f in schema.split(",")])
+    return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
