@@ -4,9 +4,9 @@ A global ``row_number()`` or an exact ``percentile`` over all rows would pull
 the whole column into one task.  Here rows are range-partitioned and sorted
 across the cluster; each row's position inside its partition comes from
 ``monotonically_increasing_id`` (which counts records per partition in
-order), and a tiny per-(group, partition) count table turns positions into
-exact ranks.  Only that count table and the requested quantile values are
-small; nothing else is gathered.
+order), and a per-(group, partition) count table turns positions into
+exact ranks.  Nothing is gathered on the driver except requested quantile
+values.
 """
 
 from __future__ import annotations
@@ -41,7 +41,9 @@ def ranked(df: DataFrame, order: Sequence[str], keys: Sequence[str] = (), name:
     counts = (counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)),
                                                       F.lit(0)))
               .withColumn("_group_n", F.sum("_cnt").over(Window.partitionBy(*keys) if keys else Window.partitionBy())))
-    out = s.join(F.broadcast(counts.select(*keys, "_pid", "_first", "_offset", "_group_n")), [*keys, "_pid"])
+    # one row per (group, partition) pair: at most groups + partitions rows; adaptive
+    # execution broadcasts it when small and shuffles it otherwise
+    out = s.join(counts.select(*keys, "_pid", "_first", "_offset", "_group_n"), [*keys, "_pid"])
     return out.withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first")).drop(
         "_pid", "_pos", "_first", "_offset")
 

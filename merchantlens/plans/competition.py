@@ -14,7 +14,7 @@ Scale notes
   the month before its next change (``sequence`` + ``explode``): no dense
   window over a terminal x calendar grid, no cross join.
 * ``bank_codes`` is a fixed dictionary (it does not grow with the data), the
-  only input broadcast by hint.
+  only input broadcast by hint, and only after its row count is checked.
 * Principal bank: all flows are repartitioned once by document; the per-pair
   month map, the month grid and the per-(document, month) pick all reuse that
   partitioning, so the job shuffles its large side once.  A document's flows
@@ -32,6 +32,7 @@ from merchantlens.functions.ids import canonical_document, is_head_office
 from merchantlens.functions.months import month_literal, month_of, months_between_list, parse_month_text
 from merchantlens.functions.text import norm_label
 from merchantlens.operators.agg import safe_ratio
+from merchantlens.operators.joins import small_dimension
 from merchantlens.operators.select import top_per_key
 from merchantlens.sources import Lake
 
@@ -44,21 +45,27 @@ MAX_GRID_MONTHS = 1200  # a century of months: the month dimension is collected,
 # ---------------------------------------------------------------------------
 # dictionaries
 
+def dictionary_rows(lake: Lake) -> int:
+    """Rows of the bank dictionary, counted once per application and data folder."""
+    return lake.memo("bank_codes_rows", lambda: lake.read("bank_codes").count())
+
+
 def settlement_names(lake: Lake) -> DataFrame:
     """Raw settlement bank spelling -> normalised bank name (fixed-size dictionary)."""
     codes = lake.read("bank_codes").where(F.col("code_kind") == "settlement_name")
-    return F.broadcast(codes.select(F.col("code").alias("raw_bank"), F.col("bank_name")))
+    return small_dimension(codes.select(F.col("code").alias("raw_bank"), F.col("bank_name")), dictionary_rows(lake))
 
 
 def ispb_names(lake: Lake) -> DataFrame:
     codes = lake.read("bank_codes").where(F.col("code_kind") == "ispb")
-    return F.broadcast(codes.select(F.col("code").alias("ispb"), F.col("bank_name")))
+    return small_dimension(codes.select(F.col("code").alias("ispb"), F.col("bank_name")), dictionary_rows(lake))
 
 
 def bank_name_keys(lake: Lake) -> DataFrame:
     """Normalised bank names keyed by their trimmed lower-case text."""
     names = lake.read("bank_codes", "bank_name").distinct()
-    return F.broadcast(names.select(norm_label("bank_name").alias("name_key"), F.col("bank_name")))
+    keyed = names.select(norm_label("bank_name").alias("name_key"), F.col("bank_name"))
+    return small_dimension(keyed, dictionary_rows(lake))
 
 
 def terminal_documents(lake: Lake) -> DataFrame:
