@@ -1,10 +1,12 @@
-"""Aggregation helpers: shares of a total, safe ratios, exact medians, histograms."""
+"""Aggregation helpers: safe ratios and percentages of rows.
 
-from __future__ import annotations
+Exact medians live in :mod:`merchantlens.operators.ranking` (distributed,
+for groups of any size).
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -17,17 +19,6 @@ def safe_ratio(num, den) -> Column:
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
 
 
-def share_within(df: DataFrame, value: str, by: Sequence[str], name: str = "share") -> DataFrame:
-    """Add ``value`` divided by its total over the ``by`` group (a window over an already small aggregate)."""
-    w = Window.partitionBy(*by) if by else Window.partitionBy()
-    return df.withColumn(name, safe_ratio(F.col(value), F.sum(value).over(w)))
-
-
-def exact_median(c) -> Column:
-    """Interpolated median (linear, like PERCENTILE_CONT / R type 7); nulls skipped."""
-    return F.percentile(_col(c).cast("double"), F.lit(0.5))
-
-
 def pct_of(pred) -> Column:
     """Percent of rows where ``pred`` holds (null predicates count as false)."""
     return F.avg(F.coalesce(_col(pred), F.lit(False)).cast("double")) * F.lit(100.0)

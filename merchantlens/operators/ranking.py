@@ -11,7 +11,8 @@ values.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,18 @@ def _cols(cs) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``on`` (at least one column) where null keys match null keys.
+
+    A null group stays a group.  Spark plans ``<=>`` keys as ordinary hash or
+    sort-merge join keys.
+    """
+    on = list(on)
+    renamed = right.select(*[F.col(c).alias(f"_rk_{c}") if c in on else F.col(c) for c in right.columns])
+    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(renamed[f"_rk_{c}"]) for c in on])
+    return left.join(renamed, cond, how).drop(*[f"_rk_{c}" for c in on])
+
+
 def ranked(df: DataFrame, order: Sequence[str], keys: Sequence[str] = (), name: str = "_rank",
            partitions: int | None = None) -> DataFrame:
     """Add the 0-based rank of each row within its ``keys`` group under ascending ``order``.
@@ -43,7 +56,7 @@ def ranked(df: DataFrame, order: Sequence[str], keys: Sequence[str] = (), name:
               .withColumn("_group_n", F.sum("_cnt").over(Window.partitionBy(*keys) if keys else Window.partitionBy())))
     # one row per (group, partition) pair: at most groups + partitions rows; adaptive
     # execution broadcasts it when small and shuffles it otherwise
-    out = s.join(counts.select(*keys, "_pid", "_first", "_offset", "_group_n"), [*keys, "_pid"])
+    out = join_on_keys(s, counts.select(*keys, "_pid", "_first", "_offset", "_group_n"), [*keys, "_pid"])
     return out.withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first")).drop(
         "_pid", "_pos", "_first", "_offset")
 
@@ -80,11 +93,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], keys: Seq
            .withColumn("_lo", F.floor("_h")).withColumn("_hi", F.ceil("_h"))
            .withColumn("_frac", F.col("_h") - F.col("_lo")))
     wanted = pos.select(*keys, "prob", F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
-    picked = r.join(wanted, [*keys, "_rank"]).select(*keys, "prob", "_rank", "_v")
+    picked = join_on_keys(r, wanted, [*keys, "_rank"]).select(*keys, "prob", "_rank", "_v")
     lo = picked.withColumnRenamed("_rank", "_lo").withColumnRenamed("_v", "_vlo")
     hi = picked.withColumnRenamed("_rank", "_hi").withColumnRenamed("_v", "_vhi")
-    out = pos.join(lo, [*keys, "prob", "_lo"]).join(hi, [*keys, "prob", "_hi"])
-    return out.select(*keys, "prob", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("quantile"))
+    out = join_on_keys(join_on_keys(pos, lo, [*keys, "prob", "_lo"]), hi, [*keys, "prob", "_hi"])
+    interpolated = F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
+    return out.select(*keys, "prob", interpolated.alias("quantile"))
 
 
 def quantile_values(df: DataFrame, value: str, probs: Sequence[float]) -> list[float]:
@@ -92,3 +106,33 @@ def quantile_values(df: DataFrame, value: str, probs: Sequence[float]) -> list[f
     rows = exact_quantiles(df, value, probs).collect()
     by_prob = {round(r["prob"], 12): r["quantile"] for r in rows}
     return [by_prob.get(round(float(p), 12)) for p in probs]
+
+
+def grouped_medians(df: DataFrame, keys: Sequence[str], columns: Mapping[str, str | Column]) -> DataFrame:
+    """Exact interpolated medians of several columns per ``keys`` group (``PERCENTILE_CONT(0.5)``).
+
+    ``columns`` maps output names to input columns.  All columns are ranked in
+    one distributed sort of the unpivoted (group, column, value) rows, so a
+    group holding a large share of the rows is spread over many tasks instead
+    of one aggregation buffer.  Nulls are skipped; a group with no value gets
+    a null median.  One row per group that has any row (one row without keys).
+    """
+    keys, names = list(keys), list(columns)
+    values = [F.struct(F.lit(n).alias("_col"), _cols([columns[n]])[0].cast("double").alias("_v"))
+              for n in names]
+    long = df.select(*keys, F.inline(F.array(*values)))
+    q = exact_quantiles(long, "_v", [0.5], keys=[*keys, "_col"])
+    wide = q.groupBy(*keys).pivot("_col", names).agg(F.first("quantile"))
+    if keys:
+        wide = join_on_keys(df.select(*keys).distinct(), wide, keys, "left")
+    return wide.select(*keys, *[F.col(n).cast("double").alias(n) for n in names])
+
+
+def with_medians(stats: DataFrame, df: DataFrame, keys: Sequence[str],
+                 columns: Mapping[str, str | Column]) -> DataFrame:
+    """``stats`` (one row per ``keys`` group of ``df``) with the exact medians of :func:`grouped_medians` added."""
+    medians = grouped_medians(df, keys, columns)
+    if keys:
+        return join_on_keys(stats, medians, keys, "left")
+    one = F.lit(1).alias("_one")
+    return stats.select("*", one).join(medians.select("*", one), "_one", "left").drop("_one")

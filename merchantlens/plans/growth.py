@@ -281,7 +281,9 @@ def winners_quadrant(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lake(spark, source_dir)
     fit = growth_fit(lake)
     effects = merchant_effects(lake)
-    effects = effects.withColumn("effect", F.col("effect") - F.avg("effect").over(Window.partitionBy()))
+    # the mean is one scalar from a global aggregate (a window without keys would gather every row in one task)
+    (mean_effect,) = effects.agg(F.avg("effect")).first()
+    effects = effects.withColumn("effect", F.col("effect") - F.lit(mean_effect if mean_effect is not None else 0.0))
     months = cohort_months()
     last3 = months[-3:]
     trailing = (fit.rows.where(F.col("month").isin(*last3)).groupBy("document")
