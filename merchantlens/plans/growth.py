@@ -261,9 +261,11 @@ def winners_decile_z(spark: SparkSession, source_dir: str) -> DataFrame:
         xs.append(name)
     fit = fit_absorbed(cohort, "log_quantity", xs, ["municipality_code", "sector"],
                        entity="document", period="month", cluster=None)
-    w = Window.partitionBy("decile")
-    z = (F.lit(Z_SCALE) * (F.col("residual") - F.avg("residual").over(w)) / F.stddev_samp("residual").over(w))
-    scored = fit.rows.withColumn("z", z)
+    # decile means and deviations: a partial aggregate (at most SIZE_DECILES rows, so broadcast) joined back,
+    # not a window, which would put a tenth of all rows in one task
+    stats = fit.rows.groupBy("decile").agg(F.avg("residual").alias("_mean"), F.stddev_samp("residual").alias("_sd"))
+    z = F.lit(Z_SCALE) * F.try_divide(F.col("residual") - F.col("_mean"), F.col("_sd"))
+    scored = fit.rows.join(F.broadcast(stats), "decile").withColumn("z", z)
     per_doc = (scored.groupBy("document", "decile")
                .agg(F.count_if(F.col("z") >= Z_CUT).cast("int").alias("n_high"),
                     F.count_if(F.col("z") <= -Z_CUT).cast("int").alias("n_low")))
