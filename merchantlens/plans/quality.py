@@ -3,8 +3,8 @@
 Scale notes
 -----------
 * The column profile unpivots every column to (column, value-text) and counts
-  distinct pairs with a partial aggregation; one pass per table instead of one
-  job per column.
+  each pair with a partial aggregation: one pass gives nulls, blanks and
+  distinct values of all columns of a table, instead of one job per column.
 * Approximate distinct merchants use HyperLogLog++ (``approx_count_distinct``)
   after collapsing batches to distinct (terminal, month) pairs, so the hot
   chain terminal adds one row per month, not its batch count.
@@ -38,26 +38,33 @@ def _value_text(field: T.StructField):
 
 
 def profile_table(df: DataFrame, table: str) -> DataFrame:
-    """Nulls, blanks, distinct values per column and exact repeated rows of one table."""
+    """Nulls, blanks, distinct values per column and exact repeated rows of one table, in two passes.
+
+    Every row is unpivoted to (column index, value text) pairs; one partially
+    aggregated count per pair gives rows, nulls, blanks and distinct values of
+    every column.  Distinct whole rows are a second pass (``distinct``).
+    """
     fields = df.schema.fields
-    counts = df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        *[F.count_if(F.col(f.name).isNull()).alias(f"null_{i}") for i, f in enumerate(fields)],
-        *[(F.count_if(F.trim(F.col(f.name)) == "") if isinstance(f.dataType, T.StringType) else F.lit(0))
-          .cast("bigint").alias(f"blank_{i}") for i, f in enumerate(fields)])
-    long_counts = counts.select(
-        "n_rows",
-        F.inline(F.array(*[F.struct(F.lit(f.name).alias("column"), F.col(f"null_{i}").alias("n_null"),
-                                    F.col(f"blank_{i}").alias("n_blank")) for i, f in enumerate(fields)])))
-    pairs = df.select(F.inline(F.array(*[F.struct(F.lit(f.name).alias("column"), _value_text(f).alias("value"))
-                                         for f in fields])))
-    distinct = (pairs.where(F.col("value").isNotNull()).distinct()
-                .groupBy("column").agg(F.count(F.lit(1)).alias("n_distinct")))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("n_distinct_rows")).withColumn("table", F.lit(table))
-    return (long_counts.withColumn("table", F.lit(table)).join(distinct, "column", "left")
-            .join(distinct_rows, "table")
-            .select("table", "column", "n_rows", "n_null", "n_blank",
-                    F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"),
+    names = [f.name for f in fields]
+    text_columns = [i for i, f in enumerate(fields) if isinstance(f.dataType, T.StringType)]
+    pairs = [F.struct(F.lit(i).alias("_i"), _value_text(f).alias("value")) for i, f in enumerate(fields)]
+    counted = df.select(F.inline(F.array(*pairs))).groupBy("_i", "value").agg(F.count(F.lit(1)).alias("_n"))
+    blank = F.col("_i").isin(*text_columns) & (F.trim(F.col("value")) == "") if text_columns else F.lit(False)
+    per_column = (counted.groupBy("_i")
+                  .agg(F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(F.lit(0))).alias("n_null"),
+                       F.sum(F.when(blank, F.col("_n")).otherwise(F.lit(0))).alias("n_blank"),
+                       F.count("value").alias("n_distinct"))
+                  .select(F.element_at(F.array(*[F.lit(n) for n in names]), F.col("_i") + 1).alias("column"),
+                          "n_null", "n_blank", "n_distinct"))
+    rows = df.groupBy().agg(F.count(F.lit(1)).alias("n_rows"))
+    distinct_rows = df.distinct().groupBy().agg(F.count(F.lit(1)).alias("n_distinct_rows"))
+    # every column gets a row, also for an empty table
+    listed = (rows.select(F.lit(table).alias("table"), "n_rows", F.explode(F.array(*[F.lit(n) for n in names]))
+                          .alias("column"))
+              .join(distinct_rows.withColumn("table", F.lit(table)), "table"))
+    return (listed.join(per_column, "column", "left")
+            .select("table", "column", "n_rows",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_null", "n_blank", "n_distinct")],
                     (F.col("n_rows") - F.col("n_distinct_rows")).alias("n_exact_repeats")))
 
 
