@@ -18,6 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RANK_PARTITIONS = 64
+# A group with at most this many rows has its exact median computed inside one task
+# (its values fit an aggregation buffer); larger groups are sorted across the cluster.
+MEDIAN_ROWS_IN_TASK = 1_000_000
 
 
 def _cols(cs) -> list[Column]:
@@ -136,3 +139,27 @@ def with_medians(stats: DataFrame, df: DataFrame, keys: Sequence[str],
         return join_on_keys(stats, medians, keys, "left")
     one = F.lit(1).alias("_one")
     return stats.select("*", one).join(medians.select("*", one), "_one", "left").drop("_one")
+
+
+def grouped_stats(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
+                  medians: Mapping[str, str | Column], max_rows_in_task: int = MEDIAN_ROWS_IN_TASK) -> DataFrame:
+    """``df.groupBy(keys).agg(aggs)`` plus exact medians, reading the input plan once.
+
+    The input is written once to the session's checkpoint folder (lineage cut,
+    so a lost executor does not recompute the joins that built it).  One scalar
+    job measures the largest group: when it holds at most ``max_rows_in_task``
+    rows, the medians are ``percentile`` aggregates in the same pass (each
+    group's values fit one task); otherwise they come from the distributed
+    sort of :func:`grouped_medians`.  Both give the same exact values.
+    """
+    from merchantlens.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    base = df.checkpoint(eager=True)
+    keys = list(keys)
+    sizes = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    largest = sizes.agg(F.max("_n")).first()[0] or 0
+    if largest <= max_rows_in_task:
+        in_task = [F.percentile(_cols([c])[0].cast("double"), F.lit(0.5)).alias(n) for n, c in medians.items()]
+        return base.groupBy(*keys).agg(*aggs, *in_task)
+    return with_medians(base.groupBy(*keys).agg(*aggs), base, keys, medians)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from merchantlens.functions.bins import OFFER_RATE_CUTS, lane, rate_class, term_class
 from merchantlens.operators.agg import safe_ratio
-from merchantlens.operators.ranking import with_medians
+from merchantlens.operators.ranking import grouped_stats
 from merchantlens.operators.similarity import best_donors, signature, subsets_at_least
 from merchantlens.plans.offers import OWN_BANK, enriched_gap_table_df, latest_offer_per_root_month
 from merchantlens.sources import Lake
@@ -134,15 +134,15 @@ def impute_holdout_error(spark: SparkSession, source_dir: str, holdout_percent:
     checked = impute_two_stage(rows).where(F.col("holdout"))
     checked = (checked.withColumn("term_error", F.abs(F.col("term_filled") - F.col("true_term")))
                .withColumn("rate_error", F.abs(F.col("rate_filled") - F.col("true_rate"))))
-    checked = checked.checkpoint(eager=True)
+    checked = checked.select("bank", "term_filled", "rate_filled", "term_error", "rate_error").checkpoint(eager=True)
     aggs = [F.count(F.lit(1)).alias("n_holdout"), F.count("term_filled").alias("n_term_filled"),
             F.count("rate_filled").alias("n_rate_filled"),
             F.avg("term_error").alias("mean_abs_error_term"), F.avg("rate_error").alias("mean_abs_error_rate")]
     medians = {"median_abs_error_term": "term_error", "median_abs_error_rate": "rate_error"}
     columns = ["bank", "n_holdout", "n_term_filled", "n_rate_filled", "mean_abs_error_term", "median_abs_error_term",
                "mean_abs_error_rate", "median_abs_error_rate"]
-    per_bank = with_medians(checked.groupBy("bank").agg(*aggs), checked, ["bank"], medians).select(*columns)
-    overall = with_medians(checked.agg(*aggs), checked, [], medians).select(F.lit("all").alias("bank"), *columns[1:])
+    per_bank = grouped_stats(checked, ["bank"], aggs, medians).select(*columns)
+    overall = grouped_stats(checked, [], aggs, medians).select(F.lit("all").alias("bank"), *columns[1:])
     return per_bank.unionByName(overall)
 
 

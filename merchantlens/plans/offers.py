@@ -28,7 +28,7 @@ from merchantlens.functions.ids import canonical_root, is_head_office, root_of
 from merchantlens.functions.months import in_months, month_literal, month_of, next_month
 from merchantlens.functions.text import is_blank, norm_label, rating_number
 from merchantlens.operators.agg import pct_of, safe_ratio
-from merchantlens.operators.ranking import with_medians
+from merchantlens.operators.ranking import grouped_stats
 from merchantlens.operators.select import last_non_null_per_column, top_per_key
 from merchantlens.plans.competition import active_principal_banks, principal_bank_table
 from merchantlens.sources import Lake
@@ -178,13 +178,13 @@ def _loans_with_rating(lake: Lake) -> DataFrame:
 def market_terms_by_bank_lane(spark: SparkSession, source_dir: str) -> DataFrame:
     """Market loan terms per principal bank and lane: counts, totals, means, medians, mean rating."""
     lake = Lake(spark, source_dir)
-    loans = _loans_with_rating(lake)
-    stats = (loans.groupBy("bank", "lane")
-             .agg(F.count(F.lit(1)).alias("n_loans"), F.sum("credit").alias("total_credit"),
-                  F.avg("credit").alias("mean_credit"), F.avg("implicit_rate").alias("mean_rate"),
-                  F.avg("term_months").alias("mean_term"), F.avg("rating").alias("mean_rating")))
-    stats = with_medians(stats, loans, ["bank", "lane"], {"median_credit": "credit", "median_rate": "implicit_rate",
-                                                          "median_term": "term_months"})
+    loans = _loans_with_rating(lake).select("bank", "lane", "credit", "implicit_rate", "term_months", "rating")
+    stats = grouped_stats(
+        loans, ["bank", "lane"],
+        [F.count(F.lit(1)).alias("n_loans"), F.sum("credit").alias("total_credit"),
+         F.avg("credit").alias("mean_credit"), F.avg("implicit_rate").alias("mean_rate"),
+         F.avg("term_months").alias("mean_term"), F.avg("rating").alias("mean_rating")],
+        {"median_credit": "credit", "median_rate": "implicit_rate", "median_term": "term_months"})
     out = bank_lane_grid(lake).join(stats, ["bank", "lane"], "left")
     return out.select("bank", "lane", F.coalesce("n_loans", F.lit(0)).cast("bigint").alias("n_loans"),
                       F.coalesce("total_credit", F.lit(0.0)).alias("total_credit"),
@@ -196,8 +196,9 @@ def rating_by_bank_lane(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean and median credit rating of market borrowers per principal bank and lane."""
     lake = Lake(spark, source_dir)
     rated = _loans_with_rating(lake).where(F.col("rating").isNotNull())
-    stats = rated.groupBy("bank", "lane").agg(F.count(F.lit(1)).alias("n_loans"), F.avg("rating").alias("mean_rating"))
-    return with_medians(stats, rated, ["bank", "lane"], {"median_rating": "rating"})
+    return grouped_stats(rated.select("bank", "lane", "rating"), ["bank", "lane"],
+                         [F.count(F.lit(1)).alias("n_loans"), F.avg("rating").alias("mean_rating")],
+                         {"median_rating": "rating"})
 
 
 def first_own_loans(lake: Lake) -> DataFrame:
@@ -211,12 +212,12 @@ def own_first_loan_terms(spark: SparkSession, source_dir: str, year: int = FIRST
     lake = Lake(spark, source_dir)
     first = first_own_loans(lake).where(F.year("disbursed_at") == year)
     first = first.withColumn("lane", lane("credit_amount")).where(F.col("lane").isNotNull())
-    stats = (first.groupBy("lane")
-             .agg(F.count(F.lit(1)).alias("n_clients"), F.sum("credit_amount").alias("total_amount"),
-                  F.avg("credit_amount").alias("mean_amount"), F.avg("interest_rate").alias("mean_rate"),
-                  F.avg("maximum_term").alias("mean_term")))
-    stats = with_medians(stats, first, ["lane"], {"median_amount": "credit_amount", "median_rate": "interest_rate",
-                                                  "median_term": "maximum_term"})
+    stats = grouped_stats(
+        first.select("lane", "credit_amount", "interest_rate", "maximum_term"), ["lane"],
+        [F.count(F.lit(1)).alias("n_clients"), F.sum("credit_amount").alias("total_amount"),
+         F.avg("credit_amount").alias("mean_amount"), F.avg("interest_rate").alias("mean_rate"),
+         F.avg("maximum_term").alias("mean_term")],
+        {"median_amount": "credit_amount", "median_rate": "interest_rate", "median_term": "maximum_term"})
     return stats.select("lane", "n_clients", "total_amount", "mean_amount", "median_amount", "mean_rate",
                         "median_rate", "mean_term", "median_term")
 
@@ -232,11 +233,11 @@ def own_first_loan_delinquency(spark: SparkSession, source_dir: str) -> DataFram
             .select("offer_id", "processed_at", "run_id", "rating_value"))
     asof = top_per_key(asof, ["offer_id"], [F.col("processed_at").desc(), F.col("run_id").desc()])
     rated = first.join(asof.select("offer_id", "rating_value"), "offer_id", "left")
-    stats = (rated.groupBy("lane")
-             .agg(F.count(F.lit(1)).alias("n_loans"),
-                  F.count_if(F.col("over30_mob3")).alias("n_over30"),
-                  safe_ratio(F.count_if(F.col("over30_mob3")), F.count(F.lit(1))).alias("share_over30")))
-    return with_medians(stats, rated, ["lane"], {"median_rating": "rating_value"})
+    return grouped_stats(
+        rated.select("lane", "over30_mob3", "rating_value"), ["lane"],
+        [F.count(F.lit(1)).alias("n_loans"), F.count_if(F.col("over30_mob3")).alias("n_over30"),
+         safe_ratio(F.count_if(F.col("over30_mob3")), F.count(F.lit(1))).alias("share_over30")],
+        {"median_rating": "rating_value"})
 
 
 def delinquency_by_bank_lane(spark: SparkSession, source_dir: str, first_month=MARKET_FIRST_MONTH,
@@ -280,11 +281,11 @@ def offer_gap_by_turnover_source(spark: SparkSession, source_dir: str,
               .where(F.col("turnover_source") == turnover_source)
               .select(root_of("document").alias("root"), month_of("processed_at").alias("month")))
     gaps = build_offer_market_gap(lake).where(F.col("lane").isNotNull()).join(scored, ["root", "month"], "left_semi")
-    stats = (gaps.groupBy("lane", "month")
-             .agg(F.count(F.lit(1)).alias("n"), F.avg("gap_limit").alias("mean_gap_limit"),
-                  F.avg("gap_rate").alias("mean_gap_rate"), F.avg("gap_term").alias("mean_gap_term")))
-    stats = with_medians(stats, gaps, ["lane", "month"], {"median_gap_limit": "gap_limit",
-                                                          "median_gap_rate": "gap_rate", "median_gap_term": "gap_term"})
+    stats = grouped_stats(
+        gaps.select("lane", "month", "gap_limit", "gap_rate", "gap_term"), ["lane", "month"],
+        [F.count(F.lit(1)).alias("n"), F.avg("gap_limit").alias("mean_gap_limit"),
+         F.avg("gap_rate").alias("mean_gap_rate"), F.avg("gap_term").alias("mean_gap_term")],
+        {"median_gap_limit": "gap_limit", "median_gap_rate": "gap_rate", "median_gap_term": "gap_term"})
     return stats.select("lane", "month", "n", "mean_gap_limit", "median_gap_limit", "mean_gap_rate",
                         "median_gap_rate", "mean_gap_term", "median_gap_term")
 
@@ -300,10 +301,10 @@ def gaps_with_bank(lake: Lake) -> DataFrame:
 def gap_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month and bank group: share of loans where our limit beats the market loan, median limit gap."""
     lake = Lake(spark, source_dir)
-    gaps = gaps_with_bank(lake)
-    stats = (gaps.groupBy("month", "bank_group")
-             .agg(F.count(F.lit(1)).alias("n"), pct_of(F.col("gap_limit") > 0).alias("pct_positive")))
-    return with_medians(stats, gaps, ["month", "bank_group"], {"median_gap_limit": "gap_limit"})
+    return grouped_stats(
+        gaps_with_bank(lake).select("month", "bank_group", "gap_limit"), ["month", "bank_group"],
+        [F.count(F.lit(1)).alias("n"), pct_of(F.col("gap_limit") > 0).alias("pct_positive")],
+        {"median_gap_limit": "gap_limit"})
 
 
 def gap_histogram_by_bank(spark: SparkSession, source_dir: str, limit_width: float = LIMIT_BIN_WIDTH,

@@ -38,3 +38,20 @@ def test_global_median_joined_to_one_row(spark):
     stats = df.groupBy().count()
     (row,) = with_medians(stats, df, [], {"mx": "x"}).collect()
     assert row["count"] == len(pdf) and abs(row["mx"] - pdf["x"].median()) < 1e-9
+
+
+def test_grouped_stats_paths_agree(spark):
+    from pyspark.sql import functions as F
+
+    from merchantlens.operators.ranking import grouped_stats
+
+    pdf = frame(3)
+    rows = [(g, None if pd.isna(x) else float(x), None if pd.isna(y) else float(y))
+            for g, x, y in pdf.itertuples(index=False)]
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    aggs = [F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean_x")]
+    medians = {"mx": "x", "my": "y"}
+    in_task = {tuple(r) for r in grouped_stats(df, ["g"], aggs, medians).collect()}
+    spread = {tuple(r) for r in grouped_stats(df, ["g"], aggs, medians, max_rows_in_task=0).collect()}
+    assert in_task == spread and len(in_task) == 6
+    assert grouped_stats(df, [], aggs, medians).collect() == grouped_stats(df, [], aggs, medians, 0).collect()
