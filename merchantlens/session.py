@@ -17,8 +17,13 @@ _LOCK = threading.Lock()
 _RUN_ROOTS: dict[str, str] = {}
 
 # Settings every job assumes: ANSI arithmetic, UTC wall clock for the few
-# zoned timestamps, adaptive execution for runtime join and skew decisions.
+# zoned timestamps, adaptive execution for runtime join and skew decisions,
+# and streaming state kept in RocksDB on local disk (not the executor heap)
+# with changelog checkpoints, since aggregation state holds one row per key.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
