@@ -13,6 +13,7 @@ import os
 import threading
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from merchantlens.session import run_root
@@ -54,6 +55,7 @@ TABLES: tuple[str, ...] = tuple(SCHEMAS)
 _LOCK = threading.Lock()
 _PUBLISHED: dict[tuple[str, str, str], tuple[str, object]] = {}
 _MEMO: dict[tuple[str, str, str], object] = {}
+_PATHS: dict[tuple[str, str], str] = {}
 
 
 class Lake:
@@ -67,11 +69,26 @@ class Lake:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
-        self.key = hashlib.sha1(os.path.abspath(self.source_dir).encode()).hexdigest()[:12]
+        ident = self.source_dir if "://" in self.source_dir else os.path.abspath(self.source_dir)
+        self.key = hashlib.sha1(ident.encode()).hexdigest()[:12]
 
     def path_of(self, name: str) -> str:
-        base = f"{self.source_dir}/{name}"
-        return base if os.path.isdir(base) else f"{base}.parquet"
+        """``<folder>/<name>.parquet`` (one file) or ``<folder>/<name>`` (a folder of files), on any file system.
+
+        Checked through Spark's file listing, so object stores work like local disks.
+        """
+        key = (self.source_dir, name)
+        with _LOCK:
+            if key in _PATHS:
+                return _PATHS[key]
+        path = f"{self.source_dir}/{name}.parquet"
+        try:
+            self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        except AnalysisException:
+            path = f"{self.source_dir}/{name}"
+        with _LOCK:
+            _PATHS[key] = path
+        return path
 
     def read(self, name: str, *columns: str) -> DataFrame:
         df = self.spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
