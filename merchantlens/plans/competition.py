@@ -224,7 +224,8 @@ def bank_flows(lake: Lake) -> DataFrame:
 
 def build_principal_bank(lake: Lake) -> DataFrame:
     flows = bank_flows(lake)
-    months = sorted(r[0] for r in flows.select("month").distinct().collect())
+    # at most MAX_GRID_MONTHS + 1 values reach the driver, whatever the data holds
+    months = sorted(r[0] for r in flows.select("month").distinct().limit(MAX_GRID_MONTHS + 1).collect())
     if len(months) > MAX_GRID_MONTHS:
         raise ValueError(f"{len(months)} distinct months: the month dimension is not a calendar")
     month_array = F.array(*[F.lit(m) for m in months]) if months else F.array().cast("array<date>")
