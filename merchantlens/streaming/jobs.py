@@ -58,10 +58,14 @@ def funnel_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     """Running (sent day, channel) funnel counts of messages landing in ``landing_dir``."""
     msgs = (spark.readStream.schema(SCHEMAS["messages"])
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir))
-    unique = (msgs.withColumn("_sent", F.col("sent_at").cast("timestamp"))
-              .withWatermark("_sent", MESSAGE_DELAY).dropDuplicatesWithinWatermark(["message_id"]))
-    return (unique.groupBy(F.to_date("sent_at").alias("day"), "channel")
+    # event time is the sent day: a message lands at most three days after it, so a watermark four days
+    # behind the latest day seen never drops one, and both the per-message deduplication state and the
+    # per-(day, channel) counts are evicted once their day is that far behind
+    unique = (msgs.withColumn("_day", F.to_date("sent_at").cast("timestamp"))
+              .withWatermark("_day", MESSAGE_DELAY).dropDuplicatesWithinWatermark(["message_id"]))
+    return (unique.groupBy("_day", "channel")
             .agg(*funnel_aggregates())
+            .select(F.to_date("_day").alias("day"), "channel", "n_messages", "n_sent", "n_delivered", "n_interacted")
             .withColumn("month", month_of("day")))
 
 

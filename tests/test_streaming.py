@@ -63,3 +63,30 @@ def test_month_merge_is_idempotent_and_keeps_other_months(spark):
     merge_into_month_table(spark.createDataFrame([("e", 5, jan)], schema), path, ["k"], replace_months=True)
     got = sorted(tuple(r) for r in read_month_table(spark, path, schema).collect())
     assert got == [("c", 3, feb), ("e", 5, jan)]
+
+
+def test_funnel_stream_counts_late_messages_and_copies_once(spark):
+    from merchantlens.streaming.jobs import start_campaign_funnel
+
+    root = tempfile.mkdtemp(prefix="funnel-")
+    landing, table, ckpt = (os.path.join(root, n) for n in ("landing", "table", "checkpoint"))
+    schema = SCHEMAS["messages"]
+
+    def msg(mid, sent_at, landed, channel="email", delivered=True, opened=False):
+        return (mid, "00000000000191", landed, sent_at, channel, "brand", "journey", "comm", "team", None,
+                True, delivered, opened, None, None, None)
+
+    d1, d2 = dt.datetime(2025, 3, 1, 10), dt.datetime(2025, 3, 2, 23, 59)
+    first = [msg(1, d1, d1.date()), msg(2, d1, d1.date(), "push", None, True), msg(1, d1, d1.date())]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(landing + "/a")
+    start_campaign_funnel(spark, landing + "/*", table, ckpt).awaitTermination()
+    # later arrivals: a copy of message 1, a message sent on day one landing three days later, a new day
+    later = [msg(1, d1, dt.date(2025, 3, 4)), msg(3, dt.datetime(2025, 3, 1, 23), dt.date(2025, 3, 4), opened=True),
+             msg(4, d2, dt.date(2025, 3, 4), delivered=False)]
+    spark.createDataFrame(later, schema).coalesce(1).write.parquet(landing + "/b")
+    start_campaign_funnel(spark, landing + "/*", table, ckpt).awaitTermination()
+    got = {(r.day, r.channel): (r.n_messages, r.n_sent, r.n_delivered, r.n_interacted)
+           for r in read_month_table(spark, table, "day date, channel string, n_messages bigint, n_sent bigint, "
+                                                   "n_delivered bigint, n_interacted bigint, month date").collect()}
+    assert got == {(dt.date(2025, 3, 1), "email"): (2, 2, 2, 1), (dt.date(2025, 3, 1), "push"): (1, 1, 0, 1),
+                   (dt.date(2025, 3, 2), "email"): (1, 1, 0, 0)}
