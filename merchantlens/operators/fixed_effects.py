@@ -169,7 +169,8 @@ def fit_absorbed(rows: DataFrame, y: str, xs: Sequence[str], attributes: Sequenc
     for i, x in enumerate(xs):
         resid = resid - F.lit(float(beta[i])) * F.col(f"_t_{x}")
     fitted_rows = tilde.withColumn("residual", resid).withColumn("fitted", F.col(y) - F.col("residual"))
-    ssr = fitted_rows.agg(F.sum(F.col("residual") * F.col("residual"))).first()[0] or 0.0
+    # residual sum of squares from the sums already gathered: no extra pass over the rows
+    ssr = max(yy - 2.0 * float(beta @ xty) + float(beta @ xtx @ beta), 0.0)
     r2 = 1.0 - ssr / yy if yy > 0 else None
 
     std_errors: list[float | None] = [None] * k
