@@ -15,10 +15,12 @@ Scale notes
   window over a terminal x calendar grid, no cross join.
 * ``bank_codes`` is a fixed dictionary (it does not grow with the data), the
   only input broadcast by hint, and only after its row count is checked.
-* Principal bank: all flows are repartitioned once by document; the per-pair
-  month map, the month grid and the per-(document, month) pick all reuse that
-  partitioning, so the job shuffles its large side once.  A document's flows
-  are bounded by banks x months, so a hot document cannot blow up a task.
+* Principal bank: all flows are repartitioned once by document; the per-bank
+  month maps, the per-document row and the month grid all reuse that
+  partitioning, so the job shuffles its large side once.  Each (document,
+  month) row picks its bank from the document's bank list in place, so no
+  (document, bank, month) rows are materialised; a document's row is bounded
+  by banks x months, so a hot document cannot blow up a task.
 """
 
 from __future__ import annotations
@@ -231,21 +233,24 @@ def build_principal_bank(lake: Lake) -> DataFrame:
     month_array = F.array(*[F.lit(m) for m in months]) if months else F.array().cast("array<date>")
 
     by_doc = flows.where(is_head_office("document")).repartition("document")
+    # one row per document: each bank's month -> value map (banks come from the fixed dictionary and
+    # months from a bounded calendar, so a document's row is bounded however much it trades)
     pair_months = (by_doc.groupBy("document", "bank", "month").agg(F.sum("value").alias("value"))
                    .groupBy("document", "bank")
                    .agg(F.map_from_entries(F.collect_list(F.struct("month", "value"))).alias("values")))
-    grid = pair_months.select("document", "bank", "values", F.explode(month_array).alias("month"))
-
-    def at(offset: int):
-        return F.coalesce(F.try_element_at("values", F.add_months("month", -offset)), F.lit(0.0))
-
-    grid = grid.select("document", "bank", "month", at(0).alias("value_month"),
-                       (at(0) + at(1) + at(2)).alias("trailing_3m"))
-    best = (grid.groupBy("document", "month")
-            .agg(F.min_by(F.struct("bank", "value_month", "trailing_3m"),
-                          F.struct((-F.col("trailing_3m")).alias("neg"), F.col("bank"))).alias("best"),
-                 F.count(F.lit(1)).cast("int").alias("n_banks"))
-            .select("document", "month", "best.bank", "n_banks", "best.value_month", "best.trailing_3m"))
+    per_doc = pair_months.groupBy("document").agg(F.collect_list(F.struct("bank", "values")).alias("pairs"))
+    grid = per_doc.select("document", "pairs", F.explode(month_array).alias("month"))
+
+    def at(pair, offset: int):
+        return F.coalesce(F.try_element_at(pair["values"], F.add_months(F.col("month"), -offset)), F.lit(0.0))
+
+    # per (document, month): every bank's trailing flow, the smallest (-trailing, bank) wins
+    candidates = F.transform("pairs", lambda p: F.struct(
+        (-(at(p, 0) + at(p, 1) + at(p, 2))).alias("neg"), p["bank"].alias("bank"),
+        at(p, 0).alias("value_month"), (at(p, 0) + at(p, 1) + at(p, 2)).alias("trailing_3m")))
+    best = grid.select("document", "month", F.array_min(candidates).alias("best"),
+                       F.size("pairs").cast("int").alias("n_banks"))
+    best = best.select("document", "month", "best.bank", "n_banks", "best.value_month", "best.trailing_3m")
     flags = (lake.read("merchant_months", "document", "reference_month", "acquirer_a_active_30d",
                        "acquirer_b_active_30d")
              .withColumn("month", month_of("reference_month")).drop("reference_month")
