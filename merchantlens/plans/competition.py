@@ -291,6 +291,23 @@ def bank_share_quarterly(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("month", "bank", "n_documents", safe_ratio("n_documents", "_total").alias("share")))
 
 
+def principal_bank_switches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Head-office merchants whose principal bank changed since the previous calendar month, per from-to pair.
+
+    Only months where the merchant actually used its principal bank (positive
+    trailing flow) count, in both the month and the month before, so a merchant
+    without flows never looks like it moved.  Each month is joined to the
+    month before it by key (document, month); no window over a merchant's
+    history.
+    """
+    lake = Lake(spark, source_dir)
+    pb = active_principal_banks(lake).select("document", "month", "bank")
+    before = pb.select("document", F.add_months("month", 1).alias("month"), F.col("bank").alias("from_bank"))
+    moved = (pb.join(before, ["document", "month"]).where(F.col("bank") != F.col("from_bank"))
+             .select("month", "from_bank", F.col("bank").alias("to_bank")))
+    return moved.groupBy("month", "from_bank", "to_bank").agg(F.count(F.lit(1)).alias("n_documents"))
+
+
 # ---------------------------------------------------------------------------
 # dictionary audits and programme loans
 

@@ -21,3 +21,20 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, statement):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), statement, data_dir)
+
+
+def test_principal_bank_switches_against_pandas(spark, sf001):
+    import pandas as pd
+
+    from merchantlens.plans import competition
+
+    pb = competition.principal_bank(spark, sf001).select("document", "month", "bank", "trailing_3m").toPandas()
+    pb = pb[pb["trailing_3m"] > 0]
+    pb["month"] = pd.to_datetime(pb["month"])
+    prev = pb.assign(month=pb["month"] + pd.DateOffset(months=1)).rename(columns={"bank": "from_bank"})
+    both = pb.merge(prev[["document", "month", "from_bank"]], on=["document", "month"])
+    both = both[both["bank"] != both["from_bank"]]
+    want = {(m.date(), f, t): n for (m, f, t), n in both.groupby(["month", "from_bank", "bank"]).size().items()}
+    got = {(r.month, r.from_bank, r.to_bank): r.n_documents
+           for r in competition.principal_bank_switches(spark, sf001).collect()}
+    assert got == want and len(got) > 0
