@@ -2,9 +2,10 @@
 
 Scale notes
 -----------
-* The column profile unpivots every column to (column, value-text) and counts
-  each pair with a partial aggregation: one pass gives nulls, blanks and
-  distinct values of all columns of a table, instead of one job per column.
+* The column profile unpivots every cell to (table, column, value-text) and
+  every row to a 128-bit fingerprint, and counts each pair with a partial
+  aggregation over the union of all tables: one scan per table and one
+  shuffle in all, and whole rows are never shuffled to find repeats.
 * Approximate distinct merchants use HyperLogLog++ (``approx_count_distinct``)
   after collapsing batches to distinct (terminal, month) pairs, so the hot
   chain terminal adds one row per month, not its batch count.
@@ -12,9 +13,10 @@ Scale notes
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,41 +39,60 @@ def _value_text(field: T.StructField):
     return c.cast("string")
 
 
-def profile_table(df: DataFrame, table: str) -> DataFrame:
-    """Nulls, blanks, distinct values per column and exact repeated rows of one table, in two passes.
+def row_fingerprint(columns: Sequence[str]) -> Column:
+    """128-bit text fingerprint of a whole row: two 64-bit hashes over (is-null flag, value) of every column.
 
-    Every row is unpivoted to (column index, value text) pairs; one partially
-    aggregated count per pair gives rows, nulls, blanks and distinct values of
-    every column.  Distinct whole rows are a second pass (``distinct``).
+    The null flags keep a null from hashing like a missing column, so rows that
+    differ only in where their nulls sit get different fingerprints.  Two
+    distinct rows share a fingerprint with probability about 2^-128 per pair.
     """
+    parts = [x for c in columns for x in (F.col(c).isNull(), F.col(c))]
+    return F.concat(F.hex(F.xxhash64(*parts)), F.lit(":"), F.hex(F.xxhash64(*reversed(parts))))
+
+
+def profile_pairs(df: DataFrame, table: str) -> DataFrame:
+    """(table, column index, is text, value text) per cell, plus one (index -1) row fingerprint per row."""
     fields = df.schema.fields
-    names = [f.name for f in fields]
-    text_columns = [i for i, f in enumerate(fields) if isinstance(f.dataType, T.StringType)]
-    pairs = [F.struct(F.lit(i).alias("_i"), _value_text(f).alias("value")) for i, f in enumerate(fields)]
-    counted = df.select(F.inline(F.array(*pairs))).groupBy("_i", "value").agg(F.count(F.lit(1)).alias("_n"))
-    blank = F.col("_i").isin(*text_columns) & (F.trim(F.col("value")) == "") if text_columns else F.lit(False)
-    per_column = (counted.groupBy("_i")
-                  .agg(F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(F.lit(0))).alias("n_null"),
+    cells = [F.struct(F.lit(i).alias("_i"), F.lit(isinstance(f.dataType, T.StringType)).alias("_text"),
+                      _value_text(f).alias("value")) for i, f in enumerate(fields)]
+    cells.append(F.struct(F.lit(-1).alias("_i"), F.lit(False).alias("_text"),
+                          row_fingerprint([f.name for f in fields]).alias("value")))
+    return df.select(F.lit(table).alias("table"), F.inline(F.array(*cells)))
+
+
+def profile_tables(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
+    """Nulls, blanks, distinct values per column and exact repeated rows of several tables, in one shuffle.
+
+    Every cell becomes a (table, column, value text) pair and every row a
+    (table, -1, fingerprint) pair; one partially aggregated count per pair,
+    over the union of all tables, gives every figure.  Exact repeated rows are
+    rows minus distinct fingerprints, so whole rows are never shuffled.
+    """
+    pairs = reduce(DataFrame.unionByName, [profile_pairs(df, t) for t, df in frames.items()])
+    counted = pairs.groupBy("table", "_i", "_text", "value").agg(F.count(F.lit(1)).alias("_n"))
+    blank = F.col("_text") & (F.trim(F.col("value")) == "")
+    per_column = (counted.groupBy("table", "_i")
+                  .agg(F.sum("_n").alias("_rows"),
+                       F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(F.lit(0))).alias("n_null"),
                        F.sum(F.when(blank, F.col("_n")).otherwise(F.lit(0))).alias("n_blank"),
-                       F.count("value").alias("n_distinct"))
-                  .select(F.element_at(F.array(*[F.lit(n) for n in names]), F.col("_i") + 1).alias("column"),
-                          "n_null", "n_blank", "n_distinct"))
-    rows = df.groupBy().agg(F.count(F.lit(1)).alias("n_rows"))
-    distinct_rows = df.distinct().groupBy().agg(F.count(F.lit(1)).alias("n_distinct_rows"))
-    # every column gets a row, also for an empty table
-    listed = (rows.select(F.lit(table).alias("table"), "n_rows", F.explode(F.array(*[F.lit(n) for n in names]))
-                          .alias("column"))
-              .join(distinct_rows.withColumn("table", F.lit(table)), "table"))
-    return (listed.join(per_column, "column", "left")
-            .select("table", "column", "n_rows",
+                       F.count("value").alias("n_distinct")))
+    rows = per_column.where(F.col("_i") == -1).select(
+        "table", F.col("_rows").alias("n_rows"), F.col("n_distinct").alias("_distinct_rows"))
+    # column names come from the schemas, so every column is listed, also for an empty table
+    names = spark.createDataFrame([(t, i, f.name) for t, df in frames.items() for i, f in enumerate(df.schema.fields)],
+                                  "table string, _i int, column string")
+    return (names.join(per_column.where(F.col("_i") >= 0), ["table", "_i"], "left")
+            .drop("_rows").join(rows, "table", "left")
+            .select("table", "column", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
                     *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_null", "n_blank", "n_distinct")],
-                    (F.col("n_rows") - F.col("n_distinct_rows")).alias("n_exact_repeats")))
+                    F.coalesce(F.col("n_rows") - F.col("_distinct_rows"), F.lit(0)).cast("bigint")
+                    .alias("n_exact_repeats")))
 
 
 def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and exact repeated rows per column of every input table."""
     lake = Lake(spark, source_dir)
-    return reduce(DataFrame.unionByName, [profile_table(lake.read(t), t) for t in TABLES])
+    return profile_tables(spark, {t: lake.read(t) for t in TABLES})
 
 
 # ---------------------------------------------------------------------------
