@@ -20,7 +20,7 @@ from merchantlens.functions.months import in_months, month_literal
 from merchantlens.functions.stats import normal_cdf, two_proportion_z
 from merchantlens.functions.text import is_blank
 from merchantlens.operators.agg import safe_ratio
-from merchantlens.operators.ranking import exact_quantiles
+from merchantlens.operators.ranking import grouped_stats
 from merchantlens.operators.select import top_per_key
 from merchantlens.plans.growth import bands_table, winners_table
 from merchantlens.plans.merchant_metrics import loan_taker_flags, merchant_months
@@ -173,14 +173,13 @@ def rating_band_shares(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def band_median_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Median first-month volume per size band for winners and others (exact, distributed)."""
+    """Median first-month volume per size band for winners and others (exact; size-checked, see grouped_stats)."""
     lake = Lake(spark, source_dir)
     bands = bands_table(lake)
     keys = ["scheme", "band", "winner"]
-    counts = bands.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_documents"))
-    medians = exact_quantiles(bands, "first_tpv", [0.5], keys=keys).select(
-        *keys, F.col("quantile").alias("median_first_tpv"))
-    return counts.join(medians, keys, "left").select(*keys, "n_documents", "median_first_tpv")
+    stats = grouped_stats(bands.select(*keys, "first_tpv"), keys, [F.count(F.lit(1)).alias("n_documents")],
+                          {"median_first_tpv": "first_tpv"})
+    return stats.select(*keys, "n_documents", "median_first_tpv")
 
 
 def winner_active_share(spark: SparkSession, source_dir: str, month=ACTIVE_MONTH) -> DataFrame:
