@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from merchantlens.operators.ranking import equal_count_buckets, exact_quantiles
 from merchantlens.plans import growth
+from tests.oracle import assert_same_rows
 
 
 def _dummies(codes: pd.Series) -> np.ndarray:
@@ -134,3 +135,12 @@ def test_density_overlap_close_to_exact_kernel_sums(spark, sf001, cohort):
     dw, do = dens(groups[True]), dens(groups[False])
     assert got.n_winners == len(groups[True]) and got.n_others == len(groups[False])
     assert got.overlap == pytest.approx(np.minimum(dw, do).sum() / np.maximum(dw, do).sum(), abs=0.01)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("name", ["quantity_panel", "feature_panel", "growth_cohort"])
+def test_panels_match_reference_sql(spark, request, folder, name):
+    from merchantlens.plans import growth, growth_sql
+
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(getattr(growth, name)(spark, data_dir), getattr(growth_sql, f"{name.upper()}_SQL"), data_dir)
