@@ -12,7 +12,12 @@ Scale notes
   partially aggregated before the second, much smaller shuffle.
 * The carried-forward bank is expanded per terminal from each change month to
   the month before its next change (``sequence`` + ``explode``): no dense
-  window over a terminal x calendar grid, no cross join.
+  window over a terminal x calendar grid, no cross join.  The latest change
+  per (terminal, month) is picked first, keyed by both and with a partial
+  group limit before its shuffle, so even a terminal with a huge number of
+  changes reaches the per-terminal window as at most one row per month (one
+  shuffle by terminal alone would save an exchange but put all of a hot
+  terminal's changes in one task).
 * ``bank_codes`` is a fixed dictionary (it does not grow with the data), the
   only input broadcast by hint, and only after its row count is checked.
 * Principal bank: all flows are repartitioned once by document; the per-bank
