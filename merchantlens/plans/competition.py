@@ -219,12 +219,14 @@ def bank_flows(lake: Lake) -> DataFrame:
     loans = lake.read("program_loans").select(
         F.col("cpf_cnpj").alias("document"), parse_month_text("request_month").alias("month"),
         norm_label("bank_name").alias("name_key"), F.coalesce("disbursed_value", F.lit(0.0)).alias("value"))
+    # individual loans are summed per (document, month, bank) here (partially, before their shuffle), so
+    # every flow source reaches the per-document step as at most one row per bank and month
     loans = (loans.join(bank_name_keys(lake), "name_key")
-             .select("document", "month", F.col("bank_name").alias("bank"), "value"))
+             .groupBy("document", "month", F.col("bank_name").alias("bank")).agg(F.sum("value").alias("value")))
     pix = lake.read("pix_transfers").where(F.col("relation_type") == "same_owner")
     pix = (pix.join(ispb_names(lake), pix.target_bank_ispb == F.col("ispb"))
-           .select(F.col("source_document").alias("document"), "month", F.col("bank_name").alias("bank"),
-                   F.coalesce("total_amount", F.lit(0.0)).alias("value")))
+           .groupBy(F.col("source_document").alias("document"), "month", F.col("bank_name").alias("bank"))
+           .agg(F.sum(F.coalesce("total_amount", F.lit(0.0))).alias("value")))
     flows = card.unionByName(loans).unionByName(pix)
     return flows.where((F.length("document") == 14) & F.col("month").isNotNull())
 
