@@ -11,7 +11,7 @@ values.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +21,9 @@ RANK_PARTITIONS = 64
 # A group with at most this many rows has its exact median computed inside one task
 # (its values fit an aggregation buffer); larger groups are sorted across the cluster.
 MEDIAN_ROWS_IN_TASK = 1_000_000
+# A key group with at most this many rows runs a preceding-rows window in one task;
+# larger groups are ranked across the cluster and joined to their predecessors.
+PRECEDING_ROWS_IN_TASK = 1_000_000
 
 
 def _cols(cs) -> list[Column]:
@@ -163,3 +166,33 @@ def grouped_stats(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
         in_task = [F.percentile(_cols([c])[0].cast("double"), F.lit(0.5)).alias(n) for n, c in medians.items()]
         return base.groupBy(*keys).agg(*aggs, *in_task)
     return with_medians(base.groupBy(*keys).agg(*aggs), base, keys, medians)
+
+
+def preceding_rows_stats(df: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int,
+                         stats: Mapping[str, Callable[[], Column]], value_columns: Sequence[str],
+                         max_rows_in_task: int = PRECEDING_ROWS_IN_TASK) -> DataFrame:
+    """``df`` plus, for every row, aggregates over the ``depth`` rows before it in its ``keys`` group.
+
+    Rows are ordered by ``order`` (ascending, nulls first), like a window
+    frame ``ROWS BETWEEN depth PRECEDING AND 1 PRECEDING``.  ``stats`` maps
+    output names to functions returning an aggregate column over
+    ``value_columns`` (for example ``lambda: F.avg("credit")``).  Rows with the
+    same ``order`` values must agree on ``value_columns`` (put them in the
+    order), so ties cannot change a result.
+
+    One scalar job measures the largest group.  Up to ``max_rows_in_task``
+    rows the window runs as is (one task per group); above, rows are ranked
+    across the cluster and each row sends its values to the ``depth`` rows
+    after it, so every aggregate reads at most ``depth`` values and a hot
+    group is spread over many tasks.
+    """
+    keys, order, names = list(keys), list(order), list(stats)
+    largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if largest <= max_rows_in_task:
+        w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(-depth, -1)
+        return df.select("*", *[stats[n]().over(w).alias(n) for n in names])
+    r = ranked(df, order, keys, name="_row").drop("_group_n")
+    shifted = r.select(*keys, F.explode(F.sequence(F.col("_row") + 1, F.col("_row") + depth)).alias("_row"),
+                       *value_columns)
+    per_row = shifted.groupBy(*keys, "_row").agg(*[stats[n]().alias(n) for n in names])
+    return join_on_keys(r, per_row, [*keys, "_row"], "left").drop("_row")

@@ -28,7 +28,7 @@ from merchantlens.functions.ids import canonical_root, is_head_office, root_of
 from merchantlens.functions.months import in_months, month_literal, month_of, next_month
 from merchantlens.functions.text import is_blank, norm_label, rating_number
 from merchantlens.operators.agg import pct_of, safe_ratio
-from merchantlens.operators.ranking import grouped_stats
+from merchantlens.operators.ranking import grouped_stats, preceding_rows_stats
 from merchantlens.operators.select import last_non_null_per_column, top_per_key
 from merchantlens.plans.competition import active_principal_banks, principal_bank_table
 from merchantlens.sources import Lake
@@ -48,6 +48,7 @@ BACKTEST_LAST_MONTH = dt.date(2025, 11, 1)
 LIMIT_BIN_WIDTH = 50_000.0
 TERM_BIN_WIDTH = 10.0
 APPROX_MEDIAN_ACCURACY = 10_000  # rank error about 1/accuracy of n
+PRIOR_LOANS = 3  # loans before each market loan that its prior statistics read
 
 
 # ---------------------------------------------------------------------------
@@ -367,16 +368,15 @@ def registry_by_root(lake: Lake) -> DataFrame:
 
 
 def build_enriched_gap_table(lake: Lake, first=MARKET_FIRST_MONTH) -> DataFrame:
-    loans = market_loans(lake, None, None)
-    w = (Window.partitionBy("root")
-         .orderBy(F.col("month").asc(), F.col("credit").asc(), F.col("implicit_rate").asc_nulls_first(),
-                  F.col("term_months").asc_nulls_first(), F.col("full_debt_act").asc())
-         .rowsBetween(-3, -1))
-    loans = loans.select(
-        "root", "month", "credit", "term_months", "implicit_rate",
-        F.stddev_samp("full_debt_act").over(w).alias("prior_debt_std"),
-        F.percentile(F.col("credit"), F.lit(0.5)).over(w).alias("prior_credit_median"),
-        F.avg("credit").over(w).alias("prior_credit_mean"))
+    loans = market_loans(lake, None, None).select("root", "month", "credit", "term_months", "implicit_rate",
+                                                  "full_debt_act")
+    # statistics of the three loans before each loan of the same root (earlier months first)
+    loans = preceding_rows_stats(
+        loans, ["root"], ["month", "credit", "implicit_rate", "term_months", "full_debt_act"], PRIOR_LOANS,
+        {"prior_debt_std": lambda: F.stddev_samp("full_debt_act"),
+         "prior_credit_median": lambda: F.percentile(F.col("credit"), F.lit(0.5)),
+         "prior_credit_mean": lambda: F.avg("credit")},
+        ["credit", "full_debt_act"]).drop("full_debt_act")
     loans = loans.where(F.col("month") >= month_literal(first))
     pb = top_per_key(principal_by_root(lake), ["root", "month"],
                      [F.col("trailing_3m").desc(), F.col("document").asc()]).select("root", "month", "bank")

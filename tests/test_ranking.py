@@ -55,3 +55,37 @@ def test_grouped_stats_paths_agree(spark):
     spread = {tuple(r) for r in grouped_stats(df, ["g"], aggs, medians, max_rows_in_task=0).collect()}
     assert in_task == spread and len(in_task) == 6
     assert grouped_stats(df, [], aggs, medians).collect() == grouped_stats(df, [], aggs, medians, 0).collect()
+
+
+def test_preceding_rows_stats_paths_agree(spark):
+    from pyspark.sql import functions as F
+
+    from merchantlens.operators.ranking import preceding_rows_stats
+
+    rng = np.random.default_rng(5)
+    n = 3000
+    # made-up loans: a hot key with most rows, repeated order values, null rates
+    keys = rng.choice(["hot", "hot", "hot", "a", "b", None], size=n)
+    month = rng.integers(1, 13, size=n)
+    credit = rng.integers(1, 6, size=n).astype(float) * 1000
+    rate = np.where(rng.random(n) < 0.2, np.nan, rng.integers(1, 4, size=n) / 100)
+    debt = credit * 2
+    rows = [(k, int(m), float(c), None if np.isnan(r) else float(r), float(d))
+            for k, m, c, r, d in zip(keys, month, credit, rate, debt)]
+    df = spark.createDataFrame(rows, "k string, m int, credit double, rate double, debt double")
+    stats = {"sd": lambda: F.stddev_samp("debt"), "med": lambda: F.percentile(F.col("credit"), F.lit(0.5)),
+             "mean": lambda: F.avg("credit"), "n": lambda: F.count("credit")}
+    order = ["m", "credit", "rate", "debt"]
+    in_task = preceding_rows_stats(df, ["k"], order, 3, stats, ["credit", "debt"])
+    spread = preceding_rows_stats(df, ["k"], order, 3, stats, ["credit", "debt"], max_rows_in_task=0)
+
+    def summary(frame):
+        out = frame.groupBy("k", "m", "credit", "rate").agg(
+            F.count(F.lit(1)).alias("rows"), F.sum(F.coalesce("n", F.lit(0))).alias("n"),
+            F.round(F.sum(F.coalesce("mean", F.lit(-1.0))), 6).alias("mean"),
+            F.round(F.sum(F.coalesce("med", F.lit(-1.0))), 6).alias("med"),
+            F.round(F.sum(F.coalesce("sd", F.lit(-1.0))), 4).alias("sd"))
+        return sorted((tuple(r) for r in out.collect()), key=str)
+
+    assert summary(in_task) == summary(spread)
+    assert in_task.count() == spread.count() == n
