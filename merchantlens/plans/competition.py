@@ -40,6 +40,7 @@ from merchantlens.functions.months import month_literal, month_of, months_betwee
 from merchantlens.functions.text import norm_label
 from merchantlens.operators.agg import safe_ratio
 from merchantlens.operators.joins import small_dimension
+from merchantlens.operators.ranking import preceding_rows_stats
 from merchantlens.operators.select import top_per_key
 from merchantlens.sources import Lake
 
@@ -358,8 +359,11 @@ def settlement_switch_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     changes = lake.read("settlement_changes", "affiliation_code", "bank", "execution_date")
     named = (changes.join(settlement_names(lake), F.col("bank") == F.col("raw_bank"), "left")
              .withColumn("to_bank", F.coalesce("bank_name", F.lit("unmatched"))))
-    w = Window.partitionBy("affiliation_code").orderBy("execution_date", "bank")
-    moves = named.withColumn("from_bank", F.lag("to_bank").over(w)).where(
-        F.col("from_bank").isNotNull() & (F.col("from_bank") != F.col("to_bank")))
+    # the previous change's bank of the same terminal (a size-checked lag: a terminal with a huge number
+    # of changes is ranked across the cluster instead of sorted in one task)
+    named = named.select("affiliation_code", "execution_date", "bank", "to_bank")
+    with_previous = preceding_rows_stats(named, ["affiliation_code"], ["execution_date", "bank"], 1,
+                                         {"from_bank": lambda: F.max("to_bank")}, ["to_bank"])
+    moves = with_previous.where(F.col("from_bank").isNotNull() & (F.col("from_bank") != F.col("to_bank")))
     return (moves.groupBy(month_of("execution_date").alias("month"), "from_bank", "to_bank")
             .agg(F.count(F.lit(1)).alias("n_switches"), F.count_distinct("affiliation_code").alias("n_terminals")))
