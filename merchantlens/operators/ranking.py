@@ -144,28 +144,51 @@ def with_medians(stats: DataFrame, df: DataFrame, keys: Sequence[str],
     return stats.select("*", one).join(medians.select("*", one), "_one", "left").drop("_one")
 
 
+def split_hot_groups(df: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame] | None:
+    """Split ``df`` into (ordinary groups, hot groups) by the row count of each ``keys`` group.
+
+    Returns None when no group has more than ``max_rows`` rows (one scalar job
+    finds out).  Otherwise hot groups are picked by a semi-join with the
+    group-size table, which stays on the cluster.
+    """
+    keys = list(keys)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    largest = sizes.agg(F.max("_n")).first()[0] or 0
+    if largest <= max_rows:
+        return None
+    if not keys:
+        return df.limit(0), df
+    hot = sizes.where(F.col("_n") > max_rows).select(*keys)
+    marked = join_on_keys(df, hot.withColumn("_hot", F.lit(True)), keys, "left")
+    ordinary = marked.where(F.col("_hot").isNull()).drop("_hot")
+    return ordinary, marked.where(F.col("_hot")).drop("_hot")
+
+
 def grouped_stats(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
                   medians: Mapping[str, str | Column], max_rows_in_task: int = MEDIAN_ROWS_IN_TASK) -> DataFrame:
     """``df.groupBy(keys).agg(aggs)`` plus exact medians, reading the input plan once.
 
     The input is written once to the session's checkpoint folder (lineage cut,
-    so a lost executor does not recompute the joins that built it).  One scalar
-    job measures the largest group: when it holds at most ``max_rows_in_task``
-    rows, the medians are ``percentile`` aggregates in the same pass (each
-    group's values fit one task); otherwise they come from the distributed
-    sort of :func:`grouped_medians`.  Both give the same exact values.
+    so a lost executor does not recompute the joins that built it).  Groups of
+    at most ``max_rows_in_task`` rows get their medians from ``percentile``
+    aggregates in the same pass (their values fit one task); larger groups get
+    them from the distributed sort of :func:`grouped_medians`.  Both give the
+    same exact values.
     """
     from merchantlens.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
     base = df.checkpoint(eager=True)
     keys = list(keys)
-    sizes = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    largest = sizes.agg(F.max("_n")).first()[0] or 0
-    if largest <= max_rows_in_task:
-        in_task = [F.percentile(_cols([c])[0].cast("double"), F.lit(0.5)).alias(n) for n, c in medians.items()]
+    in_task = [F.percentile(_cols([c])[0].cast("double"), F.lit(0.5)).alias(n) for n, c in medians.items()]
+    split = split_hot_groups(base, keys, max_rows_in_task)
+    if split is None:
         return base.groupBy(*keys).agg(*aggs, *in_task)
-    return with_medians(base.groupBy(*keys).agg(*aggs), base, keys, medians)
+    ordinary, hot = split
+    spread = with_medians(hot.groupBy(*keys).agg(*aggs), hot, keys, medians)
+    if not keys:
+        return spread
+    return ordinary.groupBy(*keys).agg(*aggs, *in_task).unionByName(spread)
 
 
 def preceding_rows_stats(df: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int,
@@ -180,19 +203,24 @@ def preceding_rows_stats(df: DataFrame, keys: Sequence[str], order: Sequence[str
     same ``order`` values must agree on ``value_columns`` (put them in the
     order), so ties cannot change a result.
 
-    One scalar job measures the largest group.  Up to ``max_rows_in_task``
-    rows the window runs as is (one task per group); above, rows are ranked
-    across the cluster and each row sends its values to the ``depth`` rows
-    after it, so every aggregate reads at most ``depth`` values and a hot
-    group is spread over many tasks.
+    Groups of up to ``max_rows_in_task`` rows run the window as is (one task
+    per group).  Rows of larger groups are ranked across the cluster and each
+    row sends its values to the ``depth`` rows after it, so every aggregate
+    reads at most ``depth`` values and a hot group is spread over many tasks.
     """
     keys, order, names = list(keys), list(order), list(stats)
-    largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if largest <= max_rows_in_task:
-        w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(-depth, -1)
-        return df.select("*", *[stats[n]().over(w).alias(n) for n in names])
-    r = ranked(df, order, keys, name="_row").drop("_group_n")
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(-depth, -1)
+
+    def in_task(frame: DataFrame) -> DataFrame:
+        return frame.select("*", *[stats[n]().over(w).alias(n) for n in names])
+
+    split = split_hot_groups(df, keys, max_rows_in_task)
+    if split is None:
+        return in_task(df)
+    ordinary, hot = split
+    r = ranked(hot, order, keys, name="_row").drop("_group_n")
     shifted = r.select(*keys, F.explode(F.sequence(F.col("_row") + 1, F.col("_row") + depth)).alias("_row"),
                        *value_columns)
     per_row = shifted.groupBy(*keys, "_row").agg(*[stats[n]().alias(n) for n in names])
-    return join_on_keys(r, per_row, [*keys, "_row"], "left").drop("_row")
+    spread = join_on_keys(r, per_row, [*keys, "_row"], "left").drop("_row")
+    return in_task(ordinary).unionByName(spread)

@@ -51,9 +51,13 @@ def test_grouped_stats_paths_agree(spark):
     df = spark.createDataFrame(rows, "g string, x double, y double")
     aggs = [F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean_x")]
     medians = {"mx": "x", "my": "y"}
-    in_task = {tuple(r) for r in grouped_stats(df, ["g"], aggs, medians).collect()}
-    spread = {tuple(r) for r in grouped_stats(df, ["g"], aggs, medians, max_rows_in_task=0).collect()}
-    assert in_task == spread and len(in_task) == 6
+    def rows(limit=None):
+        frame = grouped_stats(df, ["g"], aggs, medians) if limit is None else \
+            grouped_stats(df, ["g"], aggs, medians, max_rows_in_task=limit)
+        return {tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in frame.collect()}
+
+    in_task, spread, mixed = rows(), rows(0), rows(1000)
+    assert in_task == spread == mixed and len(in_task) == 6
     assert grouped_stats(df, [], aggs, medians).collect() == grouped_stats(df, [], aggs, medians, 0).collect()
 
 
@@ -87,5 +91,6 @@ def test_preceding_rows_stats_paths_agree(spark):
             F.round(F.sum(F.coalesce("sd", F.lit(-1.0))), 4).alias("sd"))
         return sorted((tuple(r) for r in out.collect()), key=str)
 
-    assert summary(in_task) == summary(spread)
-    assert in_task.count() == spread.count() == n
+    mixed = preceding_rows_stats(df, ["k"], order, 3, stats, ["credit", "debt"], max_rows_in_task=1000)
+    assert summary(in_task) == summary(spread) == summary(mixed)
+    assert in_task.count() == spread.count() == mixed.count() == n
