@@ -101,6 +101,10 @@ class Lake:
         """Write ``df`` as table ``name`` (replacing this run's earlier content) and read it back."""
         path = self.table_path(name)
         schema = df.schema
+        if partition_by:
+            # rows of one partition value are gathered into few tasks (adaptive execution splits a large
+            # value and merges small ones), so each value gets a few sizeable files, not one per task
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -35,7 +35,7 @@ def merge_into_month_table(changes: DataFrame, path: str, keys: Sequence[str], m
     spark = changes.sparkSession
     columns = changes.columns
     if not table_exists(spark, path):
-        changes.write.mode("overwrite").partitionBy(month_col).parquet(path)
+        changes.hint("rebalance", month_col).write.mode("overwrite").partitionBy(month_col).parquet(path)
         return
     if replace_months:
         merged = changes
@@ -45,5 +45,5 @@ def merge_into_month_table(changes: DataFrame, path: str, keys: Sequence[str], m
         existing = existing.join(touched, month_col, "left_semi")
         kept = existing.join(changes.select(*keys), list(keys), "left_anti")
         merged = kept.unionByName(changes).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", month_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(month_col).parquet(path))
