@@ -53,8 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from the running context or ``spark.checkpoint.dir``.  Only when
-    neither is set (a laptop or a test) a fresh local folder is created and
-    installed as the checkpoint folder.
+    neither is set and Spark runs in local mode (a laptop or a test) a fresh
+    local folder is created and installed; on a cluster an unset folder is an
+    error, since executors on other machines could not read a local one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -62,6 +63,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="merchantlens-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
