@@ -132,3 +132,11 @@ SELECT date_trunc('month', execution_date)::DATE AS month, from_bank, to_bank, c
        count(DISTINCT affiliation_code) AS n_terminals
 FROM l WHERE from_bank IS NOT NULL AND from_bank <> to_bank GROUP BY ALL
 """
+
+PRINCIPAL_BANK_SWITCHES_SQL = f"""
+WITH pb AS (SELECT document, month, bank FROM ({PRINCIPAL_BANK_SQL}) WHERE trailing_3m > 0)
+SELECT cur.month, prev.bank AS from_bank, cur.bank AS to_bank, count(*) AS n_documents
+FROM pb cur JOIN pb prev ON prev.document = cur.document AND prev.month = (cur.month - INTERVAL 1 MONTH)::DATE
+WHERE prev.bank <> cur.bank
+GROUP BY ALL
+"""

@@ -13,6 +13,7 @@ CASES = [
     (jobs.bank_name_mapping_audit, sql.BANK_NAME_MAPPING_AUDIT_SQL),
     (jobs.program_loans_by_bank_month, sql.PROGRAM_LOANS_BY_BANK_MONTH_SQL),
     (jobs.settlement_switch_counts, sql.SETTLEMENT_SWITCH_COUNTS_SQL),
+    (jobs.principal_bank_switches, sql.PRINCIPAL_BANK_SWITCHES_SQL),
 ]
 
 
