@@ -150,3 +150,38 @@ SELECT document, month, borrowed, pct_change,
        coalesce(pct_change > 0.10, false) AS taker_uncapped
 FROM p
 """
+
+
+def _ddl_columns(ddl: str) -> list[tuple[str, str]]:
+    """(name, type) pairs of a DDL column list; commas inside type parameters do not split."""
+    parts, depth, current = [], 0, ""
+    for ch in ddl:
+        depth += ch in "(<"
+        depth -= ch in ")>"
+        if ch == "," and depth == 0:
+            parts.append(current)
+            current = ""
+        else:
+            current += ch
+    parts.append(current)
+    return [tuple(p.strip().split(" ", 1)) for p in parts if p.strip()]
+
+
+def _profile_sql() -> str:
+    from merchantlens.sources.tables import SCHEMAS
+
+    selects = []
+    for table, ddl in SCHEMAS.items():
+        for name, kind in _ddl_columns(ddl):
+            blank = f"count(*) FILTER (WHERE trim({name}) = '')" if kind == "string" else "0"
+            selects.append(
+                f"SELECT '{table}' AS \"table\", '{name}' AS \"column\", count(*) AS n_rows, "
+                f"count(*) FILTER (WHERE {name} IS NULL) AS n_null, {blank} AS n_blank, "
+                f"count(DISTINCT {name}) AS n_distinct, "
+                f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS n_exact_repeats "
+                f"FROM {table}")
+    return "\nUNION ALL\n".join(selects)
+
+
+# Nulls, blanks, distinct values and repeated rows per column of every input table.
+COLUMN_NULL_PROFILE_SQL = _profile_sql()

@@ -58,3 +58,11 @@ def test_approx_active_merchants_within_five_percent(spark, sf001):
     assert len(exact) == len(approx)
     for month, n in exact:
         assert abs(approx[month] - n) <= 0.05 * n, (month, approx[month], n)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_column_profile_matches_reference_sql(spark, request, folder):
+    from merchantlens.plans import reports_sql
+
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(quality.column_null_profile(spark, data_dir), reports_sql.COLUMN_NULL_PROFILE_SQL, data_dir)
