@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 import zlib
 from collections.abc import Iterator
@@ -39,6 +40,10 @@ RANK_BITS = 512
 _SPACES = "\t\n\v\f\r \x85\xa0                　"
 _RARE_SPACES = _SPACES.replace("\n", "").replace(" ", "")
 _PIECES = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
+# How byte-level vocabularies write bytes: printable Latin-1 characters stand for themselves, the others follow from 256 on.
+_BYTE_SIGNS = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
+# Letters up to here are letters for every version of the split pattern.
+_LAST_LATIN = "\u024f"
 _ENCODERS: dict[str, WordEncoder] = {}
 
 BLOCK_SCHEMA = "shard int, block int, doc_ids array<long>, lengths array<long>, n_tokens long, matrix binary"
@@ -49,24 +54,23 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-class WordEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, remembering the ids of each word.
+class WordEncoder(dict):
+    """Encodes texts with a byte-level BPE tokenizer; as a dictionary, the ids of the words seen so far.
 
     The tokenizer never joins a character with white space that follows it, so a
-    text cut before each white-space run gives the same ids piece by piece.  A
-    remembered word stands for itself after one space, unless it starts with
-    white space of its own.  Names of special tokens in a text are ordinary text.
+    text cut before each white-space run gives the same ids piece by piece.  A word
+    stands for itself after one space, unless it starts with white space of its own.
+    Names of special tokens in a text are ordinary text.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        vocabulary = self.tokenizer.get_vocab()
-        self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.opens_word[[i for token, i in vocabulary.items() if token[0] == "\u0120"]] = True  # the vocabulary's sign for a space
+        self.merges = self.tokenizer.model
+        self.endings: dict[str, bytes] = {}
 
     @staticmethod
     def of(path: str) -> WordEncoder:
@@ -77,29 +81,27 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        pieces = [self._pieces(text) for text in texts]
-        found = [list(map(self.known.get, words)) for _, words in pieces]
-        self._learn({word for (_, words), ids in zip(pieces, found) if None in ids
-                     for word, known in zip(words, ids) if known is None})
-        known = self.known
-        return [head + b"".join([known[word] if i is None else i for word, i in zip(words, ids)])
-                for head, (_, words), ids in zip(self._ids([head for head, _ in pieces]), pieces, found)]
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words.  Those after one space are encoded as one text and cut where a token brings the next space."""
-        odd = [word for word in words if word[0] in _SPACES or " " in word]
-        self.known.update(zip(odd, self._ids(odd)))
-        plain = list(words.difference(odd))
-        if plain:
-            ids = np.frombuffer(self._ids([" " + " ".join(plain)])[0], "<u4")
-            raw, cuts = ids.tobytes(), (4 * np.append(np.flatnonzero(self.opens_word[ids]), len(ids))).tolist()
-            self.known.update(zip(plain, [raw[a:b] for a, b in zip(cuts, cuts[1:])], strict=True))
-
-    def _ids(self, texts) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        pieces = map(self._pieces, texts)
+        return [b"".join([self._ids(head), *map(self.__getitem__, words)]) for head, words in pieces]
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(string.punctuation)
+        if not letters.isalpha() or max(letters) > _LAST_LATIN:
+            ids = self._ids(word if word[0] in _SPACES else " " + word)
+        elif letters == word:  # one piece for the split pattern, so only the merges are left to do
+            ids = np.array([token.id for token in self.merges.tokenize((" " + word).encode().decode("latin-1").translate(_BYTE_SIGNS))], "<u4").tobytes()
+        else:  # punctuation after letters is a piece of its own
+            ending = word[len(letters):]
+            if ending not in self.endings:
+                self.endings[ending] = self._ids(ending)
+            ids = self[letters] + self.endings[ending]
+        self[word] = ids
+        return ids
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     @staticmethod
     def _pieces(text: str | None) -> tuple[str, list[str]]:
