@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchantlens.llm.common import materialize, read_table
+from merchantlens.operators.joins import small_dimension
 
 # Copies of one document at most; targets stop at this multiple of a source's tokens.
 MAX_COPIES = 3
@@ -90,7 +91,7 @@ def copies_to_take(sizes: DataFrame, rates: DataFrame) -> DataFrame:
     starts = ranges.select("group", "size", "salt", F.coalesce(
         F.sum("n").over(before.partitionBy("group", "size").orderBy("salt")), F.lit(0)).alias("earlier")).join(classes, ["group", "size"])
     place = F.rank().over(Window.partitionBy("group", "size", "salt").orderBy("key")) + F.col("earlier") + F.col("smaller")
-    known = rates.select(group, "source_size", "target", "rate")
+    known = small_dimension(rates.select(group, "source_size", "target", "rate"))
     placed = (rows.join(starts, ["group", "size", "salt"]).withColumn("place", place).drop("salt", "earlier", "smaller")
               .join(known, "group").withColumn("large", F.col("size") > LARGE * F.col("target")))
     placed = materialize(placed, "places")
@@ -100,7 +101,7 @@ def copies_to_take(sizes: DataFrame, rates: DataFrame) -> DataFrame:
     mended = F.when(rest > 0, (F.col("target") - F.coalesce("taken", F.lit(0))) / rest).otherwise(F.col("rate"))
     # never above the next whole number of copies, so that no document passes the most copies a target allows
     mended = F.least(F.greatest(mended, F.lit(0.0)), F.ceil(F.round("rate", 9)).cast("double"))
-    small = (placed.where("not large").join(known.join(taken, "group", "left").select("group", mended.alias("mended")), "group")
+    small = (placed.where("not large").join(small_dimension(known.join(taken, "group", "left").select("group", mended.alias("mended"))), "group")
              .withColumn("copies", _rounded("mended")).drop("mended"))
     return large.unionByName(small).drop("group", "place", "rate", "large")
 
