@@ -48,13 +48,21 @@ def ranked(df: DataFrame, order: Sequence[str], keys: Sequence[str] = (), name:
 
     ``order`` must be a total order inside a group (end it with a unique id);
     the group size is added as ``_group_n``.
+
+    The sorted rows are checkpointed with their positions before they are counted.
+    Planned twice, the sort would sample different range bounds for the count, which
+    reads fewer columns, and the offsets would not fit the positions.
     """
+    from merchantlens.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     keys, order = list(keys), list(order)
     n_parts = partitions or max(RANK_PARTITIONS, df.sparkSession.sparkContext.defaultParallelism)
     sort_cols = keys + order
     s = (df.repartitionByRange(n_parts, *_cols(sort_cols)).sortWithinPartitions(*_cols(sort_cols))
          .withColumn("_pid", F.spark_partition_id())
-         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+         .checkpoint(eager=True))
     counts = s.groupBy(*keys, "_pid").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*keys).orderBy("_pid") if keys else Window.orderBy("_pid")
     counts = (counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)),

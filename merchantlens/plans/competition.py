@@ -47,7 +47,6 @@ from merchantlens.sources import Lake
 PANEL_FIRST_MONTH = dt.date(2023, 1, 1)
 PANEL_LAST_MONTH = dt.date(2025, 11, 1)
 QUARTER_END_MONTHS = (3, 6, 9, 12)
-MAX_GRID_MONTHS = 1200  # a century of months: the month dimension is collected, so it is bounded
 
 
 # ---------------------------------------------------------------------------
@@ -234,10 +233,7 @@ def bank_flows(lake: Lake) -> DataFrame:
 
 def build_principal_bank(lake: Lake) -> DataFrame:
     flows = bank_flows(lake)
-    # at most MAX_GRID_MONTHS + 1 values reach the driver, whatever the data holds
-    months = sorted(r[0] for r in flows.select("month").distinct().limit(MAX_GRID_MONTHS + 1).collect())
-    if len(months) > MAX_GRID_MONTHS:
-        raise ValueError(f"{len(months)} distinct months: the month dimension is not a calendar")
+    months = flows.agg(F.sort_array(F.collect_set("month"))).first()[0]  # one row: the calendar of the data
     month_array = F.array(*[F.lit(m) for m in months]) if months else F.array().cast("array<date>")
 
     by_doc = flows.where(is_head_office("document")).repartition("document")
@@ -261,8 +257,7 @@ def build_principal_bank(lake: Lake) -> DataFrame:
     best = best.select("document", "month", "best.bank", "n_banks", "best.value_month", "best.trailing_3m")
     flags = (lake.read("merchant_months", "document", "reference_month", "acquirer_a_active_30d",
                        "acquirer_b_active_30d")
-             .withColumn("month", month_of("reference_month")).drop("reference_month")
-             .dropDuplicates(["document", "month"]))
+             .withColumn("month", month_of("reference_month")).drop("reference_month"))
     return best.join(flags, ["document", "month"], "left").select(
         "document", "month", "bank", "n_banks", "value_month", "trailing_3m",
         "acquirer_a_active_30d", "acquirer_b_active_30d")

@@ -85,7 +85,7 @@ def build_quantity_panel(lake: Lake, start=PANEL_START) -> DataFrame:
     mm = (lake.read("merchant_months", "document", "reference_month", "tpv_own", "average_ticket_size",
                     "share_tpv_credit")
           .where(F.col("reference_month") >= F.lit(dt.datetime.combine(start, dt.time())))
-          .withColumn("month", month_of("reference_month")).dropDuplicates(["document", "month"]))
+          .withColumn("month", month_of("reference_month")))
     est = registry(lake).select(F.col("cpf_cnpj").alias("document"), "municipality_code",
                                 F.substring("cnae_main", 1, 2).alias("sector"))
     ticket = F.col("average_ticket_size")
@@ -137,7 +137,7 @@ def build_growth_cohort(lake: Lake, first=COHORT_FIRST_MONTH, last=COHORT_LAST_M
                     "share_tpv_credit")
           .where((F.col("reference_month") >= F.lit(dt.datetime.combine(first, dt.time())))
                  & (F.col("reference_month") < F.lit(dt.datetime.combine(next_month(last), dt.time()))))
-          .withColumn("month", month_of("reference_month")).dropDuplicates(["document", "month"]))
+          .withColumn("month", month_of("reference_month")))
     ok = mm.where((F.col("tpv_own") >= 1) & (F.col("average_ticket_size") > 0)
                   & F.col("share_tpv_credit").between(0, 1))
     est = (registry(lake).where(F.col("municipality_code").isNotNull() & F.col("cnae_main").isNotNull())

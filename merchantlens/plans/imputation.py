@@ -164,7 +164,9 @@ def _fit_and_score(train: DataFrame, test: DataFrame, score_rows: DataFrame, lab
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in ("cnae2", "uf_key", "bank")]
     assembler = VectorAssembler(inputCols=["month_index", "log_credit", "cnae2_ix", "uf_key_ix", "bank_ix", "partners",
                                            "debt_std", "prior_median", "prior_mean"], outputCol="features")
-    gbt = GBTClassifier(maxIter=GBT_ROUNDS, maxDepth=GBT_DEPTH, stepSize=0.3, maxBins=64, seed=SPLIT_SEED)
+    # every category needs a bin of its own, and one more stands for categories unseen in training
+    categories = max(train.agg(*[F.count_distinct(c) for c in ("cnae2", "uf_key", "bank")]).first())
+    gbt = GBTClassifier(maxIter=GBT_ROUNDS, maxDepth=GBT_DEPTH, stepSize=0.3, maxBins=max(64, categories + 1), seed=SPLIT_SEED)
     model = Pipeline(stages=[*indexers, assembler,
                              OneVsRest(classifier=gbt, labelCol=label, featuresCol="features",
                                        predictionCol="prediction", parallelism=4)]).fit(train)

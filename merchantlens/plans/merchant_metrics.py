@@ -15,9 +15,9 @@ TAKER_MAX_JUMP = 5_000_000.0    # absolute jump cap
 
 
 def merchant_months(lake: Lake, *columns: str) -> DataFrame:
-    """Monthly merchant rows with ``month`` as a date; copies of a (document, month) kept once."""
+    """Monthly merchant rows with ``month`` as a date (the table holds each document and month once)."""
     mm = lake.read("merchant_months", *columns) if columns else lake.read("merchant_months")
-    return mm.withColumn("month", month_of("reference_month")).dropDuplicates(["document", "month"])
+    return mm.withColumn("month", month_of("reference_month"))
 
 
 def panel_completeness_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -385,7 +385,7 @@ def build_enriched_gap_table(lake: Lake, first=MARKET_FIRST_MONTH) -> DataFrame:
            .join(registry_by_root(lake), "root", "left")
            .join(offers, ["root", "month"], "left"))
     return out.select("root", "month", "bank", "credit", "term_months", "implicit_rate", "start_year", "cnae_main",
-                      "uf", "n_partners", (F.col("n_partners") > 1).alias("multi_partner"), "prior_debt_std",
+                      "uf", F.coalesce("n_partners", F.lit(0)).alias("n_partners"), (F.coalesce("n_partners", F.lit(0)) > 1).alias("multi_partner"), "prior_debt_std",
                       "prior_credit_median", "prior_credit_mean",
                       (F.col("credit_limit") - F.col("credit")).alias("gap_limit"))
 

@@ -211,7 +211,7 @@ head AS (SELECT * FROM (
 partners AS (SELECT substr(cpf_cnpj, 1, 8) AS root, count(DISTINCT p) AS n_partners
              FROM est, unnest(partner_documents) AS t(p) GROUP BY ALL)
 SELECT h.root, h.month, b.bank, h.credit, h.term_months, h.implicit_rate, head.start_year, head.cnae_main, head.uf,
-       partners.n_partners, partners.n_partners > 1 AS multi_partner, h.prior_debt_std, h.prior_credit_median,
+       coalesce(partners.n_partners, 0) AS n_partners, coalesce(partners.n_partners, 0) > 1 AS multi_partner, h.prior_debt_std, h.prior_credit_median,
        h.prior_credit_mean, o.credit_limit - h.credit AS gap_limit
 FROM hist h JOIN one_bank b USING (root, month)
 LEFT JOIN head ON head.root = h.root

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import threading
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -98,14 +99,18 @@ class Lake:
         return f"{run_root(self.spark)}/{self.key}/{name}"
 
     def publish(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write ``df`` as table ``name`` (replacing this run's earlier content) and read it back."""
-        path = self.table_path(name)
+        """Write ``df`` as table ``name`` (replacing this run's earlier content) and read it back.
+
+        Each call writes a new version and then switches the name to it, so frames built on
+        an earlier version still read their rows.
+        """
+        path = f"{self.table_path(name)}/{uuid.uuid4().hex[:12]}"
         schema = df.schema
         if partition_by:
             # rows of one partition value are gathered into few tasks (adaptive execution splits a large
             # value and merges small ones), so each value gets a few sizeable files, not one per task
             df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -19,7 +19,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a parquet table has been written at ``path`` (an empty or missing folder is not a table)."""
     try:
         spark.read.parquet(path).schema
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return False
     return True
 

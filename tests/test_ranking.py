@@ -94,3 +94,24 @@ def test_preceding_rows_stats_paths_agree(spark):
     mixed = preceding_rows_stats(df, ["k"], order, 3, stats, ["credit", "debt"], max_rows_in_task=1000)
     assert summary(in_task) == summary(spread) == summary(mixed)
     assert in_task.count() == spread.count() == mixed.count() == n
+
+
+def test_ranks_with_a_column_outside_the_order(spark):
+    from pyspark.sql import functions as F
+
+    from merchantlens.operators.ranking import ranked
+
+    n = 2_000_000
+    df = spark.range(n, numPartitions=8).select(F.xxhash64("id").alias("value"), F.col("id").cast("string").alias("note"))
+    got = ranked(df, ["value"]).agg(F.count_distinct("_rank"), F.min("_rank"), F.max("_rank"), F.max("_group_n")).first()
+    assert tuple(got) == (n, 0, n - 1, n)
+
+
+def test_preceding_rows_paths_agree(spark):
+    from pyspark.sql import functions as F
+
+    from merchantlens.operators.ranking import preceding_rows_stats
+
+    df = spark.range(200_000, numPartitions=8).select((F.col("id") % 2).alias("k"), F.xxhash64("id").alias("v"), F.col("id").cast("string").alias("note"))
+    results = [preceding_rows_stats(df, ["k"], ["v"], 2, {"low": lambda: F.min("v")}, ["v"], max_rows_in_task=limit) for limit in (10 ** 6, 1000)]
+    assert results[0].exceptAll(results[1]).count() == 0 and results[1].count() == 200_000
