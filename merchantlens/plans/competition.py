@@ -294,6 +294,15 @@ def bank_share_quarterly(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("month", "bank", "n_documents", safe_ratio("n_documents", "_total").alias("share")))
 
 
+def bank_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merchants, their flow of the month and their share per principal bank, for every month."""
+    per_bank = (active_principal_banks(Lake(spark, source_dir)).groupBy("month", "bank")
+                .agg(F.count_distinct("document").alias("n_documents"), F.sum("value_month").alias("value")))
+    # a merchant has one principal bank a month, so the banks' counts add up to the month's merchants
+    total = F.sum("n_documents").over(Window.partitionBy("month"))
+    return per_bank.select("month", "bank", "n_documents", "value", safe_ratio("n_documents", total).alias("share"))
+
+
 def principal_bank_switches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Head-office merchants whose principal bank changed since the previous calendar month, per from-to pair.
 

@@ -140,3 +140,11 @@ FROM pb cur JOIN pb prev ON prev.document = cur.document AND prev.month = (cur.m
 WHERE prev.bank <> cur.bank
 GROUP BY ALL
 """
+
+BANK_SHARE_BY_MONTH_SQL = f"""
+WITH pb AS (SELECT * FROM ({PRINCIPAL_BANK_SQL}) WHERE trailing_3m > 0),
+t AS (SELECT month, count(DISTINCT document) AS total FROM pb GROUP BY ALL)
+SELECT month, bank, count(DISTINCT document) AS n_documents, sum(value_month) AS value,
+       count(DISTINCT document) / any_value(total) AS share
+FROM pb JOIN t USING (month) GROUP BY month, bank
+"""

@@ -168,10 +168,10 @@ def _ddl_columns(ddl: str) -> list[tuple[str, str]]:
 
 
 def _profile_sql() -> str:
-    from merchantlens.sources.tables import SCHEMAS
+    from merchantlens.sources.tables import SCHEMAS, TABLES
 
     selects = []
-    for table, ddl in SCHEMAS.items():
+    for table, ddl in ((t, SCHEMAS[t]) for t in TABLES):
         for name, kind in _ddl_columns(ddl):
             blank = f"count(*) FILTER (WHERE trim({name}) = '')" if kind == "string" else "0"
             selects.append(

@@ -51,8 +51,16 @@ SCHEMAS: dict[str, str] = {
                  "primary_button_clicked boolean, treatment string"),
 }
 
+# Tables of the own business, which the column profile covers; the ones added below come from outside.
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+SCHEMAS |= {
+    "client_types": "document string, reference_month date, client_type string",
+    "tam_merchants": "tam_id bigint, cpf_cnpj string",
+    "tam_acquirers": "tam_id bigint, acquirer string",
+    "base_rate": "rate_date date, annual_rate double",
+}
+
 _LOCK = threading.Lock()
 _PUBLISHED: dict[tuple[str, str, str], tuple[str, object]] = {}
 _MEMO: dict[tuple[str, str, str], object] = {}

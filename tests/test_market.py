@@ -1,61 +1,23 @@
-"""Client lists against an external market table, checked against a brute-force count in Python.
+"""Jobs against the outside market, compared with their reference SQL on ordinary and odd rows."""
 
-The ids, market ids and acquirer names below are made up for the test.
-"""
+import os
 
-import datetime as dt
-from collections import defaultdict
+import pytest
 
-from merchantlens.plans import market
+from merchantlens.plans import competition, competition_sql, market, market_sql
+from tests.oracle import assert_same_rows
 
-IDS = [("00000000000191",), ("11111111000111",), ("22222222000122",), ("22222222000122",), (None,)]
-MARKET = [("00000000000191", "m1"), ("00000000000191", None), ("11111111000111", "m2"), ("11111111000111", "m2"),
-          ("99999999000199", "m9")]
-ACQUIRERS = [("m1", "acq_a", "Micro"), ("m1", "acq_b", "Pequeno"), ("m1", "acq_b", "Micro"), ("m2", "acq_c", None),
-             ("m9", "acq_a", "Micro")]
+JOBS = {
+    "client_novelty": (market.client_novelty, market_sql.CLIENT_NOVELTY_SQL),
+    "external_acquirer_match": (market.external_acquirer_match, market_sql.EXTERNAL_ACQUIRER_MATCH_SQL),
+    "rate_spread_over_base": (market.rate_spread_over_base, market_sql.RATE_SPREAD_OVER_BASE_SQL),
+    "bank_share_by_month": (competition.bank_share_by_month, competition_sql.BANK_SHARE_BY_MONTH_SQL),
+}
 
 
-def brute_match():
-    out = {}
-    listed = {i for (i,) in IDS if i is not None}
-    for i in listed:
-        rows = [m for (c, m) in MARKET if c == i] or [None]
-        mids = {m for m in rows if m is not None}
-        acq = [(a, t) for (m, a, t) in ACQUIRERS if m in mids]
-        out[i] = (len(rows), sum(m is None for m in rows), sum(m is None for m in rows) < len(rows),
-                  len({a for a, _ in acq}), sum(t == "Micro" for _, t in acq))
-    return out
-
-
-def test_acquirer_match_equals_brute_force(spark):
-    ids = spark.createDataFrame(IDS, "document string")
-    mk = spark.createDataFrame(MARKET, "cpf_cnpj string, market_id string")
-    acq = spark.createDataFrame(ACQUIRERS, "market_id string, acquirer string, client_type string")
-    got = {r.id: (r.n_market_rows, r.n_missing, r.in_market, r.n_acquirers, r.n_micro)
-           for r in market.acquirer_match(ids, mk, acq).collect()}
-    assert got == brute_match()
-    profile = {r.n_missing: r.n_ids for r in market.missing_profile(market.acquirer_match(ids, mk, acq)).collect()}
-    assert profile == {1: 2, 0: 1}
-
-
-def test_client_novelty_equals_brute_force(spark):
-    m = [dt.datetime(2025, k, 1) for k in range(1, 5)]
-    panel_rows = [("00000000000191", m[0], "Cliente novo", True), ("00000000000191", m[0], "Cliente novo", True),
-                  ("00000000000191", m[1], "Micro", True), ("00000000000191", m[2], "Cliente novo", False),
-                  ("11111111000111", m[0], None, True), ("11111111000111", m[3], "Cliente novo", True),
-                  ("99999999000199", m[0], "Cliente novo", True)]
-    panel = spark.createDataFrame(panel_rows, "document string, reference_month timestamp, client_type string, "
-                                              "acquirer_a_active_30d boolean")
-    ids = spark.createDataFrame(IDS, "document string")
-    got = {r.document: (r.n_months, r.n_new_client_months, r.n_client_types)
-           for r in market.client_novelty(ids, panel).collect()}
-    listed = {i for (i,) in IDS if i is not None}
-    seen, want = set(), defaultdict(lambda: [0, 0, set()])
-    for d, month, kind, active in panel_rows:
-        if d in listed and active and (d, month) not in seen:
-            seen.add((d, month))
-            want[d][0] += 1
-            want[d][1] += kind == "Cliente novo"
-            if kind is not None:
-                want[d][2].add(kind)
-    assert got == {d: (a, b, len(c)) for d, (a, b, c) in want.items()}
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", JOBS)
+def test_matches_reference_sql(spark, data_root, folder, name):
+    job, statement = JOBS[name]
+    path = os.path.join(data_root, folder)
+    assert_same_rows(job(spark, path), statement, path)

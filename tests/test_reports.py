@@ -2,7 +2,7 @@ import pytest
 
 from merchantlens.plans import campaigns, merchant_metrics, quality
 from merchantlens.plans import reports_sql as sql
-from merchantlens.sources import SCHEMAS
+from merchantlens.sources import SCHEMAS, TABLES
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -30,7 +30,7 @@ def test_matches_reference_sql(spark, request, folder, job, statement):
 def test_column_profile_against_per_column_counts(spark, odd):
     got = {(r.table, r.column): r for r in quality.column_null_profile(spark, odd).collect()}
     con = duck(odd)
-    for table, ddl in SCHEMAS.items():
+    for table, ddl in ((t, SCHEMAS[t]) for t in TABLES):
         n_rows, n_unique_rows = con.execute(
             f"SELECT count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) FROM {table}").fetchone()
         columns = [part.strip().split(" ")[0] for part in ddl.split(",") if not part.strip().startswith("element")]
