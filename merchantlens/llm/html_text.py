@@ -42,6 +42,8 @@ BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
     "consent disqus footer form header masthead menu nav navbar navigation newsletter notice notices popup promo promoted related "
     "replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# A name that starts like this ("has-sidebar") tells of a part elsewhere on the page.
+PARTS_ELSEWHERE = frozenset("has no with without".split())
 # An end tag of these closes what was left open inside.
 CONTAINERS = frozenset("article body div footer aside header main nav section table ul ol form html td tr".split())
 
@@ -97,7 +99,8 @@ def _boilerplate(name: str, attributes: str) -> bool:
         return True
     if "=" not in attributes or name in ("html", "body", "article", "main"):
         return False
-    return any(not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", "".join(m.groups("")).lower())) for m in _NAMES.finditer(attributes))
+    names = [re.split("[^a-z]+", one) for m in _NAMES.finditer(attributes) for one in "".join(m.groups("")).lower().split()]
+    return any(name[0] not in PARTS_ELSEWHERE and not BOILERPLATE_NAMES.isdisjoint(name) for name in names)
 
 
 def article_span(lengths: list[int], window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> tuple[int, int]:

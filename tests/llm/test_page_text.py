@@ -20,6 +20,7 @@ def test_pages_without_an_article(spark):
     for text in (None, "", "<p></p>", page(""), "<!-- open", "<script>never closed"):
         assert main_text(text) == ""
     assert main_text("just text") == "just text"
+    assert main_text("<div class='post has-sidebar'><p>a</p><div class='post-comment'>b</div></div>") == "a"
     assert main_text("<div><p>a<p>b</div>") == "a\n\nb"
     assert main_text("<p>" * 3000 + LONG) == LONG
     rows = spark.createDataFrame([(None, 1), ("<p>hi", 2)], "html string, text int").select(main_text_column("html").alias("t")).collect()
