@@ -6,17 +6,20 @@ their delivery flag is unknown (null) rather than false.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchantlens.functions.months import month_of
 from merchantlens.functions.text import norm_label
+from merchantlens.operators.agg import safe_ratio
 from merchantlens.operators.select import top_per_key
 from merchantlens.sources import Lake
 
 # Channels that report delivery; the others (push, offer_drawer) cannot.
 DELIVERY_CHANNELS = ("email", "sms", "whatsapp", "in_app")
 JOURNEY_MARKER = "concorr"
+CONTROL_ARM = "control"
+UPLIFT_WINDOW_DAYS = 90
 
 
 def delivered_flag() -> Column:
@@ -71,3 +74,37 @@ def campaign_funnel_daily(spark: SparkSession, source_dir: str, journey_marker:
                    .withColumn("offer_status", F.coalesce("offer_status", F.lit("no_offer"))))
     return (with_status.groupBy("day", "channel", "brand", "treatment", "offer_status")
             .agg(*funnel_aggregates(), F.count_distinct("document").alias("n_documents")))
+
+
+def first_treatments(lake: Lake) -> DataFrame:
+    """Each document's treatment arm: that of its earliest message with one (ties: smallest message id)."""
+    treated = lake.read("messages", "document", "sent_at", "message_id", "treatment").where(F.col("treatment").isNotNull())
+    return top_per_key(treated, ["document"], [F.col("sent_at").asc(), F.col("message_id").asc()]).drop("message_id")
+
+
+def campaign_uplift(spark: SparkSession, source_dir: str, window_days: int = UPLIFT_WINDOW_DAYS) -> DataFrame:
+    """Own loans taken within ``window_days`` of the first message, per treatment arm and against the control arm.
+
+    ``uplift`` is the arm's share of borrowers minus the control arm's, ``z`` its pooled two-proportion statistic.
+    """
+    lake = Lake(spark, source_dir)
+    loans = (lake.read("credit_offers").where(F.col("disbursed_at").isNotNull()).distinct()
+             .select(F.col("customer_document").alias("document"), "disbursed_at", "credit_amount"))
+    arms = first_treatments(lake)
+    until = F.col("sent_at") + F.make_dt_interval(F.lit(window_days))
+    taken = (loans.join(arms, "document").where((F.col("disbursed_at") > F.col("sent_at")) & (F.col("disbursed_at") <= until))
+             .groupBy("treatment").agg(F.count_distinct("document").alias("n_borrowers"), F.sum("credit_amount").alias("credit")))
+    per_arm = (arms.groupBy("treatment").agg(F.count(F.lit(1)).alias("n_documents")).join(taken, "treatment", "left")
+               .select("treatment", "n_documents", F.coalesce("n_borrowers", F.lit(0)).alias("n_borrowers"),
+                       F.coalesce("credit", F.lit(0.0)).alias("credit_total")))
+    # one row per arm from here on
+    every_arm = Window.partitionBy(F.lit(1))
+    is_control = F.col("treatment") == CONTROL_ARM
+    n_control, b_control = (F.max(F.when(is_control, F.col(c))).over(every_arm) for c in ("n_documents", "n_borrowers"))
+    both = per_arm.withColumn("n_control", n_control).withColumn("b_control", b_control)
+    share = safe_ratio("n_borrowers", "n_documents")
+    pooled = safe_ratio(F.col("n_borrowers") + F.col("b_control"), F.col("n_documents") + F.col("n_control"))
+    spread = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n_documents") + 1 / F.col("n_control")))
+    uplift = F.when(~is_control, share - safe_ratio("b_control", "n_control"))
+    return both.select("treatment", "n_documents", "n_borrowers", share.alias("borrower_share"), "credit_total",
+                       uplift.alias("uplift"), safe_ratio(uplift, spread).alias("z"))

@@ -31,6 +31,7 @@ Scale notes
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,6 +48,7 @@ from merchantlens.sources import Lake
 PANEL_FIRST_MONTH = dt.date(2023, 1, 1)
 PANEL_LAST_MONTH = dt.date(2025, 11, 1)
 QUARTER_END_MONTHS = (3, 6, 9, 12)
+CAPTURE_MONTHS = 6
 
 
 # ---------------------------------------------------------------------------
@@ -199,14 +201,14 @@ def refresh_panel_months(spark: SparkSession, source_dir: str, table_path: str,
     left untouched; refreshed months are replaced whole (keys that no longer
     appear disappear).  Running it again gives the same table.
     """
-    from merchantlens.streaming.upsert import merge_into_month_table
+    from merchantlens.streaming.upsert import merge_into_month_table, read_month_table
 
     lake = Lake(spark, source_dir)
     fresh = build_panel(lake, first_month=cutoff, last_month=last_month,
                         volume=build_terminal_monthly_volume(lake, first_month=cutoff))
-    merge_into_month_table(fresh, table_path, ["document_number", "month", "bank"], replace_months=True)
-    return spark.read.schema(PANEL_SCHEMA).parquet(table_path).select(
-        "document_number", "month", "bank", "amount", "n_terminals")
+    merge_into_month_table(fresh, table_path, ["document_number", "month", "bank"],
+                           replace_months=months_between_list(cutoff, last_month))
+    return read_month_table(spark, table_path, PANEL_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
@@ -371,3 +373,46 @@ def settlement_switch_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     moves = with_previous.where(F.col("from_bank").isNotNull() & (F.col("from_bank") != F.col("to_bank")))
     return (moves.groupBy(month_of("execution_date").alias("month"), "from_bank", "to_bank")
             .agg(F.count(F.lit(1)).alias("n_switches"), F.count_distinct("affiliation_code").alias("n_terminals")))
+
+
+def program_loan_bank_capture(spark: SparkSession, source_dir: str, months_after: int = CAPTURE_MONTHS) -> DataFrame:
+    """Whether a programme loan wins the merchant: clients of other banks whose principal bank is the lender later on.
+
+    A merchant's first loan from each lender counts.  Its principal bank in the month before the loan is
+    compared with the one ``months_after`` months after it, when the loan itself no longer weighs.
+    """
+    lake = Lake(spark, source_dir)
+    loans = lake.read("program_loans", "cpf_cnpj", "bank_name", "request_month").select(
+        F.col("cpf_cnpj").alias("document"), norm_label("bank_name").alias("name_key"), parse_month_text("request_month").alias("loan_month"))
+    first = (loans.where(F.col("loan_month").isNotNull()).join(bank_name_keys(lake), "name_key")
+             .groupBy("document", F.col("bank_name").alias("lender")).agg(F.min("loan_month").alias("loan_month")))
+    used = active_principal_banks(lake).select("document", "month", "bank")
+    before = used.select("document", F.add_months("month", 1).alias("loan_month"), F.col("bank").alias("bank_before"))
+    after = used.select("document", F.add_months("month", -months_after).alias("loan_month"), F.col("bank").alias("bank_after"))
+    moved = (first.join(before, ["document", "loan_month"]).where(F.col("bank_before") != F.col("lender"))
+             .join(after, ["document", "loan_month"]))
+    won = moved.groupBy(F.col("lender").alias("bank")).agg(
+        F.count(F.lit(1)).alias("n_merchants"), F.count_if(F.col("bank_after") == F.col("lender")).alias("n_won"),
+        F.count_if(F.col("bank_after") == F.col("bank_before")).alias("n_stayed"))
+    return won.withColumn("share_won", safe_ratio("n_won", "n_merchants"))
+
+
+REFRESHED_TABLES = {
+    "settlement_bank_by_terminal_month": (settlement_bank_by_terminal_month, None),
+    "terminal_monthly_volume": (terminal_monthly_volume, "amount"),
+    "merchant_bank_month_panel": (merchant_bank_month_panel, "amount"),
+    "principal_bank": (principal_bank, "trailing_3m"),
+}
+
+
+def competition_tables_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild and publish the study's four base tables in order; returns their rows and totals per month.
+
+    Each table is replaced as a whole.  Jobs that read an older version keep it, later applications find the new one.
+    """
+    summaries = []
+    for name, (publish, value) in REFRESHED_TABLES.items():
+        total = F.sum(value).cast("double") if value else F.lit(None).cast("double")
+        summaries.append(publish(spark, source_dir).groupBy("month").agg(F.count(F.lit(1)).alias("n_rows"), total.alias("total"))
+                         .select(F.lit(name).alias("table"), "month", "n_rows", "total"))
+    return reduce(DataFrame.unionAll, summaries)

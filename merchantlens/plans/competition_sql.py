@@ -148,3 +148,17 @@ SELECT month, bank, count(DISTINCT document) AS n_documents, sum(value_month) AS
        count(DISTINCT document) / any_value(total) AS share
 FROM pb JOIN t USING (month) GROUP BY month, bank
 """
+
+PROGRAM_LOAN_BANK_CAPTURE_SQL = f"""
+WITH pb AS (SELECT document, month, bank FROM ({PRINCIPAL_BANK_SQL}) WHERE trailing_3m > 0),
+names AS (SELECT DISTINCT bank_name FROM bank_codes),
+l AS (SELECT p.cpf_cnpj AS document, n.bank_name AS lender, min(try_strptime(p.request_month, '%m-%Y')::DATE) AS month
+      FROM program_loans p JOIN names n ON lower(trim(p.bank_name)) = lower(trim(n.bank_name)) GROUP BY ALL),
+m AS (SELECT l.*, b.bank AS before, a.bank AS after
+      FROM l JOIN pb b ON b.document = l.document AND b.month = (l.month - INTERVAL 1 MONTH)::DATE
+             JOIN pb a ON a.document = l.document AND a.month = (l.month + INTERVAL 6 MONTH)::DATE
+      WHERE b.bank <> l.lender)
+SELECT lender AS bank, count(*) AS n_merchants, count(*) FILTER (WHERE after = lender) AS n_won,
+       count(*) FILTER (WHERE after = before) AS n_stayed, count(*) FILTER (WHERE after = lender) / count(*) AS share_won
+FROM m GROUP BY lender
+"""

@@ -61,3 +61,26 @@ def loan_takers(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = Lake(spark, source_dir)
     mm = merchant_months(lake, "document", "reference_month", "working_capital_taken")
     return loan_taker_flags(mm).select("document", "month", "borrowed", "pct_change", "taker", "taker_uncapped")
+
+
+def late_share_by_loan_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vintage curves: share of borrowers over 30 days late by calendar months since they first borrowed.
+
+    One row per starting month and age at which some borrower was observed; ``ever_late`` counts
+    merchants late at that age or before, out of all borrowers of the starting month.
+    """
+    mm = merchant_months(Lake(spark, source_dir), "document", "reference_month", "working_capital_taken", "is_over30")
+    own_months = Window.partitionBy("document")
+    late = F.col("is_over30") == 1
+    rows = (mm.withColumn("vintage", F.min(F.when(F.col("working_capital_taken") > 0, F.col("month"))).over(own_months))
+            .where(F.col("month") >= F.col("vintage"))
+            .withColumn("first_late", F.min(F.when(late, F.col("month"))).over(own_months)))
+    ages = rows.groupBy("vintage", F.months_between("month", "vintage").cast("int").alias("age")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("is_over30").alias("n_observed"), F.count_if(late).alias("n_late"),
+        F.count_if(F.col("month") == F.col("first_late")).alias("n_newly_late"))
+    vintage = Window.partitionBy("vintage")
+    # every borrower has a row at age 0, the month it first borrowed in
+    out = (ages.withColumn("n_borrowers", F.max(F.when(F.col("age") == 0, F.col("n_rows"))).over(vintage))
+           .withColumn("n_ever_late", F.sum("n_newly_late").over(vintage.orderBy("age"))).where(F.col("n_observed") > 0))
+    return out.select("vintage", "age", "n_borrowers", "n_observed", "n_late", safe_ratio("n_late", "n_observed").alias("share_late"),
+                      "n_ever_late", safe_ratio("n_ever_late", "n_borrowers").alias("share_ever_late"))

@@ -185,3 +185,39 @@ def _profile_sql() -> str:
 
 # Nulls, blanks, distinct values and repeated rows per column of every input table.
 COLUMN_NULL_PROFILE_SQL = _profile_sql()
+
+CAMPAIGN_UPLIFT_SQL = """
+WITH arm AS (
+  SELECT document, treatment, sent_at FROM messages WHERE treatment IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY document ORDER BY sent_at, message_id) = 1),
+loan AS (
+  SELECT a.document, sum(o.credit_amount) AS credit
+  FROM arm a JOIN (SELECT DISTINCT * FROM credit_offers) o ON o.customer_document = a.document
+   AND o.disbursed_at > a.sent_at AND o.disbursed_at <= a.sent_at + INTERVAL 90 DAY
+  GROUP BY a.document),
+t AS (
+  SELECT treatment, count(*) AS n, count(l.document) AS b, coalesce(sum(credit), 0) AS credit
+  FROM arm LEFT JOIN loan l USING (document) GROUP BY treatment),
+c AS (SELECT t.*, k.n AS nc, k.b AS bc, (t.b + k.b) / (t.n + k.n) AS p
+      FROM t LEFT JOIN t k ON k.treatment = 'control' AND t.treatment <> 'control')
+SELECT treatment, n AS n_documents, b AS n_borrowers, b / n AS borrower_share, credit AS credit_total,
+       b / n - bc / nc AS uplift,
+       CASE WHEN p > 0 AND p < 1 THEN (b / n - bc / nc) / sqrt(p * (1 - p) * (1 / n + 1 / nc)) END AS z
+FROM c
+"""
+
+LATE_SHARE_BY_LOAN_AGE_SQL = """
+WITH m AS (SELECT document, date_trunc('month', reference_month)::DATE AS month, working_capital_taken AS taken, is_over30 FROM merchant_months),
+v AS (SELECT document, min(month) AS vintage FROM m WHERE taken > 0 GROUP BY document),
+size AS (SELECT vintage, count(*) AS n_borrowers FROM v GROUP BY vintage),
+o AS (SELECT vintage, document, date_diff('month', vintage, month) AS age, is_over30
+      FROM m JOIN v USING (document) WHERE month >= vintage AND is_over30 IS NOT NULL),
+f AS (SELECT vintage, document, min(age) AS first_late FROM o WHERE is_over30 = 1 GROUP BY ALL),
+a AS (SELECT vintage, age, count(DISTINCT document) AS n_observed,
+             count(DISTINCT document) FILTER (WHERE is_over30 = 1) AS n_late FROM o GROUP BY ALL),
+e AS (SELECT a.vintage, a.age, count(f.document) AS n_ever_late
+      FROM a LEFT JOIN f ON f.vintage = a.vintage AND f.first_late <= a.age GROUP BY ALL)
+SELECT vintage, age, n_borrowers, n_observed, n_late, n_late / n_observed AS share_late, n_ever_late,
+       n_ever_late / n_borrowers AS share_ever_late
+FROM a JOIN e USING (vintage, age) JOIN size USING (vintage)
+"""

@@ -30,6 +30,7 @@ KPI_FIRST_MONTH = dt.date(2024, 12, 1)
 KPI_LAST_MONTH = dt.date(2025, 11, 1)
 ACTIVE_MONTH = dt.date(2025, 11, 1)
 TOP_REASONS = 15
+RISK_GROUPS = ("Grupo A", "Grupo B", "Grupo C", "Grupo D")
 POPULATIONS = ("all", "winners", "others")
 
 
@@ -194,3 +195,22 @@ def winner_active_share(spark: SparkSession, source_dir: str, month=ACTIVE_MONTH
             .agg(F.count(F.lit(1)).alias("n_documents"), F.count_if(F.col("active")).alias("n_active"))
             .withColumn("pct_active", F.lit(100.0) * safe_ratio("n_active", "n_documents")))
 
+
+
+def rating_size_risk_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Percent of documents in each risk group per rating group and merchant size, winners and others side by side.
+
+    Size is the first-month volume.  Documents without a rating are left out; those in another risk
+    group or in none count in the divisor only.  Cells with only one of the two sides are left out.
+    """
+    lake = Lake(spark, source_dir)
+    sizes = bands_table(lake).where(F.col("scheme") == "decile").select("document", "winner", size_class("first_tpv").alias("size_class"))
+    rating = latest_run(lake, "rating_value").select("document", rating_group_11("rating_value").alias("rating_group"))
+    rows = sizes.join(rating.where(F.col("rating_group").isNotNull()), "document").join(latest_risk_group(lake), "document", "left")
+    measures = []
+    for side, member in (("winners", F.col("winner")), ("others", ~F.col("winner"))):
+        measures.append(F.count_if(member).alias(f"n_{side}"))
+        measures += [(F.lit(100.0) * safe_ratio(F.count_if(member & (F.col("risk_group") == group)), F.count_if(member)))
+                     .alias(f"{side}_{group[-1].lower()}") for group in RISK_GROUPS]
+    return (rows.groupBy("rating_group", "size_class").agg(*measures)
+            .where((F.col("n_winners") > 0) & (F.col("n_others") > 0)))

@@ -1,8 +1,9 @@
 """Spark session settings and the run folder where jobs write their tables.
 
-Jobs write the tables they publish under the shared folder named by the
-cluster's ``spark.checkpoint.dir``.  Each Spark application gets its own
-subfolder, so a run never touches files written by another run.
+Jobs write under the shared folder named by the cluster's
+``spark.checkpoint.dir``.  Intermediate results go to a subfolder of the
+running application; published tables are versioned in a lasting one, where
+later applications find them.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCK = threading.Lock()
 _RUN_ROOTS: dict[str, str] = {}
@@ -78,3 +79,27 @@ def run_root(spark: SparkSession) -> str:
             base = checkpoint_root(spark).rstrip("/")
             _RUN_ROOTS[app] = f"{base}/tables-{uuid.uuid4().hex[:12]}"
         return _RUN_ROOTS[app]
+
+
+def tables_root(spark: SparkSession) -> str:
+    """Lasting folder of published tables, shared by all applications.
+
+    ``spark.merchantlens.tables.dir`` if set, else a folder in the configured ``spark.checkpoint.dir``;
+    with neither (a laptop or a test) the tables last as long as the application.
+    """
+    chosen = spark.conf.get("spark.merchantlens.tables.dir", None)
+    if chosen:
+        return chosen.rstrip("/")
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    return f"{shared.rstrip('/')}/published" if shared else run_root(spark)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the session's shared checkpoint folder and read it back.
+
+    Cuts the lineage: later steps reread the files even if the executors that
+    produced them are gone.
+    """
+    path = f"{run_root(df.sparkSession)}/steps/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

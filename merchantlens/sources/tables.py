@@ -9,6 +9,7 @@ parquet reader.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import threading
 import uuid
@@ -16,8 +17,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from merchantlens.session import run_root
+from merchantlens.session import tables_root
 
 SCHEMAS: dict[str, str] = {
     "terminals": "affiliation_code string, document_number string, registered_at timestamp_ntz",
@@ -72,7 +75,8 @@ class Lake:
 
     ``read`` loads an input table; ``derived`` returns a job table, writing it
     first unless this Spark application already wrote it for the same folder.
-    Written tables live under :func:`merchantlens.session.run_root`.
+    Written tables live under :func:`merchantlens.session.tables_root`, where
+    later applications find them (``published``).
     """
 
     def __init__(self, spark: SparkSession, source_dir: str):
@@ -104,13 +108,14 @@ class Lake:
         return df.select(*columns) if columns else df
 
     def table_path(self, name: str) -> str:
-        return f"{run_root(self.spark)}/{self.key}/{name}"
+        return f"{tables_root(self.spark)}/{self.key}/{name}"
 
     def publish(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write ``df`` as table ``name`` (replacing this run's earlier content) and read it back.
+        """Write ``df`` as table ``name`` (replacing its earlier content) and read it back.
 
-        Each call writes a new version and then switches the name to it, so frames built on
-        an earlier version still read their rows.
+        Each call writes a new version and then switches the name to it by a row in the table's
+        version log, so frames built on an earlier version still read their rows, and a run that
+        stops half-way leaves the earlier version in place.
         """
         path = f"{self.table_path(name)}/{uuid.uuid4().hex[:12]}"
         schema = df.schema
@@ -122,6 +127,9 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        version = self.spark.range(1).select(F.current_timestamp().alias("written_at"), F.lit(path).alias("path"),
+                                             F.lit(schema.json()).alias("columns"))
+        version.write.mode("append").parquet(f"{self.table_path(name)}/versions")
         with _LOCK:
             _PUBLISHED[(self.spark.sparkContext.applicationId, self.key, name)] = (path, schema)
         return self.load(name)
@@ -131,6 +139,13 @@ class Lake:
         path, schema = _PUBLISHED[(self.spark.sparkContext.applicationId, self.key, name)]
         return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
+    def published(self, name: str) -> DataFrame:
+        """The latest version of table ``name``, whichever application wrote it."""
+        log = self.spark.read.schema("written_at timestamp, path string, columns string").parquet(f"{self.table_path(name)}/versions")
+        latest = log.agg(F.max(F.struct("written_at", "path", "columns")).alias("v")).first()["v"]
+        schema = StructType.fromJson(json.loads(latest["columns"]))
+        return self.spark.read.schema(schema).parquet(latest["path"]).select(*schema.names)
+
     def has(self, name: str) -> bool:
         return (self.spark.sparkContext.applicationId, self.key, name) in _PUBLISHED
 

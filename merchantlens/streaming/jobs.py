@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from merchantlens.functions.months import month_of
 from merchantlens.plans.campaigns import funnel_aggregates
@@ -81,8 +80,3 @@ def start_campaign_funnel(spark: SparkSession, landing_dir: str, table_path: str
               .option("checkpointLocation", checkpoint_location))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def read_month_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a table written by the merges, with its declared column order and types."""
-    return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)

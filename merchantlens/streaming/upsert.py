@@ -1,51 +1,69 @@
-"""Merge changed rows into a month-partitioned parquet table, replacing only the months they touch.
+"""Merge changed rows into a table kept by month, replacing only the months they touch.
 
 Used by the streaming jobs (``foreachBatch``) and the incremental panel
-refresh.  The merged content of each touched month is cut from its lineage
-with a reliable checkpoint before the partitions are overwritten, because
-the new content is computed from the old.  Re-running a merge with the same
-changes gives the same table, so a replayed micro-batch never double counts.
+refresh.  A merge writes the new content of its months to a folder of its own
+and then switches those months to it by appending to the table's log.  A run
+that stops before the switch leaves the table as it was, and running a merge
+again gives the same rows, so a replayed micro-batch never counts twice or
+loses any.  Replaced versions stay on disk, as readers may still use them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from merchantlens.session import materialize
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a parquet table has been written at ``path`` (an empty or missing folder is not a table)."""
+LOG_SCHEMA = "version bigint, month date, folder string"
+
+
+def _log(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table's log, or None if nothing was merged into ``path`` yet."""
     try:
-        spark.read.parquet(path).schema
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log")
     except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return False
-    return True
+        return None
+
+
+def read_month_table(spark: SparkSession, path: str, schema: str | StructType, months: Iterable[dt.date] | None = None) -> DataFrame:
+    """Current rows of the table at ``path``, of all months or only of ``months``."""
+    log = _log(spark, path)
+    current = log.groupBy("month").agg(F.max_by("folder", "version").alias("folder")).collect() if log else []  # one row a month
+    wanted = None if months is None else set(months)
+    folders = [f"{path}/{r.folder}/part={r.month}" for r in current if r.folder and (wanted is None or r.month in wanted)]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def merge_into_month_table(changes: DataFrame, path: str, keys: Sequence[str], month_col: str = "month",
-                           replace_months: bool = False) -> None:
-    """Upsert ``changes`` (full new rows keyed by ``keys``) into the parquet table at ``path``.
+                           replace_months: Iterable[dt.date] | None = None) -> None:
+    """Upsert ``changes`` (full new rows keyed by ``keys``, each with a month) into the table at ``path``.
 
-    With ``replace_months`` the changes are the complete new content of the
-    months they cover (rows missing from them are deleted); otherwise rows of
-    those months with other keys are kept.
+    With ``replace_months`` the changes are the whole new content of those
+    months: rows missing from them are deleted, and a month without any becomes
+    empty.  Otherwise rows of the touched months with other keys are kept.
     """
     spark = changes.sparkSession
-    columns = changes.columns
-    if not table_exists(spark, path):
-        changes.hint("rebalance", month_col).write.mode("overwrite").partitionBy(month_col).parquet(path)
+    changes = materialize(changes, "month-changes")
+    filled = {r[0] for r in changes.select(month_col).distinct().collect()}
+    merged = changes
+    if replace_months is None:
+        existing = read_month_table(spark, path, changes.schema, filled)
+        merged = existing.join(changes.select(*keys), list(keys), "left_anti").select(*changes.columns).unionByName(changes)
+    touched = filled | set(replace_months or ())
+    if not touched:
         return
-    if replace_months:
-        merged = changes
-    else:
-        touched = changes.select(month_col).distinct()
-        existing = spark.read.schema(changes.schema).parquet(path).select(*columns)
-        existing = existing.join(touched, month_col, "left_semi")
-        kept = existing.join(changes.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(changes).checkpoint(eager=True)
-    (merged.hint("rebalance", month_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(month_col).parquet(path))
+    folder = f"version-{uuid.uuid4().hex[:12]}"
+    merged.withColumn("part", F.col(month_col)).hint("rebalance", "part").write.partitionBy("part").parquet(f"{path}/{folder}")
+    log = _log(spark, path)
+    version = 1 + ((log.agg(F.max("version")).first()[0] or 0) if log else 0)
+    switched = [(version, month, folder if month in filled else None) for month in sorted(touched)]
+    spark.createDataFrame(switched, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/log")

@@ -2,6 +2,7 @@ import pytest
 
 from merchantlens.plans import competition as jobs
 from merchantlens.plans import competition_sql as sql
+from merchantlens.sources import Lake
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -14,6 +15,7 @@ CASES = [
     (jobs.program_loans_by_bank_month, sql.PROGRAM_LOANS_BY_BANK_MONTH_SQL),
     (jobs.settlement_switch_counts, sql.SETTLEMENT_SWITCH_COUNTS_SQL),
     (jobs.principal_bank_switches, sql.PRINCIPAL_BANK_SWITCHES_SQL),
+    (jobs.program_loan_bank_capture, sql.PROGRAM_LOAN_BANK_CAPTURE_SQL),
 ]
 
 
@@ -39,3 +41,17 @@ def test_principal_bank_switches_against_pandas(spark, sf001):
     got = {(r.month, r.from_bank, r.to_bank): r.n_documents
            for r in competition.principal_bank_switches(spark, sf001).collect()}
     assert got == want and len(got) > 0
+
+
+def test_refresh_publishes_the_tables_it_sums_up(spark, odd):
+    got = jobs.competition_tables_refresh(spark, odd).toPandas()
+    assert not got.duplicated(["table", "month"]).any()
+    for name, value in (("settlement_bank_by_terminal_month", None), ("terminal_monthly_volume", "amount"),
+                        ("merchant_bank_month_panel", "amount"), ("principal_bank", "trailing_3m")):
+        rows, found = Lake(spark, odd).published(name).toPandas(), got[got.table == name].set_index("month")
+        assert found.n_rows.to_dict() == rows.groupby("month").size().to_dict()
+        if value is None:
+            assert found.total.isna().all()
+        else:
+            sums = rows.assign(v=rows[value].astype(float)).groupby("month").v.sum(min_count=1)
+            assert found.total.to_dict() == pytest.approx(sums.to_dict(), nan_ok=True)

@@ -17,6 +17,8 @@ CASES = [
     (merchant_metrics.panel_completeness_by_month, sql.PANEL_COMPLETENESS_BY_MONTH_SQL),
     (merchant_metrics.monthly_credit_volume, sql.MONTHLY_CREDIT_VOLUME_SQL),
     (merchant_metrics.loan_takers, sql.LOAN_TAKERS_SQL),
+    (merchant_metrics.late_share_by_loan_age, sql.LATE_SHARE_BY_LOAN_AGE_SQL),
+    (campaigns.campaign_uplift, sql.CAMPAIGN_UPLIFT_SQL),
 ]
 
 

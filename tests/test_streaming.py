@@ -5,9 +5,12 @@ import decimal
 import os
 import tempfile
 
+import pytest
+
 from merchantlens.sources.tables import SCHEMAS
-from merchantlens.streaming.jobs import read_month_table, start_terminal_volume_totals
-from merchantlens.streaming.upsert import merge_into_month_table
+from merchantlens.streaming import upsert
+from merchantlens.streaming.jobs import start_terminal_volume_totals
+from merchantlens.streaming.upsert import merge_into_month_table, read_month_table
 
 TOTALS = "terminal_code string, month date, amount decimal(28,2), transaction_qty bigint, n_batches bigint"
 
@@ -60,9 +63,25 @@ def test_month_merge_is_idempotent_and_keeps_other_months(spark):
     merge_into_month_table(change, path, ["k"])
     got = sorted(tuple(r) for r in read_month_table(spark, path, schema).collect())
     assert got == [("a", 1, jan), ("b", 20, jan), ("c", 3, feb), ("d", 4, jan)]
-    merge_into_month_table(spark.createDataFrame([("e", 5, jan)], schema), path, ["k"], replace_months=True)
+    merge_into_month_table(spark.createDataFrame([("e", 5, jan)], schema), path, ["k"], replace_months=[jan])
     got = sorted(tuple(r) for r in read_month_table(spark, path, schema).collect())
     assert got == [("c", 3, feb), ("e", 5, jan)]
+    merge_into_month_table(spark.createDataFrame([], schema), path, ["k"], replace_months=[jan])
+    assert [tuple(r) for r in read_month_table(spark, path, schema).collect()] == [("c", 3, feb)]
+
+
+def test_merge_that_stops_before_the_switch_loses_nothing(spark, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="merge-"), "table")
+    schema, jan = "k string, v bigint, month date", dt.date(2025, 1, 1)
+    merge_into_month_table(spark.createDataFrame([("a", 1, jan), ("b", 2, jan)], schema), path, ["k"])
+    change = spark.createDataFrame([("b", 3, jan)], schema)
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert, "LOG_SCHEMA", "not a schema")  # the new version is written, the switch fails
+        with pytest.raises(Exception):
+            merge_into_month_table(change, path, ["k"])
+    assert sorted(r.v for r in read_month_table(spark, path, schema).collect()) == [1, 2]
+    merge_into_month_table(change, path, ["k"])
+    assert sorted(r.v for r in read_month_table(spark, path, schema).collect()) == [1, 3]
 
 
 def test_funnel_stream_counts_late_messages_and_copies_once(spark):

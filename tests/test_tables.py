@@ -8,3 +8,10 @@ def test_rewriting_keeps_frames_on_the_earlier_version(spark, tmp_path):
     first = lake.publish("numbers", spark.range(5), partition_by=())
     second = lake.publish("numbers", spark.range(7))
     assert (first.count(), second.count(), lake.load("numbers").count()) == (5, 7, 7)
+
+
+def test_another_reader_finds_the_latest_version(spark, tmp_path):
+    Lake(spark, str(tmp_path)).publish("squares", spark.range(3))
+    Lake(spark, str(tmp_path)).publish("squares", spark.range(4).selectExpr("id", "id * id AS square", "id % 2 AS odd"), partition_by=["odd"])
+    found = Lake(spark, str(tmp_path)).published("squares")
+    assert found.columns == ["id", "square", "odd"] and found.count() == 4
