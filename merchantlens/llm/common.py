@@ -1,25 +1,10 @@
-"""Helpers shared by the text operators: input tables and intermediate tables in the shared folder."""
+"""Input tables of the text operators."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from merchantlens.session import run_root
-
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """Input table ``<folder>/<name>.parquet`` through Spark's reader, so any file system works."""
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
-
-
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` under the session's shared checkpoint folder and read it back.
-
-    Cuts the lineage: later steps reread the files even if the executors that
-    produced them are gone.
-    """
-    path = f"{run_root(df.sparkSession)}/text/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
