@@ -15,8 +15,8 @@ cell sums of each (attribute_1, ..., attribute_F) combination.  So:
 1. one aggregation gives per (period, cell) the row count and the sums of y
    and every x;
 2. each period's cell table (bounded by the product of the attribute
-   cardinalities, not by the number of entities) is solved by alternating
-   projections inside one pandas task per period;
+   cardinalities, not by the number of entities) is solved directly inside one
+   pandas task per period;
 3. the cell fits are joined back and the entity means removed with a window
    partitioned by entity;
 4. ``X'X`` and ``X'y`` are k x k sums (k is the number of regressors); the
@@ -40,8 +40,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SOLVER_TOLERANCE = 1e-13
-SOLVER_MAX_SWEEPS = 200_000
+# Directions of the normal equations this much weaker than the strongest are undetermined constants.
+SINGULAR_BELOW = 1e-11
 
 # The per-period solver runs inside Python workers; ship its code with the
 # task so executors need no installed copy of this package.
@@ -49,32 +49,39 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _solve_cells(pdf: pd.DataFrame, attributes: Sequence[str], values: Sequence[str]) -> np.ndarray:
-    """Weighted least-squares fit of additive attribute effects to cell means, by alternating projections.
+    """Weighted least-squares fit of additive attribute effects to cell means.
 
     ``pdf`` holds one row per cell with ``_n`` (rows in the cell) and the sums
-    of each value column.  Returns the fitted value of every cell and column.
+    of each value column.  The effects of the attribute with most levels drop
+    out of the normal equations, since no row has two of its levels; the small
+    system of the other levels is solved directly.  Returns the fitted value
+    of every cell and column.
     """
     n = pdf["_n"].to_numpy(dtype=float)
     sums = pdf[[f"_s_{v}" for v in values]].to_numpy(dtype=float)
-    codes = [pd.factorize(pdf[a])[0] for a in attributes]
+    codes = sorted((pd.factorize(pdf[a])[0] for a in attributes), key=lambda c: c.max(), reverse=True)
     sizes = [int(c.max()) + 1 for c in codes]
-    weights = [np.bincount(c, weights=n, minlength=s) for c, s in zip(codes, sizes)]
-    effects = [np.zeros((s, sums.shape[1])) for s in sizes]
+    starts = np.concatenate([[0], np.cumsum(sizes[1:])]).astype(int)
+    most, others, levels = codes[0], [c + start for c, start in zip(codes[1:], starts)], int(starts[-1])
+
+    def totals(code: np.ndarray, size: int, of: np.ndarray) -> np.ndarray:
+        return np.column_stack([np.bincount(code, weights=column, minlength=size) for column in of.T])
+
+    weight = np.bincount(most, weights=n)
+    cross, normal = np.zeros((levels, sizes[0])), np.zeros((levels, levels))
+    for one in others:
+        cross += np.bincount(one * sizes[0] + most, weights=n, minlength=cross.size).reshape(cross.shape)
+        for other in others:
+            normal += np.bincount(one * levels + other, weights=n, minlength=normal.size).reshape(normal.shape)
+    shares = cross / weight
+    # levels are only determined up to constants, which the pseudo-inverse leaves out
+    inverse = np.linalg.pinv(normal - shares @ cross.T, rcond=SINGULAR_BELOW, hermitian=True) if levels else normal
     fitted = np.zeros_like(sums)
-    scale = max(1.0, float(np.abs(sums / n[:, None]).max())) if len(n) else 1.0
-    for _ in range(SOLVER_MAX_SWEEPS):
-        change = 0.0
-        for j, c in enumerate(codes):
-            others = fitted - effects[j][c]
-            resid = sums - n[:, None] * others
-            num = np.column_stack([np.bincount(c, weights=resid[:, q], minlength=sizes[j])
-                                   for q in range(sums.shape[1])])
-            new = num / weights[j][:, None]
-            change = max(change, float(np.abs(new - effects[j]).max()))
-            effects[j] = new
-            fitted = others + new[c]
-        if change <= SOLVER_TOLERANCE * scale:
-            break
+    for _ in range(2):  # the second pass removes the rounding error of the first
+        left = sums - n[:, None] * fitted
+        of_most = totals(most, sizes[0], left)
+        effects = inverse @ (sum((totals(c, levels, left) for c in others), np.zeros((levels, left.shape[1]))) - shares @ of_most)
+        fitted += ((of_most - cross.T @ effects) / weight[:, None])[most] + sum(effects[c] for c in others)
     return fitted
 
 

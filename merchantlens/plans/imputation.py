@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from merchantlens.functions.bins import OFFER_RATE_CUTS, lane, rate_class, term_class
 from merchantlens.operators.agg import safe_ratio
 from merchantlens.operators.ranking import grouped_stats
-from merchantlens.operators.similarity import best_donors, signature, subsets_at_least
+from merchantlens.operators.similarity import best_donors, with_fills
 from merchantlens.plans.offers import OWN_BANK, enriched_gap_table_df, latest_offer_per_root_month
 from merchantlens.sources import Lake
 
@@ -67,35 +67,29 @@ def impute_two_stage(rows: DataFrame) -> DataFrame:
     donors1 = rows.where(F.col("term_months").isNotNull() & F.col("implicit_rate").isNotNull())
     recips1 = rows.where(F.col("term_months").isNull() & F.col("implicit_rate").isNull())
     fills1 = best_donors(recips1, _donor_frame(donors1, ["term_months", "implicit_rate"]), ["bank"], list(ATTRIBUTES),
-                         {}, STAGE1_MIN_SCORE, subsets_at_least(ATTRIBUTES, STAGE1_MIN_SCORE),
-                         list(DONOR_TIE_BREAK), ["donor_term_months", "donor_implicit_rate"])
+                         {}, STAGE1_MIN_SCORE, list(DONOR_TIE_BREAK), ["donor_term_months", "donor_implicit_rate"])
     both_missing = F.col("term_months").isNull() & F.col("implicit_rate").isNull()
-    out = (rows.withColumn("_sig", F.when(both_missing, signature(stage1_keys)))
-           .join(fills1, "_sig", "left")
+    out = (with_fills(rows, both_missing, stage1_keys, fills1)
            .withColumn("filled_term", F.col("term_months").isNull() & F.col("donor_term_months").isNotNull())
            .withColumn("term_filled", F.coalesce("term_months", "donor_term_months").cast("int"))
            .withColumn("rate_filled", F.coalesce("implicit_rate", "donor_implicit_rate"))
            .withColumn("filled_rate", F.col("implicit_rate").isNull() & F.col("donor_implicit_rate").isNotNull())
-           .drop("_sig", "donor_term_months", "donor_implicit_rate"))
-    # stage 2 reads stage 1 in a dozen join branches: materialise it once (reliable checkpoint)
+           .drop("donor_term_months", "donor_implicit_rate"))
+    # stage 2 reads stage 1 several times: materialise it once (reliable checkpoint)
     out = out.checkpoint(eager=True)
 
     attrs2 = [*ATTRIBUTES, "term_key"]
     donors2 = rows.where(F.col("implicit_rate").isNotNull()).withColumn("term_key", F.col("term_months"))
     recips2 = (out.where(F.col("rate_filled").isNull() & F.col("term_filled").isNotNull())
                .withColumn("term_key", F.col("term_filled")))
-    subsets2 = [("term_key", *s) for s in subsets_at_least(ATTRIBUTES, STAGE2_MIN_SCORE - STAGE2_TERM_WEIGHT)]
-    subsets2.append(tuple(ATTRIBUTES))
     donor_frame2 = donors2.select("bank", *attrs2, *[F.col(c) for c in DONOR_TIE_BREAK if c not in attrs2],
                                   F.col("implicit_rate").alias("donor_rate"))
     fills2 = best_donors(recips2, donor_frame2, ["bank"], attrs2, {"term_key": STAGE2_TERM_WEIGHT}, STAGE2_MIN_SCORE,
-                         subsets2, list(DONOR_TIE_BREAK), ["donor_rate"])
-    out = (out.withColumn("_sig", F.when(F.col("rate_filled").isNull() & F.col("term_filled").isNotNull(),
-                                         signature(["bank", *ATTRIBUTES, "term_filled"])))
-           .join(fills2, "_sig", "left")
+                         list(DONOR_TIE_BREAK), ["donor_rate"])
+    out = (with_fills(out, F.col("rate_filled").isNull() & F.col("term_filled").isNotNull(), ["bank", *ATTRIBUTES, "term_filled"], fills2)
            .withColumn("filled_rate", F.col("filled_rate") | F.col("donor_rate").isNotNull())
            .withColumn("rate_filled", F.coalesce("rate_filled", "donor_rate"))
-           .drop("_sig", "donor_rate", "sector2", "tier"))
+           .drop("donor_rate", "sector2", "tier"))
     return out
 
 
