@@ -1,27 +1,19 @@
 """Filling missing market-loan terms and rates, and scoring our offers against the loans.
 
-Two methods over the enriched gap table:
-
-* similarity: each loan missing term and rate takes them from the most
-  similar loan of the same bank (equal month, partner class, sector prefix,
-  state, limit tier); then loans still missing the rate take it from the most
-  similar loan with equal term.  Exact blocking, no pairwise join
-  (:mod:`merchantlens.operators.similarity`).
-* learned: boosted trees (one-vs-rest gradient-boosted trees in
-  ``pyspark.ml``) predict the term class and rate class, trained on loans with
-  known values, with a hashed 80/20 split and a per-bank check against the
-  majority class.
+Each loan of the enriched gap table that misses term and rate takes them from
+the most similar loan of the same bank (equal month, partner class, sector
+prefix, state, limit tier); then loans still missing the rate take it from the
+most similar loan with equal term, without comparing pairs
+(:mod:`merchantlens.operators.similarity`).  Learned values are in
+:mod:`merchantlens.plans.learned_terms`.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier, OneVsRest
-from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from merchantlens.functions.bins import OFFER_RATE_CUTS, lane, rate_class, term_class
+from merchantlens.functions.bins import OFFER_RATE_CUTS, lane, rate_class
 from merchantlens.operators.agg import safe_ratio
 from merchantlens.operators.ranking import grouped_stats
 from merchantlens.operators.similarity import best_donors, with_fills
@@ -34,11 +26,8 @@ STAGE2_TERM_WEIGHT = 2
 STAGE2_MIN_SCORE = 5
 DONOR_TIE_BREAK = ("root", "month", "credit")
 HOLDOUT_PERCENT = 10
-TRAIN_PERCENT = 80
 SPLIT_SEED = 17
 NEAR_LIMIT_RATIO = 0.9
-GBT_ROUNDS = 20
-GBT_DEPTH = 3
 
 
 def with_attributes(df: DataFrame) -> DataFrame:
@@ -140,93 +129,6 @@ def impute_holdout_error(spark: SparkSession, source_dir: str, holdout_percent:
     return per_bank.unionByName(overall)
 
 
-# ---------------------------------------------------------------------------
-# learned imputation
-
-def _features(df: DataFrame) -> DataFrame:
-    return (df.withColumn("month_index", (F.year("month") * 12 + F.month("month")).cast("double"))
-            .withColumn("log_credit", F.log1p(F.greatest(F.col("credit"), F.lit(0.0))))
-            .withColumn("cnae2", F.coalesce(F.substring("cnae_main", 1, 2), F.lit("na")))
-            .withColumn("uf_key", F.coalesce("uf", F.lit("na")))
-            .withColumn("partners", F.coalesce(F.col("n_partners").cast("double"), F.lit(-1.0)))
-            .withColumn("debt_std", F.coalesce("prior_debt_std", F.lit(-1.0)))
-            .withColumn("prior_median", F.coalesce("prior_credit_median", F.lit(-1.0)))
-            .withColumn("prior_mean", F.coalesce("prior_credit_mean", F.lit(-1.0))))
-
-
-def _fit_and_score(train: DataFrame, test: DataFrame, score_rows: DataFrame, label: str):
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in ("cnae2", "uf_key", "bank")]
-    assembler = VectorAssembler(inputCols=["month_index", "log_credit", "cnae2_ix", "uf_key_ix", "bank_ix", "partners",
-                                           "debt_std", "prior_median", "prior_mean"], outputCol="features")
-    # every category needs a bin of its own, and one more stands for categories unseen in training
-    categories = max(train.agg(*[F.count_distinct(c) for c in ("cnae2", "uf_key", "bank")]).first())
-    gbt = GBTClassifier(maxIter=GBT_ROUNDS, maxDepth=GBT_DEPTH, stepSize=0.3, maxBins=max(64, categories + 1), seed=SPLIT_SEED)
-    model = Pipeline(stages=[*indexers, assembler,
-                             OneVsRest(classifier=gbt, labelCol=label, featuresCol="features",
-                                       predictionCol="prediction", parallelism=4)]).fit(train)
-    return model.transform(test), model.transform(score_rows)
-
-
-def build_learned(lake: Lake) -> tuple[DataFrame, DataFrame]:
-    rows = _features(enriched_gap_table_df(lake)).withColumn("_row", F.monotonically_increasing_id())
-    rows = rows.withColumn("term_class", term_class("term_months")).withColumn("rate_class", rate_class("implicit_rate"))
-    rows = rows.checkpoint(eager=True)
-    in_train = F.pmod(F.xxhash64("root", "month", "credit", "bank", F.lit(SPLIT_SEED)), F.lit(100)) < TRAIN_PERCENT
-    results, reports = {}, []
-    for target in ("term_class", "rate_class"):
-        labelled = rows.where(F.col(target).isNotNull()).withColumn("label", F.col(target).cast("double"))
-        train, test = labelled.where(in_train), labelled.where(~in_train)
-        majority = (train.groupBy("bank", target).count()
-                    .withColumn("_r", F.row_number().over(Window.partitionBy("bank")
-                                                          .orderBy(F.col("count").desc(), F.col(target).asc())))
-                    .where(F.col("_r") == 1).select("bank", F.col(target).alias("_bank_majority")))
-        overall = (train.groupBy(target).count().orderBy(F.col("count").desc(), F.col(target).asc()).limit(1)
-                   .select(F.lit(1).alias("_one"), F.col(target).alias("_overall_majority")))
-        # banks without training rows fall back to the overall majority class
-        majority = (labelled.select("bank").distinct().withColumn("_one", F.lit(1))
-                    .join(majority, "bank", "left").join(overall, "_one", "left")
-                    .select("bank", F.coalesce("_bank_majority", "_overall_majority").alias("majority")))
-        tested, scored = _fit_and_score(train, test, rows.where(F.col(target).isNull()), "label")
-        acc = (tested.join(majority, "bank", "left")
-               .groupBy("bank")
-               .agg(F.count(F.lit(1)).alias("n_holdout"),
-                    F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("model_accuracy"),
-                    F.avg((F.col("majority") == F.col("label")).cast("double")).alias("majority_accuracy"))
-               .withColumn("target", F.lit(target))
-               .withColumn("use_model", F.coalesce(F.col("model_accuracy") >= F.col("majority_accuracy"),
-                                                   F.lit(False))))
-        reports.append(acc)
-        chosen = (scored.select("_row", "bank", F.col("prediction").cast("int").alias("_pred"))
-                  .join(acc.select("bank", "use_model"), "bank", "left")
-                  .join(majority, "bank", "left")
-                  .select("_row", F.when(F.coalesce("use_model", F.lit(False)), F.col("_pred"))
-                          .otherwise(F.col("majority")).alias(f"_pred_{target}")))
-        results[target] = chosen
-    out = rows.where(F.col("term_class").isNull() | F.col("rate_class").isNull())
-    for target, chosen in results.items():
-        out = out.join(chosen, "_row", "left")
-    out = out.select("root", "month", "bank", "credit",
-                     F.coalesce("term_class", "_pred_term_class").cast("int").alias("term_class"),
-                     F.coalesce("rate_class", "_pred_rate_class").cast("int").alias("rate_class"),
-                     F.col("term_class").isNull().alias("term_predicted"),
-                     F.col("rate_class").isNull().alias("rate_predicted"))
-    report = reports[0].unionByName(reports[1])
-    return out, report
-
-
-def impute_terms_learned(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Term class and rate class of loans missing them, predicted by boosted trees trained per bank's known loans.
-
-    Writes the predictions and a hold-out accuracy report per bank and target
-    (model against the bank's majority class; the majority class is used where
-    the model does not beat it).
-    """
-    lake = Lake(spark, source_dir)
-    predictions, report = build_learned(lake)
-    lake.publish("impute_terms_learned_accuracy", report)
-    return lake.publish("impute_terms_learned", predictions)
-
-
 # ---------------------------------------------------------------------------
 # offer scoring
 

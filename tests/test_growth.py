@@ -90,6 +90,18 @@ def test_absorbed_fit_on_synthetic_panel(spark):
     assert np.allclose(rows["residual"].to_numpy(), want.to_numpy(), atol=1e-8)
 
 
+def test_long_chain_of_towns_is_fitted_exactly():
+    """Each town shares one sector with the next, so effects pass along the whole chain (made-up values)."""
+    from merchantlens.operators.fixed_effects import _solve_cells
+    towns = np.arange(2000)
+    cells = pd.DataFrame({"town": np.repeat(towns, 2), "sector": np.column_stack([towns, towns + 1]).ravel()})
+    rng = np.random.default_rng(5)
+    exact = rng.normal(size=2000)[cells["town"]] + rng.normal(size=2001)[cells["sector"]]
+    cells["_n"] = rng.integers(1, 9, len(cells))
+    cells["_s_y"] = exact * cells["_n"]
+    assert np.allclose(_solve_cells(cells, ["town", "sector"], ["y"])[:, 0], exact, atol=1e-8)
+
+
 def test_size_deciles_are_equal_count_groups(spark, sf001, cohort):
     got = growth.winners_size_decile(spark, sf001).toPandas().set_index("document")
     sizes = cohort.groupby("document")["tpv_own"].mean().reset_index().sort_values(["tpv_own", "document"])

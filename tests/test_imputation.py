@@ -1,4 +1,4 @@
-"""Similarity imputation against an all-pairs reference; offer scores add up; learned classes obey the quality law."""
+"""Similarity imputation against an all-pairs reference, and offer scores add up."""
 
 import numpy as np
 import pandas as pd
@@ -77,12 +77,3 @@ def test_offer_score_shares_sum_to_one(spark, sf001):
     got = imputation.offer_score(spark, sf001).toPandas()
     assert set(got["score"]) <= {0, 1, 2, 3}
     assert np.allclose(got.groupby("bank_group")["share"].sum(), 1.0)
-
-
-def test_learned_classes_beat_majority(spark, sf001):
-    pred = imputation.impute_terms_learned(spark, sf001).toPandas()
-    assert (pred["term_predicted"] | pred["rate_predicted"]).all()
-    assert pred["term_class"].dropna().isin([0, 1, 2]).all() and pred["rate_class"].dropna().isin([0, 1, 2, 3]).all()
-    report = Lake(spark, sf001).load("impute_terms_learned_accuracy").toPandas()
-    chosen = np.where(report["use_model"], report["model_accuracy"], report["majority_accuracy"])
-    assert (chosen >= report["majority_accuracy"] - 1e-12).all()
