@@ -32,50 +32,52 @@ APPROX_DISTINCT_RSD = 0.01
 # ---------------------------------------------------------------------------
 # column profile
 
-def _value_text(field: T.StructField):
-    c = F.col(field.name)
-    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-        return F.to_json(c)
-    return c.cast("string")
+def _hashable(field: T.StructField) -> Column:
+    """The column itself, or its JSON text for nested types, whose hash would pass over nulls inside."""
+    nested = isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
+    return F.to_json(field.name) if nested else F.col(field.name)
 
 
-def row_fingerprint(columns: Sequence[str]) -> Column:
-    """128-bit text fingerprint of a whole row: two 64-bit hashes over (is-null flag, value) of every column.
+def _fingerprint(parts: Sequence[Column]) -> tuple[Column, Column]:
+    """Two 64-bit hashes from different starts; distinct values share both with probability about 2^-128 per pair."""
+    return F.xxhash64(*parts).alias("_h1"), F.xxhash64(F.lit(1), *parts).alias("_h2")
 
-    The null flags keep a null from hashing like a missing column, so rows that
-    differ only in where their nulls sit get different fingerprints.  Two
-    distinct rows share a fingerprint with probability about 2^-128 per pair.
-    """
-    parts = [x for c in columns for x in (F.col(c).isNull(), F.col(c))]
-    return F.concat(F.hex(F.xxhash64(*parts)), F.lit(":"), F.hex(F.xxhash64(*reversed(parts))))
 
+def profile_pairs(df: DataFrame, table: int) -> DataFrame:
+    """(table, column index, kind of value, fingerprint) per cell, plus one with index -1 for the whole row.
 
-def profile_pairs(df: DataFrame, table: str) -> DataFrame:
-    """(table, column index, is text, value text) per cell, plus one (index -1) row fingerprint per row."""
+    Kinds: 0 null, 1 blank text, 2 any other value.
+    """
     fields = df.schema.fields
-    cells = [F.struct(F.lit(i).alias("_i"), F.lit(isinstance(f.dataType, T.StringType)).alias("_text"),
-                      _value_text(f).alias("value")) for i, f in enumerate(fields)]
-    cells.append(F.struct(F.lit(-1).alias("_i"), F.lit(False).alias("_text"),
-                          row_fingerprint([f.name for f in fields]).alias("value")))
-    return df.select(F.lit(table).alias("table"), F.inline(F.array(*cells)))
+    cells = []
+    for i, field in enumerate(fields):
+        c = F.col(field.name)
+        blank = F.trim(c) == "" if isinstance(field.dataType, T.StringType) else F.lit(False)
+        kind = F.when(c.isNull(), 0).when(blank, 1).otherwise(2)
+        cells.append(F.struct(F.lit(i).alias("_i"), kind.alias("_kind"), *_fingerprint([_hashable(field)])))
+    # the null flags tell apart rows that differ only in where their nulls sit
+    whole = [part for field in fields for part in (F.col(field.name).isNull(), _hashable(field))]
+    cells.append(F.struct(F.lit(-1).alias("_i"), F.lit(2).alias("_kind"), *_fingerprint(whole)))
+    return df.select(F.lit(table).alias("_t"), F.inline(F.array(*cells)))
 
 
 def profile_tables(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
     """Nulls, blanks, distinct values per column and exact repeated rows of several tables, in one shuffle.
 
-    Every cell becomes a (table, column, value text) pair and every row a
-    (table, -1, fingerprint) pair; one partially aggregated count per pair,
-    over the union of all tables, gives every figure.  Exact repeated rows are
-    rows minus distinct fingerprints, so whole rows are never shuffled.
+    Every cell and every row becomes a fingerprint of fixed width; one partially
+    aggregated count per fingerprint, over the union of all tables, gives every
+    figure.  Exact repeated rows are rows minus distinct fingerprints, so
+    neither texts nor whole rows are shuffled.
     """
-    pairs = reduce(DataFrame.unionByName, [profile_pairs(df, t) for t, df in frames.items()])
-    counted = pairs.groupBy("table", "_i", "_text", "value").agg(F.count(F.lit(1)).alias("_n"))
-    blank = F.col("_text") & (F.trim(F.col("value")) == "")
-    per_column = (counted.groupBy("table", "_i")
+    pairs = reduce(DataFrame.unionByName, [profile_pairs(df, t) for t, df in enumerate(frames.values())])
+    counted = pairs.groupBy("_t", "_i", "_kind", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+    per_column = (counted.groupBy("_t", "_i")
                   .agg(F.sum("_n").alias("_rows"),
-                       F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(F.lit(0))).alias("n_null"),
-                       F.sum(F.when(blank, F.col("_n")).otherwise(F.lit(0))).alias("n_blank"),
-                       F.count("value").alias("n_distinct")))
+                       F.sum(F.when(F.col("_kind") == 0, F.col("_n"))).alias("n_null"),
+                       F.sum(F.when(F.col("_kind") == 1, F.col("_n"))).alias("n_blank"),
+                       F.count_if(F.col("_kind") > 0).alias("n_distinct")))
+    order = F.array(*map(F.lit, frames))
+    per_column = per_column.withColumn("table", order[F.col("_t")]).drop("_t")
     rows = per_column.where(F.col("_i") == -1).select(
         "table", F.col("_rows").alias("n_rows"), F.col("n_distinct").alias("_distinct_rows"))
     # column names come from the schemas, so every column is listed, also for an empty table
