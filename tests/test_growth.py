@@ -115,6 +115,54 @@ def _ntile(n, k):
     return np.concatenate([np.full(q + 1 if i < r else q, i + 1) for i in range(k)])
 
 
+def test_winner_rules_from_dense_fits(spark, sf001, cohort):
+    pdf = cohort.sort_values(["document", "month"]).reset_index(drop=True)
+    month = pdf["month"].astype(str)
+    effects = [pdf["document"], month + pdf["municipality_code"], month + pdf["sector"]]
+    _, pdf["residual"], _ = _dense_fit(pdf, "log_quantity", ["log_ticket"], effects)
+    median = pdf["residual"].median()
+    clear = (pdf["residual"] - median).abs().groupby(pdf["document"]).min() > 1e-8  # rounding can't move these over the cut
+    above = (pdf["residual"] >= median).groupby(pdf["document"]).sum()
+    got = growth.winners_residual_median(spark, sf001).toPandas().set_index("document")
+    assert set(got.index) == set(above.index)
+    assert (got["months_above"][clear[clear].index] == above[clear]).all() and (got["winner"] == (got["months_above"] == 11)).all()
+
+    last = pdf[pdf["month"].isin(sorted(pdf["month"].unique())[-3:])].groupby("document")["residual"].mean()
+    got = growth.winners_quadrant(spark, sf001).toPandas().set_index("document")
+    assert np.allclose(got["trailing_residual"], last[got.index], atol=1e-7) and abs(got["effect"].mean()) < 1e-9
+    assert (got["winner"] == (got[["effect", "trailing_residual"]] >= 0).all(axis=1)).all()
+
+    sizes = pdf.groupby("document")["tpv_own"].mean().reset_index().sort_values(["tpv_own", "document"])
+    pdf["decile"] = pdf["document"].map(pd.Series(_ntile(len(sizes), 10), index=sizes["document"].to_numpy()))
+    slopes = [f"x{d}" for d in range(1, 11)]
+    for d, name in enumerate(slopes, 1):
+        pdf[name] = pdf["log_ticket"].where(pdf["decile"] == d, 0.0)
+    _, pdf["residual"], _ = _dense_fit(pdf, "log_quantity", slopes, effects)
+    by_decile = pdf.groupby("decile")["residual"]
+    spread = by_decile.transform("std")
+    z = 2 * (pdf["residual"] - by_decile.transform("mean")) / spread
+    got = growth.winners_decile_z(spark, sf001).toPandas().set_index("document")
+    for column, flag, sign in (("n_high", z >= 1.28, 1), ("n_low", z <= -1.28, -1)):
+        # a decile that the model fits exactly has only rounding errors to standardise
+        sure = (((z * sign - 1.28).abs() > 1e-6) & (spread > 1e-9)).groupby(pdf["document"]).all()
+        assert sure.any()
+        assert (got[column][sure[sure].index] == flag.groupby(pdf["document"]).sum()[sure]).all()
+    assert (got["group"] == np.where(got["n_high"] >= 6, "winner", np.where(got["n_low"] >= 6, "loser", "other"))).all()
+
+
+def test_winner_bands_by_first_month(spark, sf001, cohort):
+    first = cohort[cohort["month"] == cohort["month"].min()].set_index("document")["tpv_own"]
+    winner = growth.winners_top_quartile(spark, sf001).toPandas().set_index("document")["winner"]
+    got = growth.winner_bands(spark, sf001).toPandas()
+    cuts = {"decile": np.quantile(first, np.arange(1, 10) / 10), "commercial": [5e3, 2e4, 5e4, 1e5, 2.5e5, 5e5, 1e6]}
+    assert set(got["scheme"]) == set(cuts)
+    for scheme, part in got.groupby("scheme"):
+        part = part.set_index("document")
+        assert set(part.index) == set(first.index) and (part["winner"] == winner[part.index]).all()
+        assert (part["first_tpv"] == first[part.index]).all()
+        assert (part["band"] == 1 + np.searchsorted(cuts[scheme], first[part.index])).all()
+
+
 def test_ranking_operators_against_pandas(spark):
     rng = np.random.default_rng(7)
     # made-up values with many ties and three groups of different sizes
