@@ -4,13 +4,16 @@ Markup is stripped into one line per block element.  The text lengths of a
 sliding window of lines surge where the article starts and dive where it ends;
 the lines between are kept.  Lines of parts that are never article text (menus,
 footers, adverts, forms and the like) count as empty, and the region is widened
-to the element that holds it, so short first and last paragraphs stay.
+to the element that holds it, so short first and last paragraphs stay.  A part
+known only by its class, id or role isn't trusted to be boilerplate if it holds
+the page's article or most of its text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -42,6 +45,8 @@ BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
     "consent disqus footer form header masthead menu nav navbar navigation newsletter notice notices popup promo promoted related "
     "replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Those of readers' comments, which can be longer than the article.
+COMMENT_NAMES = frozenset("comment comments disqus replies".split())
 # A name that starts like this ("has-sidebar") tells of a part elsewhere on the page.
 PARTS_ELSEWHERE = frozenset("has no with without".split())
 # An end tag of these closes what was left open inside.
@@ -60,7 +65,9 @@ class Line:
 def page_lines(page: str) -> list[Line]:
     """Non-empty lines of a page in order."""
     lines, text, at, number = [], [], 0, 0
-    stack: list[tuple[str, int, bool]] = []  # open block elements: name, number, boilerplate
+    stack: list[tuple[str, int, bool]] = []  # open block elements: name, number, boilerplate by its tag
+    named: dict[int, bool] = {}  # elements that only a name marks as boilerplate, and whether as comments
+    articles: list[tuple[str, int, set[int]]] = []  # article and main elements: name, number, elements around
 
     def close_line() -> None:
         words = " ".join(html.unescape("".join(text)).split())
@@ -74,7 +81,8 @@ def page_lines(page: str) -> list[Line]:
         kind, name = tag[2], (tag[3] or "").lower()
         if tag[1] or not name or kind in ("!", "?"):
             continue
-        if name in INLINE and not _boilerplate(name, tag[4]):
+        marks = _marks(tag[4])
+        if name in INLINE and not marks:
             if name == "br":
                 text.append(" ")
             if not (kind and stack and stack[-1][0] == name):
@@ -88,19 +96,50 @@ def page_lines(page: str) -> list[Line]:
             if name in ("p", "li", "dt", "dd", "option") and stack and stack[-1][0] == name:
                 stack.pop()
             number += 1
-            stack.append((name, number, _boilerplate(name, tag[4])))
+            if name == "main" or name == "article" and not marks:
+                articles.append((name, number, {n for _, n, _ in stack}))
+            elif marks and name not in ("html", "body", "article"):
+                named[number] = marks <= COMMENT_NAMES
+            stack.append((name, number, name in BOILERPLATE))
     text.append(page[at:])
     close_line()
+    if named:
+        marked = named.keys() - _unmarked(lines, named, articles)
+        for line in lines:
+            line.article = line.article and marked.isdisjoint(line.path)
     return lines
 
 
-def _boilerplate(name: str, attributes: str) -> bool:
-    if name in BOILERPLATE:
-        return True
-    if "=" not in attributes or name in ("html", "body", "article", "main"):
-        return False
+def _marks(attributes: str) -> set[str]:
+    """Words in class, id and role that mark an element as boilerplate."""
+    if "=" not in attributes:
+        return set()
     names = [re.split("[^a-z]+", one) for m in _NAMES.finditer(attributes) for one in "".join(m.groups("")).lower().split()]
-    return any(name[0] not in PARTS_ELSEWHERE and not BOILERPLATE_NAMES.isdisjoint(name) for name in names)
+    return {word for name in names if name[0] not in PARTS_ELSEWHERE for word in name if word in BOILERPLATE_NAMES}
+
+
+def _unmarked(lines: list[Line], named: dict[int, bool], articles: list[tuple[str, int, set[int]]]) -> set[int]:
+    """Named elements that hold the page's article or most of its text, so their name tells nothing.
+
+    An article much shorter than the longest is a teaser.  Beside an article, an advert can
+    have more text than it, so only an element with nearly all text counts, and comments never do.
+    """
+    chars, total = Counter(), 0
+    for line in lines:
+        if line.article:
+            total += len(line.text)
+            for number in line.path:
+                chars[number] += len(line.text)
+    outer = set().union(*(around for _, _, around in articles))
+    longest = max((chars[number] for name, number, _ in articles if name == "article" or number not in outer), default=0)
+    found = {n for name, number, around in articles if chars[number] and (name == "main" or 2 * chars[number] >= longest)
+             for n in around if n in named}
+    part = 0.9 if longest else 0.5
+    most = {n for n in named if chars[n] >= SURGE_CHARS and chars[n] > part * total}
+    found |= {n for n in most if not named[n]}
+    marked = named.keys() - found
+    besides = sum(len(line.text) for line in lines if line.article and marked.isdisjoint(line.path))
+    return found if longest or besides >= SURGE_CHARS else found | most
 
 
 def article_span(lengths: list[int], window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> tuple[int, int]:

@@ -16,6 +16,14 @@ def test_article_is_kept_whole():
     assert main_text(page(body, comments)) == f"Short\n\n{LONG}\n\nHm.\n\nx & y <z>'\n\nEnd."
 
 
+def test_layout_names_do_not_hide_the_article():
+    comments = f"<div id='comments'><article class='comment-body'>{LONG * 9}</article></div>"
+    for tag, teaser, extra in (("article", "article", comments), ("main", "article", comments), ("div", "p", "")):
+        side = f"<div class='sidebar'><{teaser}>Teaser</{teaser}><p>{LONG}</p></div>"
+        body = f"<div class='content-sidebar-wrap'><{tag}><p>{LONG * 2}</p><p>End.</p></{tag}>{side}</div>"
+        assert main_text(page(body, extra)) == f"{LONG * 2}\n\nEnd."
+
+
 def test_pages_without_an_article(spark):
     for text in (None, "", "<p></p>", page(""), "<!-- open", "<script>never closed"):
         assert main_text(text) == ""
