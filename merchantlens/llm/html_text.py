@@ -2,9 +2,9 @@
 
 Markup is stripped into one line per block element.  The text lengths of a
 sliding window of lines surge where the article starts and dive where it ends;
-the lines between are kept.  Lines of parts that are never article text (menus,
-footers, adverts, forms and the like) count as empty, and the region is widened
-to the element that holds it, so short first and last paragraphs stay.  A part
+the lines between are kept, in every such region.  Lines of parts that are never article text (menus,
+footers, adverts, forms and the like) count as empty, and the regions are widened
+to the element that holds them all, so short first and last paragraphs stay.  A part
 known only by its class, id or role isn't trusted to be boilerplate if it holds
 the page's article or most of its text.
 """
@@ -142,26 +142,28 @@ def _unmarked(lines: list[Line], named: dict[int, bool], articles: list[tuple[st
     return found if longest or besides >= SURGE_CHARS else found | most
 
 
-def article_span(lengths: list[int], window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> tuple[int, int]:
-    """First line and end of the densest region between a surge and a dive of the windowed text lengths.
+def text_regions(lengths: list[int], window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> list[tuple[int, int]]:
+    """First line and end of each region between a surge and a dive of the windowed text lengths.
 
-    A window starts at each line.  The region starts where the sum first reaches
-    ``surge`` and ends where a window is empty.  Without any surge, all lines with
-    text are one region.
+    A window starts at each line.  A region starts where the sum first reaches
+    ``surge`` and ends where a window is empty.
     """
     sums = [sum(lengths[i:i + window]) for i in range(len(lengths))]
-    best, start, size = (0, 0, 0), None, 0
+    regions, start = [], None
     for i, total in enumerate([*sums, 0]):
         if start is None and total >= surge and lengths[i]:
-            start, size = i, 0
-        if start is not None:
-            if total == 0:
-                best = max(best, (size, -start, i))
-                start = None
-            else:
-                size += lengths[i]
-    if best[0]:
-        return -best[1], best[2]
+            start = i
+        if start is not None and total == 0:
+            regions.append((start, i))
+            start = None
+    return regions
+
+
+def article_span(lengths: list[int], window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> tuple[int, int]:
+    """The region with most text; without any surge, all lines with text are one region."""
+    regions = text_regions(lengths, window, surge)
+    if regions:
+        return max(regions, key=lambda r: sum(lengths[r[0]:r[1]]))
     filled = [i for i, n in enumerate(lengths) if n]
     return (filled[0], filled[-1] + 1) if filled else (0, 0)
 
@@ -169,11 +171,12 @@ def article_span(lengths: list[int], window: int = WINDOW_LINES, surge: int = SU
 def main_text(page: str | None) -> str:
     """Article text of a page: its blocks in order, joined by an empty line; empty if there is none."""
     lines = page_lines(page or "")
-    start, end = article_span([len(line.text) if line.article else 0 for line in lines])
-    inside = [line for line in lines[start:end] if line.article]
+    lengths = [len(line.text) if line.article else 0 for line in lines]
+    regions = text_regions(lengths) or [article_span(lengths)]
+    inside = [line for start, end in regions for line in lines[start:end] if line.article]
     if not inside:
         return ""
-    # the innermost element that holds the whole region also holds its short neighbours
+    # the innermost element that holds all regions also holds their short neighbours
     shared = inside[0].path[:-1] if len(inside) == 1 else inside[0].path
     for line in inside:
         while line.path[:len(shared)] != shared:

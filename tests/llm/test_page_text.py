@@ -24,6 +24,12 @@ def test_layout_names_do_not_hide_the_article():
         assert main_text(page(body, extra)) == f"{LONG * 2}\n\nEnd."
 
 
+def test_parts_around_an_advert_are_kept():
+    aside = "<aside><p>a</p><p>b</p><p>c</p><p>d</p></aside>"
+    body = f"<div><section><p>{LONG * 2}</p></section>{aside}<p>Hm.</p>{aside}<section><p>{LONG}</p><p>End.</p></section></div>"
+    assert main_text(page(body)) == f"{LONG * 2}\n\nHm.\n\n{LONG}\n\nEnd."
+
+
 def test_pages_without_an_article(spark):
     for text in (None, "", "<p></p>", page(""), "<!-- open", "<script>never closed"):
         assert main_text(text) == ""
