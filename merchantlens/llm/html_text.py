@@ -28,10 +28,12 @@ WINDOW_LINES = 3
 # Characters in a window at which an article can start.
 SURGE_CHARS = 60
 
-# Comments, declarations, elements whose content is not markup, and tags with quoted attributes.
+# Attributes of a tag; quotes count only after an equals sign.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+# Comments, elements whose content is not markup, tags, and declarations.  Any other "<" is text.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|math|iframe|object|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<([/!?]?)([a-zA-Z][a-zA-Z0-9:-]*)?((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|math|iframe|object|title)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)({_ATTRIBUTES})>|<[/!?][^>]*+>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Elements that flow inside a line.
@@ -79,7 +81,7 @@ def page_lines(page: str) -> list[Line]:
         text.append(page[at:tag.start()])
         at = tag.end()
         kind, name = tag[2], (tag[3] or "").lower()
-        if tag[1] or not name or kind in ("!", "?"):
+        if not name:
             continue
         marks = _marks(tag[4])
         if name in INLINE and not marks:

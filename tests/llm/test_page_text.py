@@ -30,6 +30,11 @@ def test_parts_around_an_advert_are_kept():
     assert main_text(page(body)) == f"{LONG * 2}\n\nHm.\n\n{LONG}\n\nEnd."
 
 
+def test_less_than_signs_are_text():
+    body = f"<article><p>x < 5, it's so. {LONG}</p><p title='a>b'>I <3 it, that's all.</p><?x it's?><p>1 <= 2</p></article>"
+    assert main_text(page(body)) == f"x < 5, it's so. {LONG}\n\nI <3 it, that's all.\n\n1 <= 2"
+
+
 def test_pages_without_an_article(spark):
     for text in (None, "", "<p></p>", page(""), "<!-- open", "<script>never closed"):
         assert main_text(text) == ""
