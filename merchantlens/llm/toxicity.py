@@ -196,8 +196,8 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     """Learn the lexicon and the weights from ``text`` and ``label`` (1 toxic) rows of bounded number.
 
     A word is a term if toxic documents hold it far more often than chance allows.
-    Ordinary words one edit from a term are remembered, and a term with several such
-    neighbours is only matched exactly.  Without toxic rows the lexicon is empty.
+    Ordinary words one edit from a term are remembered, so they don't count as its
+    misspellings.  Without toxic rows the lexicon is empty.
     """
     sizes = sample.agg(F.count("*"), F.coalesce(F.sum(F.when(F.col("label") == 1, 1)), F.lit(0))).first()
     share = max(sizes[1], 1) / max(sizes[0], 1)
@@ -209,24 +209,19 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     terms = (counts.where((F.col("toxic") > 2) & (part > max(0.7, share)) & (F.length("word") > 2)).withColumn("evidence", evidence)
              .where(F.col("evidence") * 2 > TERM_EVIDENCE).orderBy(F.desc("evidence"), "word").limit(MAX_TERMS).collect())
     weights = {row["word"]: row["toxic"] / (row["toxic"] + row["clean"]) for row in terms}
-    near = _ordinary_neighbours(counts, TermMatcher({t: len(t) >= FUZZY_LENGTH for t in weights}))
-    crowded = {term for term, n in Counter(near.values()).items() if n > 1}
-    matcher = TermMatcher({term: len(term) >= FUZZY_LENGTH and term not in crowded for term in weights})
-    model = ToxicityModel(weights, frozenset(word for word, term in near.items() if term not in crowded), matcher)
+    matcher = TermMatcher({term: len(term) >= FUZZY_LENGTH for term in weights})
+    model = ToxicityModel(weights, _ordinary_neighbours(counts.where(part <= max(0.5, share)), matcher), matcher)
     return _fit_weights(model, sample) if 0 < sizes[1] < sizes[0] else model
 
 
-def _ordinary_neighbours(counts: DataFrame, matcher: TermMatcher) -> dict[str, str]:
-    """Words of clean documents that look like a misspelled term, with the term."""
+def _ordinary_neighbours(counts: DataFrame, matcher: TermMatcher) -> frozenset[str]:
+    """Words that look like a misspelled term, of those that toxic documents don't prefer."""
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(w, hit[0]) for w in batch.column("word").to_pylist() if (hit := matcher.match(w)) and not hit[1]]
-            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.string()), pa.array([t for _, t in found], pa.string())], names=["word", "term"])
+            found = [w for w in batch.column("word").to_pylist() if (hit := matcher.match(w)) and not hit[1]]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["word"])
 
-    near = counts.where("clean > 0").select("word").mapInArrow(look, "word string, term string")
-    # a few examples per term are enough to see that its surroundings are crowded
-    kept = near.groupBy("term").agg(F.count("*").alias("n"), F.min("word").alias("first"), F.max("word").alias("last"))
-    return {word: row["term"] for row in kept.collect() for word in (row["first"], row["last"])}
+    return frozenset(row["word"] for row in counts.select("word").mapInArrow(look, "word string").collect())
 
 
 def _fit_weights(model: ToxicityModel, sample: DataFrame, rounds: int = 25, penalty: float = 1e-3) -> ToxicityModel:

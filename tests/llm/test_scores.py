@@ -35,6 +35,14 @@ def test_matcher_finds_one_edit():
         assert hit is None or hit[0] in near and hit[1] == (word in terms)
 
 
+def test_neighbour_words_leave_a_term_open_to_misspelling(spark):
+    rows = [("you idiot", 1)] * 40 + [("you idiots", 1)] * 3 + [("you know the idiom", 0)] * 40 + [("you idiots", 0), ("you idioz", 0)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, label int"))
+    assert model.ordinary == {"idiom", "idioz"}
+    assert all(model.evidence(f"you {word}")[0] > 0 for word in ("idiot", "idoit", "idiott", "idiots"))
+    assert model.evidence("you idiom")[0] == 0
+
+
 def test_quotation_weighs_less_than_abuse():
     model = ToxicityModel({"idiot": 1.0}, frozenset(), TermMatcher({"idiot": True}))
     plain, quoted, said = (model.score(t) for t in ("you are an idiot and more", 'the "idiot" in this title', "he said idiot to them"))
