@@ -52,7 +52,8 @@ class _State(dict):
         super().__init__()
         self.matcher, self.places = matcher, places
         # exact terms before misspelled ones
-        self.terms = min(((edits, matcher.nodes[node][""]) for node, edits, then in places if not then and "" in matcher.nodes[node]), default=None)
+        ends = ((edits, matcher.nodes[node][""]) for node, edits, then in places if not then and "" in matcher.nodes[node])
+        self.terms = min(((edits, term) for edits, term in ends if not edits or term in matcher.fuzzy), default=None)
 
     def __missing__(self, char: str) -> _State | None:
         self[char] = state = self.matcher.after(self.places, char)
@@ -62,7 +63,7 @@ class _State(dict):
 class TermMatcher:
     """Finds the term that a word is or misspells by one edit: a wrong, missing, extra or swapped letter.
 
-    A place is (trie node, edits so far, letter still owed by a swap).  The first letter has to be right.
+    A place is (trie node, edits so far, letter still owed by a swap).
     """
 
     def __init__(self, terms: dict[str, bool]):
@@ -79,6 +80,7 @@ class TermMatcher:
                     self.loose.append(False)
                 node = self.nodes[node][char]
                 self.loose[node] |= fuzzy
+            self.loose[0] |= fuzzy
             self.nodes[node][""] = term
         self.fuzzy = {term for term, fuzzy in terms.items() if fuzzy}
         self.start = _State(self, frozenset([(0, 0, "")]))
@@ -97,7 +99,7 @@ class TermMatcher:
             children = self.nodes[node]
             if char in children:
                 reached.add((children[char], edits, ""))
-            if edits == 0 and node and self.loose[node]:
+            if edits == 0 and self.loose[node]:
                 reached.add((node, 1, ""))  # extra letter
                 for letter, child in children.items():
                     if letter and self.loose[child]:
@@ -121,10 +123,10 @@ class TermMatcher:
                 return None
         if state.terms:
             edits, term = state.terms
-            return (term, True) if not edits else (term, False) if term in self.fuzzy else None
+            return term, not edits
         # the last letter may be missing
         for node, edits, owed in state.places:
-            if not edits and not owed and node:
+            if not edits and not owed:
                 for letter, child in self.nodes[node].items():
                     if letter and self.nodes[child].get("") in self.fuzzy:
                         return self.nodes[child][""], False

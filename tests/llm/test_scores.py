@@ -21,15 +21,15 @@ def test_matcher_finds_one_edit():
     terms = ["idiot", "idiom", "scum", "stupid"]
     matcher = TermMatcher({t: len(t) >= 5 for t in terms})
     pick = np.random.default_rng(0)
-    words = set(terms) | {"idio", "idiots", "idoit", "stupd", "stupidd", "scun", "i", "sutpid", "xidiot", "dumb"}
+    words = set(terms) | {"idio", "idiots", "idoit", "stupd", "stupidd", "scun", "i", "sutpid", "xidiot", "1diot", "diot", "diiot", "tsupid", "dumb"}
     for term in terms:
         for _ in range(300):
             chars = list(term)
-            at = int(pick.integers(1, len(chars)))
+            at = int(pick.integers(0, len(chars)))
             letter = "abdimopstuz"[int(pick.integers(11))]
             words.add("".join([chars[:at] + chars[at + 1:], chars[:at] + [letter] + chars[at:], chars[:at] + [letter] + chars[at + 1:]][int(pick.integers(3))]))
     for word in words:
-        near = {t for t in terms if word[:1] == t[0] and (edits(word, t) == 0 or len(t) >= 5 and edits(word, t) == 1)}
+        near = {t for t in terms if edits(word, t) == 0 or len(t) >= 5 and edits(word, t) == 1}
         hit = matcher.match(word)
         assert (hit is not None) == bool(near), word
         assert hit is None or hit[0] in near and hit[1] == (word in terms)
