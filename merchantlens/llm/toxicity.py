@@ -26,8 +26,6 @@ from merchantlens.session import materialize
 
 # Labelled documents from which the lexicon and the weights are learned.
 TRAINING_ROWS = 50_000
-# Terms of the lexicon, strongest first.
-MAX_TERMS = 1_000
 # Natural logarithm of how unlikely a term's share of toxic documents must be by chance.
 TERM_EVIDENCE = 16.0
 # Shorter terms are only matched exactly.
@@ -197,7 +195,8 @@ def _word_counts(sample: DataFrame) -> DataFrame:
 def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     """Learn the lexicon and the weights from ``text`` and ``label`` (1 toxic) rows of bounded number.
 
-    A word is a term if toxic documents hold it far more often than chance allows.
+    A word is a term if toxic documents hold it far more often than chance allows;
+    the number of rows bounds the number of terms.
     Ordinary words one edit from a term are remembered, so they don't count as its
     misspellings.  Without toxic rows the lexicon is empty.
     """
@@ -209,7 +208,7 @@ def fit_toxicity(sample: DataFrame) -> ToxicityModel:
     # log-likelihood ratio of the word's own share of toxic documents against the overall share
     evidence = (F.col("toxic") * F.log(part / share) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - part) / (1 - share + 1e-12))).otherwise(0.0))
     terms = (counts.where((F.col("toxic") > 2) & (part > max(0.7, share)) & (F.length("word") > 2)).withColumn("evidence", evidence)
-             .where(F.col("evidence") * 2 > TERM_EVIDENCE).orderBy(F.desc("evidence"), "word").limit(MAX_TERMS).collect())
+             .where(F.col("evidence") * 2 > TERM_EVIDENCE).orderBy(F.desc("evidence"), "word").collect())
     weights = {row["word"]: row["toxic"] / (row["toxic"] + row["clean"]) for row in terms}
     matcher = TermMatcher({term: len(term) >= FUZZY_LENGTH for term in weights})
     model = ToxicityModel(weights, _ordinary_neighbours(counts.where(part <= max(0.5, share)), matcher), matcher)

@@ -43,6 +43,12 @@ def test_neighbour_words_leave_a_term_open_to_misspelling(spark):
     assert model.evidence("you idiom")[0] == 0
 
 
+def test_every_word_with_evidence_is_a_term(spark):
+    words = [f"bad{i}" for i in range(1_200)]
+    rows = [(" ".join(words), 1)] * 30 + [("fine", 0)] * 30
+    assert toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, label int")).weights.keys() == set(words)
+
+
 def test_quotation_weighs_less_than_abuse():
     model = ToxicityModel({"idiot": 1.0}, frozenset(), TermMatcher({"idiot": True}))
     plain, quoted, said = (model.score(t) for t in ("you are an idiot and more", 'the "idiot" in this title', "he said idiot to them"))
