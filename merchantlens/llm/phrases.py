@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from merchantlens.session import materialize
 
 MIN_COUNT, MAX_WORDS, BEST = 100, 5, 2000
 # Words of one block of text, and of one range of merged filters, about.
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS, RANGE_WORDS = 1 << 20, 1 << 21
 # Ranges into which words and phrases are split for numbering and ranking, so no task sees a whole language.
 SLICES = 1024
 UNKNOWN_LANG = "und"
@@ -44,9 +45,22 @@ array_min(transform(sequence(1, size(words) - 1), k -> named_struct(
 """
 
 _FACTOR = 0x9E3779B97F4A7C15
-_BLOCKS = "lang string, block long, words array<string>, counts array<long>, codes binary"
-_FILTERS = "lang string, block long, codes binary, filters array<struct<part:int,filter:binary>>"
-_MERGED = "lang string, block long, keys array<long>, numbers array<long>, counts array<long>"
+_BLOCKS = "lang string, block long, codes binary, n_words long, filters array<struct<part:int,words:binary,keys:binary,counts:binary>>"
+_NUMBERED = "lang string, block long, codes binary, filters array<struct<part:int,filter:binary>>"
+_MERGED = "lang string, block long, words array<binary>, keys array<long>, numbers array<long>, counts array<long>"
+_MERGED_ARROW = pa.schema([("lang", pa.string()), ("block", pa.int64()), ("words", pa.list_(pa.binary())),
+                           *((name, pa.list_(pa.int64())) for name in ("keys", "numbers", "counts"))])
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers below 2**32, compressed."""
+    return len(values).to_bytes(8, "little") + pa.compress(values.astype("<u4").tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(raw: pa.BinaryScalar) -> np.ndarray:
+    buffer = raw.as_buffer()
+    size = int.from_bytes(buffer[:8].to_pybytes(), "little")
+    return np.frombuffer(pa.decompress(buffer.slice(8), 4 * size, codec="zstd"), "<u4")
 
 
 class _WordNumbers(dict):
@@ -60,30 +74,32 @@ class _WordNumbers(dict):
         return number
 
 
-def text_blocks(docs: DataFrame) -> DataFrame:
-    """Texts by language as blocks: their distinct ``words`` with ``counts``, and ``codes``, the word number at each place."""
+def text_blocks(docs: DataFrame, parts: int) -> DataFrame:
+    """Texts by language as blocks: ``codes``, the word number at each place, and ``filters``, words and counts by hash range."""
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_blocks, held, number = defaultdict(lambda: (_WordNumbers(), [])), 0, TaskContext.get().partitionId() << 32
 
         def rows() -> pa.RecordBatch:
             nonlocal number
-            columns = [], [], [], [], []
-            for lang, (numbers, parts) in open_blocks.items():
-                codes = np.concatenate(parts)
-                counts = np.bincount(codes, minlength=len(numbers) - 1)[1:]
-                words = [word.decode() for word in numbers if word not in (b"", b"\n")]
-                for column, value in zip(columns, (lang, number, words, counts.tolist(), codes.astype("<u4").tobytes())):
-                    column.append(value)
+            found = []
+            for lang, (numbers, texts) in open_blocks.items():
+                codes, words = np.concatenate(texts), list(numbers)[2:]
+                counts = np.bincount(codes, minlength=len(words) + 1)[1:]
+                part = np.fromiter(map(crc32, words), np.uint32, len(words)) % parts
+                order = np.argsort(part, kind="stable")
+                split = np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []
+                found.append({"lang": lang, "block": number, "codes": _packed(codes), "n_words": int(counts.sum()), "filters": [
+                    {"part": part[own[0]], "words": b"\n".join([words[i] for i in own.tolist()]), "keys": _packed(own + 1), "counts": _packed(counts[own])}
+                    for own in split]})
                 number += 1
-            types = [pa.string(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary()]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["lang", "block", "words", "counts", "codes"])
+            return pa.RecordBatch.from_pylist(found, schema=out)
 
         for batch in batches:
             for lang, text in zip(*batch.columns):
-                numbers, parts = open_blocks[lang.as_py()]
+                numbers, texts = open_blocks[lang.as_py()]
                 words = (text.as_py() or "").encode().translate(PIECES).replace(b"\n", b" \n ").split(b" ")
                 codes = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
-                parts += (codes[codes >= 0], np.zeros(1, np.int32))
+                texts += (codes[codes >= 0], np.zeros(1, np.int32))
                 held += len(words)
                 if held >= BLOCK_WORDS:
                     yield rows()
@@ -92,9 +108,49 @@ def text_blocks(docs: DataFrame) -> DataFrame:
         if open_blocks:
             yield rows()
 
+    out = pa.schema([("lang", pa.string()), ("block", pa.int64()), ("codes", pa.binary()), ("n_words", pa.int64()),
+                     ("filters", pa.list_(pa.struct([("part", pa.int32()), *((name, pa.binary()) for name in ("words", "keys", "counts"))])))])
     return docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANG)).alias("lang"), "text").mapInArrow(blocks, _BLOCKS)
 
 
+def _frequent(lang: str, numbering: tuple[int, int], place: np.ndarray, counts: np.ndarray, min_count: int, sources: list[tuple[int, np.ndarray]]
+              ) -> tuple[np.ndarray, list[dict]]:
+    """Which merged entries are frequent, and rows with their new numbers: for all blocks first, then for each block.
+
+    ``place`` is the merged entry of each entry of the blocks, one block after the other; ``sources`` are the
+    blocks with the keys by which they know their entries; ``numbering`` is the range merged and how many there are.
+    """
+    totals = np.zeros(place.max() + 1, np.int64)
+    np.add.at(totals, place, counts)
+    frequent = totals >= min_count
+    numbers = np.where(frequent, (np.cumsum(frequent) - 1) * numbering[1] + numbering[0] + 1, 0)
+    rows = [{"lang": lang, "numbers": numbers[frequent], "counts": totals[frequent]}]
+    for (block, keys), own in zip(sources, np.split(place, np.cumsum([len(k) for _, k in sources])[:-1])):
+        kept = frequent[own]
+        if kept.any():
+            rows.append({"lang": lang, "block": block, "keys": keys[kept].astype(np.int64), "numbers": numbers[own[kept]]})
+    return frequent, rows
+
+
+def merge_words(blocks: DataFrame, parts: int, min_count: int) -> DataFrame:
+    """Frequent ``words`` of all blocks with new ``numbers`` and ``counts`` (rows without ``block``), and the numbers for each block."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((lang.as_py(), part.as_py(), *rest) for batch in batches for lang, part, *rest in zip(*batch.columns))
+        for (lang, part), entries in groupby(rows, itemgetter(0, 1)):
+            sources, words, counts = [], [], []
+            for _, _, block, joined, keys, own in entries:
+                sources.append((block.as_py(), _unpacked(keys)))
+                words.append(pa.array(joined.as_py().split(b"\n"), pa.binary()))
+                counts.append(_unpacked(own))
+            merged = pa.concat_arrays(words).dictionary_encode()
+            frequent, found = _frequent(lang, (part, parts), merged.indices.to_numpy(), np.concatenate(counts), min_count, sources)
+            found[0]["words"] = merged.dictionary.filter(pa.array(frequent)).to_pylist()
+            yield pa.RecordBatch.from_pylist(found, schema=_MERGED_ARROW)
+
+    entries = blocks.select("lang", "block", F.inline("filters")).select("lang", "part", "block", "words", "keys", "counts")
+    return entries.repartition("lang", "part").sortWithinPartitions("lang", "part").mapInArrow(merge, _MERGED)
+
+
 class Permutation:
     """Invertible map of the numbers below ``2**bits`` that spreads neighbouring ones evenly."""
 
@@ -130,7 +186,7 @@ class CountingQuotientFilter:
                          counts[counts >= 255].astype("<u8").tobytes()])
 
     @staticmethod
-    def unpack(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    def unpack(raw: bytes | pa.Buffer) -> tuple[np.ndarray, np.ndarray]:
         """Ascending keys and their counts."""
         n, width, quotients, size = np.frombuffer(raw, "<u4", 4).tolist()
         at = 16 + size * quotients
@@ -147,6 +203,13 @@ def _pairs(codes: np.ndarray, width: int) -> np.ndarray:
     return np.where((codes[:-1] > 0) & (codes[1:] > 0), codes[:-1] << np.uint64(width) | codes[1:], np.uint64(0))
 
 
+def _paired(codes: np.ndarray) -> np.ndarray:
+    """``codes`` without those that have no neighbour to form a pair with; one 0 stands for all that is left out between two."""
+    filled = np.pad(codes > 0, 1)
+    codes = np.where(filled[:-2] | filled[2:], codes, np.uint64(0))
+    return codes[(codes > 0) | np.pad(codes > 0, (1, 0))[:-1]]
+
+
 def _filters(codes: np.ndarray, width: int, part_bits: int) -> list[dict]:
     """The block's counts of packed pairs, one filter for each range of permuted pairs."""
     pairs = _pairs(codes, width)
@@ -171,12 +234,12 @@ def number_phrases(blocks: DataFrame, known: DataFrame, known_width: int, width:
                     keys.append(new_keys.values.to_numpy())
                     numbers.append(new_numbers.values.to_numpy())
                     continue
-                old = np.frombuffer(codes.as_py(), "<u4").astype(np.uint64)
+                old = _unpacked(codes).astype(np.uint64)
                 wanted = (_pairs(old, known_width) if known_width else old).astype(np.int64)
                 sorted_keys, first = np.unique(np.concatenate(keys), return_index=True)
                 place = np.minimum(np.searchsorted(sorted_keys, wanted), len(sorted_keys) - 1)
-                new = np.where(sorted_keys[place] == wanted, np.concatenate(numbers)[first[place]], 0).astype(np.uint64)
-                yield pa.RecordBatch.from_pylist([{"lang": lang.as_py(), "block": block.as_py(), "codes": new.astype("<u4").tobytes(),
+                new = _paired(np.where(sorted_keys[place] == wanted, np.concatenate(numbers)[first[place]], 0).astype(np.uint64))
+                yield pa.RecordBatch.from_pylist([{"lang": lang.as_py(), "block": block.as_py(), "codes": _packed(new),
                                                    "filters": _filters(new, width, part_bits)}], schema=out)
                 keys, numbers = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
 
@@ -186,49 +249,26 @@ def number_phrases(blocks: DataFrame, known: DataFrame, known_width: int, width:
     rows = known.select(none.cast("string").alias("lang"), "block", none.cast("binary").alias("codes"), "keys", "numbers").unionByName(
         blocks.select("lang", "block", "codes", none.cast("array<long>").alias("keys"), none.cast("array<long>").alias("numbers")))
     ordered = rows.repartition("block").sortWithinPartitions("block", F.col("codes").isNotNull())
-    return ordered.mapInArrow(renumber, _FILTERS)
+    return ordered.mapInArrow(renumber, _NUMBERED)
 
 
 def merge_filters(blocks: DataFrame, width: int, part_bits: int, min_count: int) -> DataFrame:
     """Frequent pairs of all blocks: ``keys``, new ``numbers`` and ``counts`` (rows without ``block``), and those of each block."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        rows = ((lang.as_py(), part.as_py(), block.as_py(), raw) for batch in batches for lang, part, block, raw in zip(*batch.columns))
         for (lang, part), filters in groupby(rows, itemgetter(0, 1)):
-            sources, unpacked = zip(*((block, CountingQuotientFilter.unpack(raw)) for _, _, block, raw in filters))
+            sources, unpacked = zip(*((block, CountingQuotientFilter.unpack(raw.as_buffer())) for _, _, block, raw in filters))
+            order, high = Permutation(2 * width), np.uint64(part) << np.uint64(2 * width - part_bits)
             mixed, place = np.unique(np.concatenate([keys for keys, _ in unpacked]), return_inverse=True)
-            totals = np.zeros(len(mixed), np.int64)
-            np.add.at(totals, place, np.concatenate([counts for _, counts in unpacked]))
-            frequent = totals >= min_count
-            numbers = np.where(frequent, ((np.cumsum(frequent) - 1) << part_bits) + part + 1, 0)
-            keys = Permutation(2 * width).restore(mixed | np.uint64(part) << np.uint64(2 * width - part_bits)).astype(np.int64)
-            found = [{"lang": lang, "block": None, "keys": keys[frequent], "numbers": numbers[frequent], "counts": totals[frequent]}]
-            for block, own in zip(sources, np.split(place, np.cumsum([len(k) for k, _ in unpacked])[:-1])):
-                own = own[frequent[own]]
-                if len(own):
-                    found.append({"lang": lang, "block": block, "keys": keys[own], "numbers": numbers[own], "counts": None})
-            yield pa.RecordBatch.from_pylist(found, schema=out)
-
-    longs = pa.list_(pa.int64())
-    out = pa.schema([("lang", pa.string()), ("block", pa.int64()), ("keys", longs), ("numbers", longs), ("counts", longs)])
+            own_keys = [(block, order.restore(keys | high)) for block, (keys, _) in zip(sources, unpacked)]
+            frequent, found = _frequent(lang, (part, 1 << part_bits), place, np.concatenate([counts for _, counts in unpacked]), min_count, own_keys)
+            found[0]["keys"] = order.restore(mixed[frequent] | high).astype(np.int64)
+            yield pa.RecordBatch.from_pylist(found, schema=_MERGED_ARROW)
+
     filters = blocks.select("lang", "block", F.inline("filters")).select("lang", "part", "block", "filter")
     return filters.repartition("lang", "part").sortWithinPartitions("lang", "part").mapInArrow(merge, _MERGED)
 
 
-def frequent_words(blocks: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Words per language (``lang``, ``n``), frequent words as phrases, and their numbers per block."""
-    words = blocks.select("lang", "block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w")).select(
-        "lang", "block", (F.col("place") + 1).cast("long").alias("key"), "w.words", "w.counts")
-    totals = materialize(words.groupBy("lang", F.col("words").alias("word")).agg(F.sum("counts").alias("a")), "words")
-    in_slice = F.pmod(F.xxhash64("word"), F.lit(SLICES))
-    place = F.row_number().over(Window.partitionBy("lang", "slice").orderBy("word")) - 1
-    frequent = materialize(totals.where(F.col("a") >= min_count).withColumn("slice", in_slice).select(
-        "lang", (place * SLICES + F.col("slice") + 1).cast("long").alias("number"), "word", "a"), "frequent-words")
-    known = words.join(frequent.select("lang", F.col("word").alias("words"), "number"), ["lang", "words"]).groupBy("block").agg(
-        F.collect_list(F.struct("key", "number")).alias("found")).select("block", "found.key", "found.number").toDF("block", "keys", "numbers")
-    phrases = frequent.select("lang", "number", F.array("word").alias("words"), "a", F.array("a").alias("heads"), F.array("a").alias("tails"))
-    return totals.groupBy("lang").agg(F.sum("a").alias("n")), phrases, known
-
-
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> tuple[DataFrame, list[DataFrame]]:
     """Words per language (``lang``, ``n``), and the frequent phrases of one, two, ... words.
 
@@ -236,10 +276,15 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     endings (``tails``) of one, two, ... words; longer ones also the numbers of the phrases without their last
     word (``first``) and without their first (``rest``).
     """
-    blocks = materialize(text_blocks(docs), "text-blocks")
-    sizes, phrases, known = frequent_words(blocks, min_count)
-    part_bits = ((sizes.agg(F.sum("n")).first()[0] or 0) // BLOCK_WORDS).bit_length()
-    lengths, known_width = [phrases], 0
+    parts = docs.rdd.getNumPartitions() or 1
+    blocks = materialize(text_blocks(docs, parts), "text-blocks")
+    sizes = blocks.groupBy("lang").agg(F.sum("n_words").alias("n"))
+    part_bits = ((sizes.agg(F.sum("n")).first()[0] or 0) // RANGE_WORDS).bit_length()
+    merged = materialize(merge_words(blocks, parts, min_count), "merged-words")
+    words = merged.where("block is null").select("lang", F.inline(F.arrays_zip("words", "numbers", "counts"))).select(
+        "lang", F.col("numbers").alias("number"), F.col("words").cast("string").alias("word"), F.col("counts").alias("a"))
+    known, known_width = merged.where("block is not null"), 0
+    lengths = [words.select("lang", "number", F.array("word").alias("words"), "a", F.array("a").alias("heads"), F.array("a").alias("tails"))]
     for _ in range(1, max_words):
         width = max(((lengths[-1].agg(F.max("number")).first()[0] or 0)).bit_length(), -(-part_bits // 2), 1)
         if width > 31:

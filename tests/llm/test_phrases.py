@@ -37,8 +37,9 @@ def test_equals_counting_every_phrase(spark, monkeypatch):
     text = lambda: " ".join(draw.choice(words) + draw.choice(["", "", "", ",", "\n", " \t"]) for _ in range(60)) + " in new york city today"
     docs = [(draw.choice(["en", "fr", None]), text()) for _ in range(150)] + [("en", None), ("en", ""), ("de", "?!"), ("fr", "go on " * 40_000)]
     frame = spark.createDataFrame([(*d, 0) for d in docs], "lang string, text string, block int").repartition(3)
-    for block_words in (phrases.BLOCK_WORDS, 700):
-        monkeypatch.setattr(phrases, "BLOCK_WORDS", block_words)
+    for words in (phrases.BLOCK_WORDS, 700):
+        monkeypatch.setattr(phrases, "BLOCK_WORDS", words)
+        monkeypatch.setattr(phrases, "RANGE_WORDS", words)
         for best in (2000, 7):
             got = phrases.collocations(frame, min_count=5, best=best).collect()
             assert len(got) == len(set(got)) and set(map(tuple, got)) == every_phrase(docs, 5, best)
