@@ -29,13 +29,14 @@ def is_blank(c) -> Column:
 
 
 def locale_number(c) -> Column:
-    """Parse '1.234,56', '3,5%', '1,7M' or '250K' to a double; unparsable gives null."""
+    """Parse '1.234,56', '3,5%', '1,7M' or '250K' to a double; unparsable gives null.
+
+    The text is read as an exact decimal, so a double written with all its digits comes back as it was.
+    """
     c = F.trim(_col(c))
-    upper = F.upper(c)
-    factor = (F.when(upper.endswith("M"), F.lit(1e6))
-              .when(upper.endswith("K"), F.lit(1e3))
-              .when(upper.endswith("%"), F.lit(0.01))
-              .otherwise(F.lit(1.0)))
     body = F.regexp_replace(c, r"[%MmKk\s]", "")
-    body = F.regexp_replace(F.regexp_replace(body, r"\.", ""), ",", ".")
-    return body.try_cast("double") * factor
+    body = F.translate(body, ",.", ".").try_cast("decimal(34,18)")
+    last = F.upper(F.right(c, F.lit(1)))
+    scaled = (F.when(last == "M", body * 1_000_000).when(last == "K", body * 1_000)
+              .when(last == "%", body * F.lit("0.01").cast("decimal(2,2)")).otherwise(body))
+    return scaled.cast("string").cast("double")

@@ -1,12 +1,11 @@
-"""Exact ranks, equal-count buckets and interpolated quantiles without a single-task window.
-
-A global ``row_number()`` or an exact ``percentile`` over all rows would pull
-the whole column into one task.  Here rows are range-partitioned and sorted
-across the cluster; each row's position inside its partition comes from
-``monotonically_increasing_id`` (which counts records per partition in
-order), and a per-(group, partition) count table turns positions into
-exact ranks.  Nothing is gathered on the driver except requested quantile
-values.
+"""Exact ranks, quantiles and preceding rows on groups of any size.
+
+A global ``row_number()``, an exact ``percentile`` or a window over a large group
+would pull its rows into one task.  Here rows are range-partitioned and sorted
+across the cluster.  A small table with one row per (group, range) says how many
+rows of the group come before each range; with it, positions inside a range
+become exact ranks, and a window over one range is completed by the few rows
+that end the range before it.
 """
 
 from __future__ import annotations
@@ -17,13 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RANK_PARTITIONS = 64
-# A group with at most this many rows has its exact median computed inside one task
-# (its values fit an aggregation buffer); larger groups are sorted across the cluster.
-MEDIAN_ROWS_IN_TASK = 1_000_000
-# A key group with at most this many rows runs a preceding-rows window in one task;
-# larger groups are ranked across the cluster and joined to their predecessors.
-PRECEDING_ROWS_IN_TASK = 1_000_000
+from merchantlens.session import checkpoint_root
 
 
 def _cols(cs) -> list[Column]:
@@ -42,37 +35,40 @@ def join_on_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str
     return left.join(renamed, cond, how).drop(*[f"_rk_{c}" for c in on])
 
 
-def ranked(df: DataFrame, order: Sequence[str], keys: Sequence[str] = (), name: str = "_rank",
-           partitions: int | None = None) -> DataFrame:
+def _sorted_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` sorted across the cluster, with its range ``_pid`` and the position ``_pos`` inside it.
+
+    The sorted rows are checkpointed.  Planned twice, the sort would sample different range
+    bounds for a count that reads fewer columns, and its offsets would not fit the positions.
+    """
+    checkpoint_root(df.sparkSession)
+    position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    return (df.repartitionByRange(*_cols(order)).sortWithinPartitions(*_cols(order))
+            .withColumn("_pid", F.spark_partition_id()).withColumn("_pos", position).checkpoint(eager=True))
+
+
+def _offsets(ranges: DataFrame, keys: Sequence[str], rows: Column) -> DataFrame:
+    """Per (group, range): first position, rows of the group in earlier ranges (``_offset``), and the group's size.
+
+    At most one row per group and one per range boundary.
+    """
+    counts = ranges.groupBy(*keys, "_pid").agg(F.min("_pos").alias("_first"), rows.alias("_count"))
+    group = Window.partitionBy(*keys)
+    earlier = F.sum("_count").over(group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    return counts.select(*keys, "_pid", "_first", "_count", F.coalesce(earlier, F.lit(0)).alias("_offset"),
+                         F.sum("_count").over(group).alias("_group_n"))
+
+
+def ranked(df: DataFrame, order: Sequence[str], keys: Sequence[str] = (), name: str = "_rank") -> DataFrame:
     """Add the 0-based rank of each row within its ``keys`` group under ascending ``order``.
 
     ``order`` must be a total order inside a group (end it with a unique id);
     the group size is added as ``_group_n``.
-
-    The sorted rows are checkpointed with their positions before they are counted.
-    Planned twice, the sort would sample different range bounds for the count, which
-    reads fewer columns, and the offsets would not fit the positions.
     """
-    from merchantlens.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    keys, order = list(keys), list(order)
-    n_parts = partitions or max(RANK_PARTITIONS, df.sparkSession.sparkContext.defaultParallelism)
-    sort_cols = keys + order
-    s = (df.repartitionByRange(n_parts, *_cols(sort_cols)).sortWithinPartitions(*_cols(sort_cols))
-         .withColumn("_pid", F.spark_partition_id())
-         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-         .checkpoint(eager=True))
-    counts = s.groupBy(*keys, "_pid").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
-    w = Window.partitionBy(*keys).orderBy("_pid") if keys else Window.orderBy("_pid")
-    counts = (counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)),
-                                                      F.lit(0)))
-              .withColumn("_group_n", F.sum("_cnt").over(Window.partitionBy(*keys) if keys else Window.partitionBy())))
-    # one row per (group, partition) pair: at most groups + partitions rows; adaptive
-    # execution broadcasts it when small and shuffles it otherwise
-    out = join_on_keys(s, counts.select(*keys, "_pid", "_first", "_offset", "_group_n"), [*keys, "_pid"])
-    return out.withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first")).drop(
-        "_pid", "_pos", "_first", "_offset")
+    keys = list(keys)
+    ranges = _sorted_ranges(df, [*keys, *order])
+    out = join_on_keys(ranges, _offsets(ranges, keys, F.count("*")), [*keys, "_pid"])
+    return out.withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first")).drop("_pid", "_pos", "_first", "_count", "_offset")
 
 
 def equal_count_buckets(df: DataFrame, order: Sequence[str], n_buckets: int, name: str = "bucket",
@@ -94,25 +90,24 @@ def equal_count_buckets(df: DataFrame, order: Sequence[str], n_buckets: int, nam
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], keys: Sequence[str] = ()) -> DataFrame:
     """Interpolated quantiles (linear, R type 7 / PERCENTILE_CONT) of ``value`` per ``keys`` group.
 
-    Returns one row per group and probability: ``keys..., prob, quantile``.
-    Nulls are skipped.
+    Returns one row per group and probability: ``keys..., prob, quantile``.  Nulls are skipped.
+    Equal values of a group are counted before anything is sorted, so a value that fills a group is one row.
     """
     keys = list(keys)
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    r = ranked(vals, ["_v"], keys)
-    sizes = r.select(*keys, "_group_n").distinct()
-    probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-    pos = (sizes.select(*keys, "_group_n", F.explode(probs_arr).alias("prob"))
-           .withColumn("_h", (F.col("_group_n") - 1) * F.col("prob"))
-           .withColumn("_lo", F.floor("_h")).withColumn("_hi", F.ceil("_h"))
-           .withColumn("_frac", F.col("_h") - F.col("_lo")))
-    wanted = pos.select(*keys, "prob", F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
-    picked = join_on_keys(r, wanted, [*keys, "_rank"]).select(*keys, "prob", "_rank", "_v")
-    lo = picked.withColumnRenamed("_rank", "_lo").withColumnRenamed("_v", "_vlo")
-    hi = picked.withColumnRenamed("_rank", "_hi").withColumnRenamed("_v", "_vhi")
-    out = join_on_keys(join_on_keys(pos, lo, [*keys, "prob", "_lo"]), hi, [*keys, "prob", "_hi"])
-    interpolated = F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))
-    return out.select(*keys, "prob", interpolated.alias("quantile"))
+    counts = (df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+              .groupBy(*keys, "_v").agg(F.count("*").alias("_rows")))
+    ranges = _sorted_ranges(counts, [*keys, "_v"])
+    upto = F.sum("_rows").over(Window.partitionBy(*keys, "_pid").orderBy("_v"))
+    placed = join_on_keys(ranges.withColumn("_upto", upto), _offsets(ranges, keys, F.sum("_rows")), [*keys, "_pid"])
+    last = F.col("_offset") + F.col("_upto")
+
+    def quantile(prob: float) -> Column:
+        place = (F.col("_group_n") - 1) * F.lit(prob)
+        low, high = (F.max(F.when((last > at) & (last - F.col("_rows") <= at), F.col("_v"))) for at in (F.floor(place), F.ceil(place)))
+        return F.struct(F.lit(prob).alias("prob"), (low + F.max(place - F.floor(place)) * (high - low)).alias("quantile"))
+
+    quantiles = placed.groupBy(*keys).agg(F.array(*[quantile(float(p)) for p in probs]).alias("_q"))
+    return quantiles.select(*keys, F.inline("_q"))
 
 
 def quantile_values(df: DataFrame, value: str, probs: Sequence[float]) -> list[float]:
@@ -125,110 +120,52 @@ def quantile_values(df: DataFrame, value: str, probs: Sequence[float]) -> list[f
 def grouped_medians(df: DataFrame, keys: Sequence[str], columns: Mapping[str, str | Column]) -> DataFrame:
     """Exact interpolated medians of several columns per ``keys`` group (``PERCENTILE_CONT(0.5)``).
 
-    ``columns`` maps output names to input columns.  All columns are ranked in
-    one distributed sort of the unpivoted (group, column, value) rows, so a
-    group holding a large share of the rows is spread over many tasks instead
-    of one aggregation buffer.  Nulls are skipped; a group with no value gets
-    a null median.  One row per group that has any row (one row without keys).
+    ``columns`` maps output names to input columns.  Nulls are skipped; a group without any value
+    is left out, and a null median stands for a column without values.
     """
     keys, names = list(keys), list(columns)
-    values = [F.struct(F.lit(n).alias("_col"), _cols([columns[n]])[0].cast("double").alias("_v"))
-              for n in names]
-    long = df.select(*keys, F.inline(F.array(*values)))
-    q = exact_quantiles(long, "_v", [0.5], keys=[*keys, "_col"])
-    wide = q.groupBy(*keys).pivot("_col", names).agg(F.first("quantile"))
-    if keys:
-        wide = join_on_keys(df.select(*keys).distinct(), wide, keys, "left")
-    return wide.select(*keys, *[F.col(n).cast("double").alias(n) for n in names])
+    values = [F.struct(F.lit(i).alias("_col"), _cols([columns[n]])[0].cast("double").alias("_v")) for i, n in enumerate(names)]
+    medians = exact_quantiles(df.select(*keys, F.inline(F.array(*values))), "_v", [0.5], keys=[*keys, "_col"])
+    return medians.groupBy(*keys).agg(*[F.max(F.when(F.col("_col") == i, F.col("quantile"))).alias(n) for i, n in enumerate(names)])
 
 
-def with_medians(stats: DataFrame, df: DataFrame, keys: Sequence[str],
-                 columns: Mapping[str, str | Column]) -> DataFrame:
-    """``stats`` (one row per ``keys`` group of ``df``) with the exact medians of :func:`grouped_medians` added."""
-    medians = grouped_medians(df, keys, columns)
-    if keys:
-        return join_on_keys(stats, medians, keys, "left")
-    one = F.lit(1).alias("_one")
-    return stats.select("*", one).join(medians.select("*", one), "_one", "left").drop("_one")
+def grouped_stats(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], medians: Mapping[str, str | Column]) -> DataFrame:
+    """``df.groupBy(keys).agg(aggs)`` plus the exact medians of :func:`grouped_medians`.
 
-
-def split_hot_groups(df: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame] | None:
-    """Split ``df`` into (ordinary groups, hot groups) by the row count of each ``keys`` group.
-
-    Returns None when no group has more than ``max_rows`` rows (one scalar job
-    finds out).  Otherwise hot groups are picked by a semi-join with the
-    group-size table, which stays on the cluster.
-    """
-    keys = list(keys)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    largest = sizes.agg(F.max("_n")).first()[0] or 0
-    if largest <= max_rows:
-        return None
-    if not keys:
-        return df.limit(0), df
-    hot = sizes.where(F.col("_n") > max_rows).select(*keys)
-    marked = join_on_keys(df, hot.withColumn("_hot", F.lit(True)), keys, "left")
-    ordinary = marked.where(F.col("_hot").isNull()).drop("_hot")
-    return ordinary, marked.where(F.col("_hot")).drop("_hot")
-
-
-def grouped_stats(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
-                  medians: Mapping[str, str | Column], max_rows_in_task: int = MEDIAN_ROWS_IN_TASK) -> DataFrame:
-    """``df.groupBy(keys).agg(aggs)`` plus exact medians, reading the input plan once.
-
-    The input is written once to the session's checkpoint folder (lineage cut,
-    so a lost executor does not recompute the joins that built it).  Groups of
-    at most ``max_rows_in_task`` rows get their medians from ``percentile``
-    aggregates in the same pass (their values fit one task); larger groups get
-    them from the distributed sort of :func:`grouped_medians`.  Both give the
-    same exact values.
+    The input is checkpointed first, since both parts read it.  Without keys there is one row.
     """
-    from merchantlens.session import checkpoint_root
-
     checkpoint_root(df.sparkSession)
-    base = df.checkpoint(eager=True)
-    keys = list(keys)
-    in_task = [F.percentile(_cols([c])[0].cast("double"), F.lit(0.5)).alias(n) for n, c in medians.items()]
-    split = split_hot_groups(base, keys, max_rows_in_task)
-    if split is None:
-        return base.groupBy(*keys).agg(*aggs, *in_task)
-    ordinary, hot = split
-    spread = with_medians(hot.groupBy(*keys).agg(*aggs), hot, keys, medians)
-    if not keys:
-        return spread
-    return ordinary.groupBy(*keys).agg(*aggs, *in_task).unionByName(spread)
+    base, keys = df.checkpoint(eager=True), list(keys)
+    stats, middle = base.groupBy(*keys).agg(*aggs), grouped_medians(base, keys, medians)
+    if keys:
+        return join_on_keys(stats, middle, keys, "left")
+    one = F.lit(1).alias("_one")
+    return stats.select("*", one).join(middle.select("*", one), "_one", "left").drop("_one")
 
 
 def preceding_rows_stats(df: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int,
-                         stats: Mapping[str, Callable[[], Column]], value_columns: Sequence[str],
-                         max_rows_in_task: int = PRECEDING_ROWS_IN_TASK) -> DataFrame:
+                         stats: Mapping[str, Callable[[], Column]]) -> DataFrame:
     """``df`` plus, for every row, aggregates over the ``depth`` rows before it in its ``keys`` group.
 
     Rows are ordered by ``order`` (ascending, nulls first), like a window
     frame ``ROWS BETWEEN depth PRECEDING AND 1 PRECEDING``.  ``stats`` maps
-    output names to functions returning an aggregate column over
-    ``value_columns`` (for example ``lambda: F.avg("credit")``).  Rows with the
-    same ``order`` values must agree on ``value_columns`` (put them in the
-    order), so ties cannot change a result.
-
-    Groups of up to ``max_rows_in_task`` rows run the window as is (one task
-    per group).  Rows of larger groups are ranked across the cluster and each
-    row sends its values to the ``depth`` rows after it, so every aggregate
-    reads at most ``depth`` values and a hot group is spread over many tasks.
+    output names to functions returning an aggregate column (for example
+    ``lambda: F.avg("credit")``).  Rows with the same ``order`` values must agree on
+    the columns it reads (put them in the order), so ties cannot change a result.
+
+    The window runs inside sorted ranges.  Where a group goes on from one range to the
+    next, its last ``depth`` rows are handed over, so a hot group is spread over many tasks.
     """
-    keys, order, names = list(keys), list(order), list(stats)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order]).rowsBetween(-depth, -1)
-
-    def in_task(frame: DataFrame) -> DataFrame:
-        return frame.select("*", *[stats[n]().over(w).alias(n) for n in names])
-
-    split = split_hot_groups(df, keys, max_rows_in_task)
-    if split is None:
-        return in_task(df)
-    ordinary, hot = split
-    r = ranked(hot, order, keys, name="_row").drop("_group_n")
-    shifted = r.select(*keys, F.explode(F.sequence(F.col("_row") + 1, F.col("_row") + depth)).alias("_row"),
-                       *value_columns)
-    per_row = shifted.groupBy(*keys, "_row").agg(*[stats[n]().alias(n) for n in names])
-    spread = join_on_keys(r, per_row, [*keys, "_row"], "left").drop("_row")
-    return in_task(ordinary).unionByName(spread)
+    keys = list(keys)
+    ranges = _sorted_ranges(df, [*keys, *order])
+    offsets = _offsets(ranges, keys, F.count("*"))
+    # a group goes on at most once per range boundary, so both tables are no longer than the list of ranges
+    parts = offsets.where("_group_n > _count").drop("_group_n", "_count")
+    wanted = parts.where("_offset > 0").select(*keys, F.col("_pid").alias("_to"), F.explode(
+        F.sequence(F.greatest(F.col("_offset") - depth, F.lit(0)), F.col("_offset") - 1)).alias("_rank"))
+    last = join_on_keys(ranges, F.broadcast(parts), [*keys, "_pid"]).withColumn("_rank", F.col("_offset") + F.col("_pos") - F.col("_first"))
+    handed = join_on_keys(last, F.broadcast(wanted), [*keys, "_rank"]).withColumn("_pid", F.col("_to")).select(ranges.columns)
+    both = ranges.withColumn("_own", F.lit(True)).unionByName(handed.withColumn("_own", F.lit(False)))
+    before = (Window.partitionBy(*keys, "_pid").orderBy(*[F.col(c).asc_nulls_first() for c in order], "_own", "_pos")
+              .rowsBetween(-depth, -1))
+    return both.select("*", *[stat().over(before).alias(name) for name, stat in stats.items()]).where("_own").drop("_own", "_pid", "_pos")

@@ -34,7 +34,7 @@ def scoring_subsets(attributes: Sequence[str], weights: dict[str, int], min_scor
     return [(score, subset) for score, subset in scored if score >= min_score]
 
 
-def _subset_keys(df: DataFrame, block: Sequence[str], subsets: Sequence[tuple[int, tuple[str, ...]]]) -> DataFrame:
+def subset_keys(df: DataFrame, block: Sequence[str], subsets: Sequence[tuple[int, tuple[str, ...]]]) -> DataFrame:
     """One row per (row, subset) whose subset attributes are all non-null: its score and its key of block and values."""
     entries = [F.struct(F.lit(score).alias("_score"), F.lit(i).alias("_subset"),
                         F.when(F.forall(F.array(*[F.col(c).isNotNull() for c in subset]), lambda known: known),
@@ -55,9 +55,9 @@ def best_donors(recipients: DataFrame, donors: DataFrame, block: Sequence[str],
     keys = [*block, *attributes]
     subsets = scoring_subsets(attributes, weights, min_score)
     first = F.min(F.struct(*[F.col(c) for c in tie_break], *[F.col(c) for c in take]))
-    offers = (_subset_keys(donors.groupBy(*keys).agg(first.alias("_best")), block, subsets)
+    offers = (subset_keys(donors.groupBy(*keys).agg(first.alias("_best")), block, subsets)
               .groupBy("_subset", "_key").agg(F.min("_best").alias("_best")))
-    wanted = _subset_keys(recipients.select(*keys).distinct().withColumn("_sig", signature(keys)), block, subsets)
+    wanted = subset_keys(recipients.select(*keys).distinct().withColumn("_sig", signature(keys)), block, subsets)
     best = wanted.select("_sig", "_score", "_subset", "_key").join(offers, ["_subset", "_key"]).groupBy("_sig").agg(
         F.min(F.struct((-F.col("_score")).alias("_neg"), F.col("_best"))).alias("_win"))
     return best.select("_sig", *[F.col(f"_win._best.{c}").alias(c) for c in take])

@@ -365,11 +365,10 @@ def settlement_switch_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     changes = lake.read("settlement_changes", "affiliation_code", "bank", "execution_date")
     named = (changes.join(settlement_names(lake), F.col("bank") == F.col("raw_bank"), "left")
              .withColumn("to_bank", F.coalesce("bank_name", F.lit("unmatched"))))
-    # the previous change's bank of the same terminal (a size-checked lag: a terminal with a huge number
-    # of changes is ranked across the cluster instead of sorted in one task)
+    # the previous change's bank of the same terminal, however many changes it has
     named = named.select("affiliation_code", "execution_date", "bank", "to_bank")
     with_previous = preceding_rows_stats(named, ["affiliation_code"], ["execution_date", "bank"], 1,
-                                         {"from_bank": lambda: F.max("to_bank")}, ["to_bank"])
+                                         {"from_bank": lambda: F.max("to_bank")})
     moves = with_previous.where(F.col("from_bank").isNotNull() & (F.col("from_bank") != F.col("to_bank")))
     return (moves.groupBy(month_of("execution_date").alias("month"), "from_bank", "to_bank")
             .agg(F.count(F.lit(1)).alias("n_switches"), F.count_distinct("affiliation_code").alias("n_terminals")))

@@ -43,7 +43,6 @@ Z_CUT = 1.28
 MIN_MONTHS_FLAGGED = 6
 DENSITY_POINTS = 1000
 DENSITY_BINS = 20_000
-KERNEL_REACH = 8.0     # kernel mass beyond 8 bandwidths is below 1e-14
 
 
 def cohort_months() -> list[dt.date]:
@@ -358,7 +357,7 @@ def winner_size_density_overlap(spark: SparkSession, source_dir: str, points: in
     """Overlap (sum of min over sum of max) of the Gaussian size densities of winners and others.
 
     Sizes are binned to a fine grid (one aggregation), and each occupied bin
-    adds its kernel mass to the grid points within reach: no pairwise join.
+    adds its kernel mass to every grid point: no pairwise join.
     """
     lake = Lake(spark, source_dir)
     sizes = (cohort_table(lake).groupBy("document").agg(F.ln(F.avg("tpv_own")).alias("size"))
@@ -389,10 +388,7 @@ def winner_size_density_overlap(spark: SparkSession, source_dir: str, points: in
               .withColumn("center", F.lit(lo) + (F.col("bin") + 0.5) * width)
               .withColumn("h", F.when(F.col("winner"), F.lit(bandwidth[True])).otherwise(F.lit(bandwidth[False])))
               .withColumn("n", F.when(F.col("winner"), F.lit(n_w)).otherwise(F.lit(n_o))))
-    first_pt = F.greatest(F.ceil((F.col("center") - KERNEL_REACH * F.col("h") - lo) / step), F.lit(0))
-    last_pt = F.least(F.floor((F.col("center") + KERNEL_REACH * F.col("h") - lo) / step), F.lit(points - 1))
-    contrib = (binned.where(first_pt <= last_pt)
-               .select("winner", "cnt", "center", "h", "n", F.explode(F.sequence(first_pt, last_pt)).alias("pt"))
+    contrib = (binned.select("winner", "cnt", "center", "h", "n", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("pt"))
                .withColumn("x", F.lit(lo) + F.col("pt") * step)
                .withColumn("dens", F.col("cnt") * F.exp(-0.5 * F.pow((F.col("x") - F.col("center")) / F.col("h"), 2))
                            / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))))

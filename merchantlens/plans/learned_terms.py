@@ -7,10 +7,11 @@ loans; a bank for which they don't beat its usual value gets that value
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchantlens.functions.bins import MARKET_RATE_CUTS, rate_class, term_class
+from merchantlens.operators.agg import safe_ratio
 from merchantlens.operators.boosting import CLASS, NUMBER, Kind, holdout_errors, with_estimates
 from merchantlens.plans.market import monthly_base_rate
 from merchantlens.plans.offers import enriched_gap_table_df
@@ -22,6 +23,7 @@ CATEGORIES = ("sector2", "uf", "bank")
 NUMBERS = ("month_index", "credit", "n_partners", "prior_debt_std", "prior_credit_median", "prior_credit_mean")
 # Longer terms are rare and mostly other products, so the term model doesn't learn from them.
 LONGEST_LEARNED_TERM = 60
+TERM_BIN = 10
 CLASS_HOLDOUT_PERCENT, TERM_HOLDOUT_PERCENT = 20, 10
 
 
@@ -82,3 +84,25 @@ def impute_terms_with_base_rate(spark: SparkSession, source_dir: str) -> DataFra
         F.col("learned_term_holdout").alias("holdout"),
         F.when(F.col("learned_term_holdout"), F.col("learned_term_estimate").cast("double")).alias("term_estimate"),
         F.coalesce("rate_class", "rate_class_estimate").cast("int").alias("rate_class"), F.col("rate_class").isNull().alias("rate_predicted")))
+
+
+def imputed_term_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Known against predicted loan terms per bank in 10-month bins, with the error of the terms that were held out.
+
+    The last bin goes up to 60 months.  Longer known terms are left out; predictions count in the nearest bin.
+    """
+    lake = Lake(spark, source_dir)
+    rows = (lake.load("impute_terms_with_base_rate") if lake.has("impute_terms_with_base_rate")
+            else impute_terms_with_base_rate(spark, source_dir))
+    term, predicted = F.col("term_months"), F.col("term_predicted")
+    last = LONGEST_LEARNED_TERM - TERM_BIN
+    bins = (F.floor(F.greatest(F.least(term, F.lit(last)), F.lit(0)) / TERM_BIN) * TERM_BIN).cast("int")
+    known = ~predicted & term.between(0, LONGEST_LEARNED_TERM)
+    counts = rows.where(term.isNotNull() & (known | predicted)).groupBy("bank", bins.alias("bin_start")).agg(
+        F.count_if(known).alias("n_known"), F.count_if(predicted).alias("n_predicted"), F.count_if(known & F.col("holdout")).alias("n_holdout"),
+        F.avg(F.when(known & F.col("holdout"), F.abs(F.col("term_estimate") - term))).alias("holdout_error"))
+    grid = rows.select("bank").distinct().select("bank", F.explode(F.sequence(F.lit(0), F.lit(last), F.lit(TERM_BIN))).alias("bin_start"))
+    filled = grid.join(counts, ["bank", "bin_start"], "left").fillna(0, ["n_known", "n_predicted", "n_holdout"])
+    share = lambda c: safe_ratio(F.col(c), F.sum(c).over(Window.partitionBy("bank")))
+    return filled.select("bank", "bin_start", "n_known", share("n_known").alias("share_known"), "n_predicted",
+                         share("n_predicted").alias("share_predicted"), "n_holdout", "holdout_error")

@@ -12,7 +12,7 @@ Scale notes
 * The as-of rating (latest run at or before a disbursement) is an equi-join
   on document plus a time filter and a top-1 per loan; adaptive execution
   splits a document with very many runs (skew join).
-* Medians are exact (``percentile``); the approximate report uses
+* Medians are exact (counts per value, sorted across the cluster); the approximate report uses
   ``percentile_approx`` with an accuracy far inside its 1 % rank tolerance.
 """
 
@@ -375,8 +375,7 @@ def build_enriched_gap_table(lake: Lake, first=MARKET_FIRST_MONTH) -> DataFrame:
         loans, ["root"], ["month", "credit", "implicit_rate", "term_months", "full_debt_act"], PRIOR_LOANS,
         {"prior_debt_std": lambda: F.stddev_samp("full_debt_act"),
          "prior_credit_median": lambda: F.percentile(F.col("credit"), F.lit(0.5)),
-         "prior_credit_mean": lambda: F.avg("credit")},
-        ["credit", "full_debt_act"]).drop("full_debt_act")
+         "prior_credit_mean": lambda: F.avg("credit")}).drop("full_debt_act")
     loans = loans.where(F.col("month") >= month_literal(first))
     pb = top_per_key(principal_by_root(lake), ["root", "month"],
                      [F.col("trailing_3m").desc(), F.col("document").asc()]).select("root", "month", "bank")

@@ -152,9 +152,8 @@ def unregistered_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.publish("unregistered_documents", out)
 
 
-def product_overlap_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merchants by registration and activity in either card brand (activity implies registration)."""
-    lake = Lake(spark, source_dir)
+def product_flags(lake: Lake) -> DataFrame:
+    """Registration and activity in either card brand per repaired document (activity implies registration)."""
     term = (lake.read("terminals", "document_number").where(F.col("document_number").isNotNull())
             .select(canonical_document("document_number").alias("document"), F.lit(True).alias("reg_a"),
                     F.lit(False).alias("act_a"), F.lit(False).alias("reg_b"), F.lit(False).alias("act_b")))
@@ -165,9 +164,13 @@ def product_overlap_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce("acquirer_b_active_30d", F.lit(False)).alias("act_b"))
     per_doc = (term.unionByName(mm).groupBy("document")
                .agg(*[F.bool_or(c).alias(c) for c in ("reg_a", "act_a", "reg_b", "act_b")]))
-    flags = per_doc.select((F.col("reg_a") | F.col("act_a")).alias("registered_a"), F.col("act_a").alias("active_a"),
-                           (F.col("reg_b") | F.col("act_b")).alias("registered_b"), F.col("act_b").alias("active_b"))
-    return flags.groupBy("registered_a", "active_a", "registered_b", "active_b").agg(
+    return per_doc.select("document", (F.col("reg_a") | F.col("act_a")).alias("registered_a"), F.col("act_a").alias("active_a"),
+                          (F.col("reg_b") | F.col("act_b")).alias("registered_b"), F.col("act_b").alias("active_b"))
+
+
+def product_overlap_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merchants by registration and activity in either card brand (activity implies registration)."""
+    return product_flags(Lake(spark, source_dir)).groupBy("registered_a", "active_a", "registered_b", "active_b").agg(
         F.count(F.lit(1)).alias("n_documents"))
 
 

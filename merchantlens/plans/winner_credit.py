@@ -15,21 +15,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchantlens.functions.bins import rating_band_5, rating_group_11, size_class
-from merchantlens.functions.ids import canonical_root, root_of
+from merchantlens.functions.ids import canonical_document, canonical_root, root_of
 from merchantlens.functions.months import in_months, month_literal
 from merchantlens.functions.stats import normal_cdf, two_proportion_z
 from merchantlens.functions.text import is_blank
 from merchantlens.operators.agg import safe_ratio
-from merchantlens.operators.ranking import grouped_stats
+from merchantlens.operators.ranking import grouped_stats, ranked
 from merchantlens.operators.select import top_per_key
 from merchantlens.plans.growth import bands_table, winners_table
 from merchantlens.plans.merchant_metrics import loan_taker_flags, merchant_months
+from merchantlens.plans.quality import product_flags
 from merchantlens.sources import Lake
 
 KPI_FIRST_MONTH = dt.date(2024, 12, 1)
 KPI_LAST_MONTH = dt.date(2025, 11, 1)
 ACTIVE_MONTH = dt.date(2025, 11, 1)
 TOP_REASONS = 15
+TRIAL_SEED = 2025
 RISK_GROUPS = ("Grupo A", "Grupo B", "Grupo C", "Grupo D")
 POPULATIONS = ("all", "winners", "others")
 
@@ -51,6 +53,12 @@ def latest_risk_group(lake: Lake) -> DataFrame:
     return latest_run(lake, "risk_group", where=F.col("risk_group").isNotNull())
 
 
+def latest_reason(lake: Lake) -> DataFrame:
+    """Refusal reason of each document's latest run that has one."""
+    return (latest_run(lake, "reasons_not_eligible", where=~is_blank("reasons_not_eligible"))
+            .select("document", F.trim("reasons_not_eligible").alias("reason")))
+
+
 def total_borrowed(lake: Lake) -> DataFrame:
     mm = merchant_months(lake, "document", "reference_month", "working_capital_taken")
     return mm.groupBy("document").agg(F.coalesce(F.sum("working_capital_taken"), F.lit(0.0)).alias("borrowed"))
@@ -139,8 +147,7 @@ def borrowed_by_risk_group(spark: SparkSession, source_dir: str) -> DataFrame:
 def refusal_reason_table(spark: SparkSession, source_dir: str, top: int = TOP_REASONS) -> DataFrame:
     """Top refusal reasons of winners with count, percent and borrowed value; others on the same list."""
     lake = Lake(spark, source_dir)
-    reasons = (latest_run(lake, "reasons_not_eligible", where=~is_blank("reasons_not_eligible"))
-               .select("document", F.trim("reasons_not_eligible").alias("reason")))
+    reasons = latest_reason(lake)
     cohort = winners_table(lake).select("document", _population().alias("population"))
     rows = cohort.join(reasons, "document").join(total_borrowed(lake), "document", "left")
     per = (rows.groupBy("reason", "population")
@@ -174,7 +181,7 @@ def rating_band_shares(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def band_median_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Median first-month volume per size band for winners and others (exact; size-checked, see grouped_stats)."""
+    """Median first-month volume per size band for winners and others (exact)."""
     lake = Lake(spark, source_dir)
     bands = bands_table(lake)
     keys = ["scheme", "band", "winner"]
@@ -214,3 +221,39 @@ def rating_size_risk_groups(spark: SparkSession, source_dir: str) -> DataFrame:
                      .alias(f"{side}_{group[-1].lower()}") for group in RISK_GROUPS]
     return (rows.groupBy("rating_group", "size_class").agg(*measures)
             .where((F.col("n_winners") > 0) & (F.col("n_others") > 0)))
+
+
+def winner_study_table(spark: SparkSession, source_dir: str, first=KPI_FIRST_MONTH, last=KPI_LAST_MONTH) -> DataFrame:
+    """Base table of the winners study: one row per cohort merchant with size, products, rating, risk, refusal and credit.
+
+    Borrowing and lateness cover the twelve months up to ``last``.  Written as a table replacing earlier content.
+    """
+    lake = Lake(spark, source_dir)
+    flags = ["registered_a", "active_a", "registered_b", "active_b"]
+    sizes = bands_table(lake).where("scheme = 'decile'").select("document", "first_tpv")
+    months = merchant_months(lake, "document", "reference_month", "working_capital_taken", "is_over30").where(in_months("month", first, last))
+    credit = months.groupBy("document").agg(F.sum("working_capital_taken").alias("borrowed"), F.count("is_over30").alias("n_observed"),
+                                            F.count_if(F.col("is_over30") == 1).alias("n_late"))
+    rows = winners_table(lake).select("document", "winner", canonical_document("document").alias("_repaired"))
+    rows = rows.join(product_flags(lake).withColumnRenamed("document", "_repaired"), "_repaired", "left")
+    for facts in (sizes, latest_run(lake, "rating_value"), latest_risk_group(lake), latest_reason(lake), credit):
+        rows = rows.join(facts, "document", "left")
+    return lake.publish("winner_study_table", rows.select(
+        "document", "winner", "first_tpv", *[F.coalesce(c, F.lit(False)).alias(c) for c in flags], F.col("rating_value").alias("rating"),
+        "risk_group", "reason", F.coalesce("borrowed", F.lit(0.0)).alias("borrowed"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_observed", "n_late")]))
+
+
+def winner_trial_arms(spark: SparkSession, source_dir: str, seed: int = TRIAL_SEED) -> DataFrame:
+    """Test or control arm of every winner, drawn by chance within its size decile.
+
+    Winners take turns in the order of a keyed hash, so the arms of a decile differ by one at most, and a hash of the
+    decile decides which arm begins.  The same seed gives the same arms.  Written as a table for campaign reports.
+    """
+    lake = Lake(spark, source_dir)
+    draw = lambda column: F.sha2(F.concat_ws(":", F.lit(seed), column), 256)
+    winners = bands_table(lake).where("scheme = 'decile' and winner").select("document", F.col("band").alias("size_decile"), draw("document").alias("_draw"))
+    turn = F.col("_turn") + F.ascii(F.substring(draw("size_decile"), 2, 1))
+    arms = ranked(winners, ["_draw", "document"], ["size_decile"], name="_turn").select(
+        "document", "size_decile", F.when(turn % 2 == 0, F.lit("test")).otherwise(F.lit("control")).alias("arm"))
+    return lake.publish("winner_trial_arms", arms)

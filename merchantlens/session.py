@@ -10,12 +10,18 @@ from __future__ import annotations
 
 import tempfile
 import threading
+import time
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCK = threading.Lock()
 _RUN_ROOTS: dict[str, str] = {}
+# Per table the folders that this process wrote, and since when each is out of use.
+_WRITTEN: dict[str, dict[str, float | None]] = {}
+# Hours for which a replaced version stays readable, unless ``spark.merchantlens.tables.keepHours`` says otherwise.
+KEEP_REPLACED_HOURS = 24
 
 # Settings every job assumes: ANSI arithmetic, UTC wall clock for the few
 # zoned timestamps, adaptive execution for runtime join and skew decisions,
@@ -103,3 +109,24 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = f"{run_root(df.sparkSession)}/steps/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def retire_versions(spark: SparkSession, table: str, written: str, current: Collection[str]) -> None:
+    """Note a folder just written for ``table`` and delete replaced ones whose readers had long enough.
+
+    Only folders that this process wrote itself are deleted, and only once they were not ``current`` for the
+    hours that replaced versions are kept.
+    """
+    keep = 3600 * float(spark.conf.get("spark.merchantlens.tables.keepHours", str(KEEP_REPLACED_HOURS)))
+    now = time.monotonic()
+    with _LOCK:
+        folders = _WRITTEN.setdefault(table, {})
+        folders[written] = None
+        for folder, since in folders.items():
+            folders[folder] = None if folder in current else since or now
+        expired = [folder for folder, since in folders.items() if since is not None and now - since >= keep]
+        for folder in expired:
+            del folders[folder]
+    for folder in expired:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -21,14 +21,19 @@ CSV_OPTIONS = {"header": "true", "encoding": "UTF-8",
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, mode: str = "FAILFAST",
-             null_value: str = NULL_TEXT) -> DataFrame:
+             null_value: str = NULL_TEXT, broken: str | None = None, **options: str) -> DataFrame:
     """Read CSV files with a header under ``path`` using the DDL ``schema``.
 
     ``mode`` FAILFAST stops on a malformed row; PERMISSIVE turns bad fields into nulls.
     Files from other tools that leave nulls as empty fields are read with ``null_value=""``.
+    With ``broken``, lines that don't fit the schema keep the fields they have, and that column
+    holds their text (null for whole lines).  Further ``options`` are Spark's.
     """
-    return (spark.read.options(**CSV_OPTIONS).option("nullValue", null_value).option("mode", mode)
-            .schema(schema).csv(path))
+    reader = spark.read.options(**CSV_OPTIONS).option("nullValue", null_value).option("mode", mode)
+    if broken:
+        reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", broken)
+        schema = f"{schema}, {broken} string"
+    return reader.options(**options).schema(schema).csv(path)
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "csv", partition_by: Sequence[str] = ()) -> None:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from merchantlens.session import tables_root
+from merchantlens.session import retire_versions, tables_root
 
 SCHEMAS: dict[str, str] = {
     "terminals": "affiliation_code string, document_number string, registered_at timestamp_ntz",
@@ -74,7 +74,7 @@ class Lake:
     """Input tables of one data folder, plus the tables the jobs derive from them.
 
     ``read`` loads an input table; ``derived`` returns a job table, writing it
-    first unless this Spark application already wrote it for the same folder.
+    first unless this Spark application already wrote it for the same files.
     Written tables live under :func:`merchantlens.session.tables_root`, where
     later applications find them (``published``).
     """
@@ -84,6 +84,15 @@ class Lake:
         self.source_dir = source_dir.rstrip("/")
         ident = self.source_dir if "://" in self.source_dir else os.path.abspath(self.source_dir)
         self.key = hashlib.sha1(ident.encode()).hexdigest()[:12]
+        self.inputs = self._listing()
+
+    def _listing(self) -> str:
+        """Hash of the names, sizes and times of the folder's tables, so changed inputs aren't taken for known ones."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.source_dir)
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        entries = files.listStatus(path) if files.exists(path) else []
+        found = sorted((e.getPath().getName(), e.getLen(), e.getModificationTime()) for e in entries)
+        return hashlib.sha1(repr(found).encode()).hexdigest()[:12]
 
     def path_of(self, name: str) -> str:
         """``<folder>/<name>.parquet`` (one file) or ``<folder>/<name>`` (a folder of files), on any file system.
@@ -115,7 +124,8 @@ class Lake:
 
         Each call writes a new version and then switches the name to it by a row in the table's
         version log, so frames built on an earlier version still read their rows, and a run that
-        stops half-way leaves the earlier version in place.
+        stops half-way leaves the earlier version in place.  Versions that this process wrote and
+        replaced are deleted after a time (:func:`merchantlens.session.retire_versions`).
         """
         path = f"{self.table_path(name)}/{uuid.uuid4().hex[:12]}"
         schema = df.schema
@@ -131,12 +141,17 @@ class Lake:
                                              F.lit(schema.json()).alias("columns"))
         version.write.mode("append").parquet(f"{self.table_path(name)}/versions")
         with _LOCK:
-            _PUBLISHED[(self.spark.sparkContext.applicationId, self.key, name)] = (path, schema)
+            _PUBLISHED[self._entry(name)] = (path, schema)
+        retire_versions(self.spark, self.table_path(name), path, {path})
         return self.load(name)
 
+    def _entry(self, name: str) -> tuple[str, str, str]:
+        """Key of what this application derived as ``name`` from the inputs as they are now."""
+        return (self.spark.sparkContext.applicationId, f"{self.key}-{self.inputs}", name)
+
     def load(self, name: str) -> DataFrame:
         """Read a table this application published."""
-        path, schema = _PUBLISHED[(self.spark.sparkContext.applicationId, self.key, name)]
+        path, schema = _PUBLISHED[self._entry(name)]
         return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
     def published(self, name: str) -> DataFrame:
@@ -147,11 +162,11 @@ class Lake:
         return self.spark.read.schema(schema).parquet(latest["path"]).select(*schema.names)
 
     def has(self, name: str) -> bool:
-        return (self.spark.sparkContext.applicationId, self.key, name) in _PUBLISHED
+        return self._entry(name) in _PUBLISHED
 
     def memo(self, name: str, build: Callable[[], object]) -> object:
         """A small driver-side result (coefficients, cut points) computed once per application and folder."""
-        key = (self.spark.sparkContext.applicationId, self.key, name)
+        key = self._entry(name)
         with _LOCK:
             if key in _MEMO:
                 return _MEMO[key]

@@ -5,7 +5,7 @@ refresh.  A merge writes the new content of its months to a folder of its own
 and then switches those months to it by appending to the table's log.  A run
 that stops before the switch leaves the table as it was, and running a merge
 again gives the same rows, so a replayed micro-batch never counts twice or
-loses any.  Replaced versions stay on disk, as readers may still use them.
+loses any.  Replaced versions stay readable for a time.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from merchantlens.session import materialize
+from merchantlens.session import materialize, retire_versions
 
 LOG_SCHEMA = "version bigint, month date, folder string"
 
@@ -67,3 +67,5 @@ def merge_into_month_table(changes: DataFrame, path: str, keys: Sequence[str], m
     version = 1 + ((log.agg(F.max("version")).first()[0] or 0) if log else 0)
     switched = [(version, month, folder if month in filled else None) for month in sorted(touched)]
     spark.createDataFrame(switched, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/log")
+    used = _log(spark, path).groupBy("month").agg(F.max_by("folder", "version").alias("folder")).collect()
+    retire_versions(spark, path, f"{path}/{folder}", {f"{path}/{row.folder}" for row in used})
