@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 
 from merchantlens.llm.common import read_table
+from merchantlens.session import materialize
 
 WINDOW_WORDS = 10
 
@@ -31,6 +33,7 @@ WORDS_PER_PASS = 300_000
 NORMALIZE = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 32 for b in range(256))
 
 HIT_FIELDS = "struct<n_words:long,starts:array<int>,ends:array<int>,items:array<string>>"
+_ROW = "__row"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -127,25 +130,29 @@ def hits_column(spark: SparkSession, text, items: list[tuple[str | None, str | N
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", out_col: str = "benchmark_hits",
-                   window_words: int = WINDOW_WORDS) -> DataFrame:
+                   window_words: int = WINDOW_WORDS, words_per_pass: int = WORDS_PER_PASS) -> DataFrame:
     """``docs`` with the struct column ``out_col``: ``n_words``, hit ranges ``starts``/``ends`` and ``items``.
 
     Every row keeps its other columns.  Null and empty texts have no words and no
     hits; an empty benchmark hits nothing.  Benchmark rows without an id still
     mark words as hit but are not listed among ``items``.
     """
-    found = None
-    for items in benchmark_passes(benchmark):
-        scanned = hits_column(docs.sparkSession, F.col(text_col), items, window_words)
-        found = scanned if found is None else _both(found, scanned)
-    return docs.withColumn(out_col, found)
-
-
-def _both(first, second):
-    """Union of the hits of two passes."""
-    return F.struct(first["n_words"].alias("n_words"), F.concat(first["starts"], second["starts"]).alias("starts"),
-                    F.concat(first["ends"], second["ends"]).alias("ends"),
-                    F.array_sort(F.array_union(first["items"], second["items"])).alias("items"))
+    passes = benchmark_passes(benchmark, words_per_pass=words_per_pass)
+    spark, text = docs.sparkSession, F.col(text_col)
+    found, added = docs.withColumn(out_col, hits_column(spark, text, next(passes), window_words)), []
+    for items in passes:  # each one is written before the next, so a task only holds the words of one pass
+        if not added:
+            found = materialize(found.withColumn(_ROW, F.monotonically_increasing_id()), "benchmark-hits")
+        hits = found.select(_ROW, hits_column(spark, text, items, window_words).alias("hits")).where("size(hits.starts) > 0")
+        added.append(materialize(hits.select(_ROW, "hits.starts", "hits.ends", "hits.items"), "benchmark-hits"))
+    if not added:
+        return found
+    together = lambda name: F.flatten(F.collect_list(name)).alias(f"__{name}")
+    more = reduce(DataFrame.unionByName, added).groupBy(_ROW).agg(*map(together, ("starts", "ends", "items")))
+    both = lambda name: F.concat(F.col(out_col)[name], F.coalesce(f"__{name}", F.array().cast("array<string>" if name == "items" else "array<int>")))
+    merged = F.struct(F.col(out_col)["n_words"].alias("n_words"), both("starts").alias("starts"), both("ends").alias("ends"),
+                      F.array_sort(F.array_distinct(both("items"))).alias("items"))
+    return found.join(more, _ROW, "left").withColumn(out_col, merged).select(*docs.columns, out_col)
 
 
 @arrow_udf(LongType())

@@ -3,9 +3,9 @@
 Markup is stripped into one line per block element.  The text lengths of a
 sliding window of lines surge where the article starts and dive where it ends;
 the lines between are kept, in every such region.  Lines of parts that are never article text (menus,
-footers, adverts, forms and the like) count as empty, and the regions are widened
-to the element that holds them all, so short first and last paragraphs stay.  A part
-known only by its class, id or role isn't trusted to be boilerplate if it holds
+footers, adverts and the like) and lines that are mostly links count as empty, and the regions are widened
+to the element that holds them all, so short first and last paragraphs stay.  A form, or a part
+known only by its class, id or role, isn't trusted to be boilerplate if it holds
 the page's article or most of its text.
 """
 
@@ -27,6 +27,9 @@ from merchantlens.llm.common import read_table
 WINDOW_LINES = 3
 # Characters in a window at which an article can start.
 SURGE_CHARS = 60
+# So many lines of links in a row are a menu.
+MENU_LINES = 3
+COPYRIGHT = ("\u00a9", "Copyright ")
 
 # Attributes of a tag; quotes count only after an equals sign.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
@@ -41,12 +44,14 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold article text.
-BOILERPLATE = frozenset("nav header footer aside form button select menu dialog head".split())
+BOILERPLATE = frozenset("nav header footer aside button select menu dialog head".split())
 # Words in class, id or role that mark other boilerplate.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
     "consent disqus footer form header masthead menu nav navbar navigation newsletter notice notices popup promo promoted related "
     "replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# "related" marks links to other pages if nothing or one of these follows, not a chapter on related work.
+RELATED = frozenset("articles box content entries items links list news pages posts products reading stories topics".split())
 # Those of readers' comments, which can be longer than the article.
 COMMENT_NAMES = frozenset("comment comments disqus replies".split())
 # A name that starts like this ("has-sidebar") tells of a part elsewhere on the page.
@@ -57,59 +62,101 @@ CONTAINERS = frozenset("article body div footer aside header main nav section ta
 
 @dataclass(slots=True)
 class Line:
-    """Text of one block, the elements that hold it (outermost first), and whether it can be article text."""
+    """Text of one block, how much of it is links, the innermost element that holds it, and whether it can be article text."""
 
     text: str
-    path: tuple[int, ...]
-    article: bool
+    linked: int
+    element: int
+    article: bool = True
 
 
-def page_lines(page: str) -> list[Line]:
-    """Non-empty lines of a page in order."""
-    lines, text, at, number = [], [], 0, 0
-    stack: list[tuple[str, int, bool]] = []  # open block elements: name, number, boilerplate by its tag
-    named: dict[int, bool] = {}  # elements that only a name marks as boilerplate, and whether as comments
-    articles: list[tuple[str, int, set[int]]] = []  # article and main elements: name, number, elements around
+class Elements:
+    """Block elements in the order in which they open; 0 is the page.
+
+    An element holds those from its own number to ``last``.
+    """
+
+    def __init__(self):
+        self.parent, self.last, self.barred = [0], [0], [False]
+        self.named: dict[int, bool] = {}  # elements that only a name marks as boilerplate, and whether as comments
+        self.articles: list[tuple[str, int]] = []  # article and main elements
+
+    def open(self, parent: int, barred: bool) -> int:
+        self.parent.append(parent)
+        self.last.append(len(self.last))
+        self.barred.append(barred or self.barred[parent])
+        return len(self.last) - 1
+
+    def above(self, elements: list[int]) -> set[int]:
+        """All elements that hold one of ``elements``."""
+        found: set[int] = set()
+        for element in elements:
+            while element and (element := self.parent[element]) and element not in found:
+                found.add(element)
+        return found
+
+
+def page_lines(page: str) -> tuple[list[Line], Elements]:
+    """Non-empty lines of a page in order, and its block elements."""
+    lines, text, at, linked, in_link = [], [], 0, 0, False
+    elements, stack, opened = Elements(), [], Counter()  # the stack holds name and number of open elements
 
     def close_line() -> None:
+        nonlocal linked
         words = " ".join(html.unescape("".join(text)).split())
         if words:
-            lines.append(Line(words, tuple(n for _, n, _ in stack), not any(b for _, _, b in stack)))
+            lines.append(Line(words, linked, stack[-1][1] if stack else 0))
         text.clear()
+        linked = 0
+
+    def close_from(depth: int) -> None:
+        for name, number in stack[depth:]:
+            opened[name] -= 1
+            elements.last[number] = len(elements.last) - 1
+        del stack[depth:]
 
     for tag in _MARKUP.finditer(page):
         text.append(page[at:tag.start()])
+        linked += len(text[-1].strip()) if in_link else 0
         at = tag.end()
         kind, name = tag[2], (tag[3] or "").lower()
         if not name:
             continue
-        marks = _marks(tag[4])
-        if name in INLINE and not marks:
+        if name in INLINE:
+            if name == "a":
+                in_link = not kind
             if name == "br":
                 text.append(" ")
-            if not (kind and stack and stack[-1][0] == name):
-                continue
+            continue
         close_line()
         if kind:
-            depth = next((i for i in reversed(range(len(stack))) if stack[i][0] == name), None)
+            depth = next((i for i in reversed(range(len(stack))) if stack[i][0] == name), None) if opened[name] else None
             if depth is not None and (name in CONTAINERS or not any(s[0] in CONTAINERS for s in stack[depth + 1:])):
-                del stack[depth:]
+                close_from(depth)
         elif name not in EMPTY and not tag[4].endswith("/"):
             if name in ("p", "li", "dt", "dd", "option") and stack and stack[-1][0] == name:
-                stack.pop()
-            number += 1
+                close_from(len(stack) - 1)
+            marks = _marks(tag[4])
+            number = elements.open(stack[-1][1] if stack else 0, name in BOILERPLATE)
             if name == "main" or name == "article" and not marks:
-                articles.append((name, number, {n for _, n, _ in stack}))
-            elif marks and name not in ("html", "body", "article"):
-                named[number] = marks <= COMMENT_NAMES
-            stack.append((name, number, name in BOILERPLATE))
+                elements.articles.append((name, number))
+            elif (marks or name == "form") and name not in ("html", "body", "article"):
+                elements.named[number] = bool(marks) and marks <= COMMENT_NAMES
+            stack.append((name, number))
+            opened[name] += 1
     text.append(page[at:])
     close_line()
-    if named:
-        marked = named.keys() - _unmarked(lines, named, articles)
+    close_from(0)
+    for line in lines:
+        line.article = not elements.barred[line.element]
+    if elements.named:
+        marked = elements.named.keys() - _unmarked(lines, elements)
+        inside = [False] * len(elements.parent)
+        for number in range(1, len(inside)):
+            inside[number] = number in marked or inside[elements.parent[number]]
         for line in lines:
-            line.article = line.article and marked.isdisjoint(line.path)
-    return lines
+            line.article = line.article and not inside[line.element]
+    return lines, elements
 
 
 def _marks(attributes: str) -> set[str]:
@@ -117,30 +164,33 @@ def _marks(attributes: str) -> set[str]:
     if "=" not in attributes:
         return set()
     names = [re.split("[^a-z]+", one) for m in _NAMES.finditer(attributes) for one in "".join(m.groups("")).lower().split()]
-    return {word for name in names if name[0] not in PARTS_ELSEWHERE for word in name if word in BOILERPLATE_NAMES}
+    return {word for name in names if name[0] not in PARTS_ELSEWHERE for word, after in zip(name, [*name[1:], ""])
+            if word in BOILERPLATE_NAMES and (word != "related" or not after or after in RELATED)}
 
 
-def _unmarked(lines: list[Line], named: dict[int, bool], articles: list[tuple[str, int, set[int]]]) -> set[int]:
+def _unmarked(lines: list[Line], elements: Elements) -> set[int]:
     """Named elements that hold the page's article or most of its text, so their name tells nothing.
 
     An article much shorter than the longest is a teaser.  Beside an article, an advert can
     have more text than it, so only an element with nearly all text counts, and comments never do.
     """
-    chars, total = Counter(), 0
+    named, chars = elements.named, [0] * len(elements.parent)
     for line in lines:
         if line.article:
-            total += len(line.text)
-            for number in line.path:
-                chars[number] += len(line.text)
-    outer = set().union(*(around for _, _, around in articles))
-    longest = max((chars[number] for name, number, _ in articles if name == "article" or number not in outer), default=0)
-    found = {n for name, number, around in articles if chars[number] and (name == "main" or 2 * chars[number] >= longest)
-             for n in around if n in named}
+            chars[line.element] += len(line.text)
+    for number in range(len(chars) - 1, 0, -1):
+        chars[elements.parent[number]] += chars[number]
+    outer = elements.above([number for _, number in elements.articles])
+    longest = max((chars[number] for name, number in elements.articles if name == "article" or number not in outer), default=0)
+    found = named.keys() & elements.above([number for name, number in elements.articles
+                                           if chars[number] and (name == "main" or 2 * chars[number] >= longest)])
     part = 0.9 if longest else 0.5
-    most = {n for n in named if chars[n] >= SURGE_CHARS and chars[n] > part * total}
+    most = {n for n in named if chars[n] >= SURGE_CHARS and chars[n] > part * chars[0]}
     found |= {n for n in most if not named[n]}
-    marked = named.keys() - found
-    besides = sum(len(line.text) for line in lines if line.article and marked.isdisjoint(line.path))
+    besides, end = chars[0], 0
+    for number in sorted(named.keys() - found):
+        if number > end:  # not inside the one before
+            besides, end = besides - chars[number], elements.last[number]
     return found if longest or besides >= SURGE_CHARS else found | most
 
 
@@ -172,18 +222,32 @@ def article_span(lengths: list[int], window: int = WINDOW_LINES, surge: int = SU
 
 def main_text(page: str | None) -> str:
     """Article text of a page: its blocks in order, joined by an empty line; empty if there is none."""
-    lines = page_lines(page or "")
-    lengths = [len(line.text) if line.article else 0 for line in lines]
-    regions = text_regions(lengths) or [article_span(lengths)]
+    lines, elements = page_lines(page or "")
+    plain = [len(line.text) if line.article and 2 * line.linked <= len(line.text) else 0 for line in lines]
+    regions = text_regions(plain) or [article_span([len(line.text) if line.article else 0 for line in lines])]
     inside = [line for start, end in regions for line in lines[start:end] if line.article]
     if not inside:
         return ""
     # the innermost element that holds all regions also holds their short neighbours
-    shared = inside[0].path[:-1] if len(inside) == 1 else inside[0].path
-    for line in inside:
-        while line.path[:len(shared)] != shared:
-            shared = shared[:-1]
-    return "\n\n".join(line.text for line in lines if line.article and line.path[:len(shared)] == shared)
+    shared = elements.parent[inside[0].element] if len(inside) == 1 else inside[0].element
+    first, last = min(line.element for line in inside), max(line.element for line in inside)
+    while shared and not shared <= first <= last <= elements.last[shared]:
+        shared = elements.parent[shared]
+    start, end = _without_edges(lines, regions[0][0], regions[-1][1])
+    return "\n\n".join(line.text for line in lines[start:end] if line.article and (not shared or shared <= line.element <= elements.last[shared]))
+
+
+def _without_edges(lines: list[Line], start: int, end: int) -> tuple[int, int]:
+    """Lines around the regions up to the nearest menu (several lines of links in a row) or copyright line on each side."""
+    def border(line: Line, others: list[Line]) -> bool:
+        links = [2 * one.linked > len(one.text) for one in (line, *others)]
+        return len(links) == MENU_LINES and all(links) or line.text.startswith(COPYRIGHT)
+
+    low = next((i + 1 for i in range(start - 1, -1, -1) if border(lines[i], lines[max(0, i - MENU_LINES + 1):i])), 0)
+    high = next((i for i in range(end, len(lines)) if border(lines[i], lines[i + 1:i + MENU_LINES])), len(lines))
+    while high > start + 1 and (not lines[high - 1].article or lines[high - 1].text.startswith(COPYRIGHT)):
+        high -= 1
+    return low, high
 
 
 @arrow_udf(StringType())

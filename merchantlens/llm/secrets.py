@@ -87,7 +87,11 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     hits = [(number, end + 1 - length) for end, (number, length) in _KEYWORDS.iter(raw.lower().decode())]
     # a hexadecimal run has no keyword of its own: its keyword is 32 characters of the right class
     if RULES[2].keywords[0].encode() in (classes := raw.translate(_HEX_RUNS)):
-        hits += [(2, len(raw[:m.start()].decode())) for m in re.finditer(rb"x{32,}", classes)]
+        at = start = 0  # of the run before, in bytes and in code points
+        for run in re.finditer(rb"x{32,}", classes):
+            start += len(raw[at:run.start()].decode())
+            at = run.start()
+            hits.append((2, start))
     found, ends = [], [0] * len(RULES)
     for number, start in sorted(hits):
         if start >= ends[number] and (match := RULES[number].pattern.match(text, start)):

@@ -88,16 +88,22 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     included: texts without words share fingerprint zero and are one group.  Rows
     whose id is null are grouped too but never name a group.  Other columns are ignored.
     """
-    prints = materialize(docs.select(F.col(id_col).alias("id"),
+    return _grouped(docs, id_col, text_col, shingle_words, max_distance).select(
+        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int) -> DataFrame:
+    """Per row ``id``, ``text_key`` (hash of the text), ``print``, ``component_id``, and ``component``, the fingerprint that names its group."""
+    prints = materialize(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
                                      fingerprint_column(F.col(text_col), shingle_words).alias("print")), "fingerprints")
     distinct = materialize(prints.groupBy("print").agg(F.min("id").alias("rep")), "distinct-fingerprints")
     links = similar_fingerprints(distinct.select("print"), max_distance)
     groups = connected_components(links)
     lowest = (groups.join(distinct, F.col("node") == F.col("print")).groupBy("component").agg(F.min("rep").alias("lowest")))
-    linked = groups.join(lowest, "component").select(F.col("node").alias("print"), "lowest")
-    named = distinct.join(linked, "print", "left").select("print", F.coalesce("lowest", "rep").alias("component_id"))
-    return prints.join(named, "print").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    linked = groups.join(lowest, "component").select(F.col("node").alias("print"), "lowest", "component")
+    named = distinct.join(linked, "print", "left").select("print", F.coalesce("lowest", "rep").alias("component_id"),
+                                                          F.coalesce("component", "print").alias("component"))
+    return prints.join(named, "print")
 
 
 def similar_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -263,10 +269,13 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Of rows that repeat a ``doc_id`` one stays.  Rows without a ``doc_id`` can't be
-    named as the copy of another and all stay.
+    Texts that aren't near copies all stay, even under one ``doc_id``; of near copies under one id the
+    text with the smallest hash stays, once.  Rows without a ``doc_id`` can't be named as the copy of
+    another and all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
-    first = groups.where(F.col("component_id") == F.col("doc_id")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    groups = _grouped(docs, "doc_id", "text", shingle_words, max_distance).where("id is not null")
+    first = groups.groupBy("component").agg(F.min(F.struct("id", "text_key")).alias("first")).select(
+        F.col("first.id").alias("doc_id"), F.col("first.text_key").alias("__text_key")).distinct()
+    kept = (docs.withColumn("__text_key", F.xxhash64("text")).join(first, ["doc_id", "__text_key"], "left_semi")
+            .dropDuplicates(["doc_id", "__text_key"]).select(*docs.columns))
     return kept.unionByName(docs.where(F.col("doc_id").isNull()))

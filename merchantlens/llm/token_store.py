@@ -61,7 +61,7 @@ class WordEncoder(dict):
     The tokenizer never joins a character with white space that follows it, so a
     text cut before each white-space run gives the same ids piece by piece.  A word
     stands for itself after one space, unless it starts with white space of its own.
-    Names of special tokens in a text are ordinary text.
+    Texts that name a special token are encoded as a whole, as the tokenizer finds those first.
     """
 
     def __init__(self, path: str):
@@ -69,7 +69,7 @@ class WordEncoder(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.merges = self.tokenizer.model
         self.endings: dict[str, bytes] = {}
 
@@ -84,8 +84,10 @@ class WordEncoder(dict):
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        pieces = map(self._pieces, texts)
-        return [b"".join([self._ids(head), *map(self.__getitem__, words)]) for head, words in pieces]
+        return [self._ids(text) if text and any(name in text for name in self.special) else self._joined(*self._pieces(text)) for text in texts]
+
+    def _joined(self, head: str, words: list[str]) -> bytes:
+        return b"".join([self._ids(head), *map(self.__getitem__, words)])
 
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(string.punctuation)

@@ -1,5 +1,7 @@
 """Benchmark hits against a search of every window at every place."""
 
+from pyspark.sql import functions as F
+
 from merchantlens.llm import decontamination as dc
 
 ITEM = "the quick brown fox jumps over the lazy dog and then sleeps all day long"
@@ -25,12 +27,19 @@ def test_hits_equal_plain_search(spark):
     docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, items string")
     table = spark.createDataFrame(items, "item_id string, text string")
     for words_per_pass in (dc.WORDS_PER_PASS, 3):
-        found = None
-        for part in dc.benchmark_passes(table, words_per_pass=words_per_pass):
-            scan = dc.hits_column(spark, docs["text"], part)
-            found = scan if found is None else dc._both(found, scan)
-        rows = docs.withColumn("h", found).select("doc_id", "h.n_words", dc.covered_words("h.starts", "h.ends").alias("n"), "h.items").collect()
-        assert {r.doc_id: (r.n_words, r.n, r["items"]) for r in rows} == {i: plain_hits(t, items) for i, t in enumerate(texts)}
+        hits = dc.benchmark_hits(docs, table, words_per_pass=words_per_pass)
+        assert hits.columns == [*docs.columns, "benchmark_hits"]
+        rows = hits.select("doc_id", "benchmark_hits.*").select("doc_id", "n_words", dc.covered_words("starts", "ends").alias("n"), F.col("items").alias("found")).collect()
+        assert {r.doc_id: (r.n_words, r.n, r.found) for r in rows} == {i: plain_hits(t, items) for i, t in enumerate(texts)}
+
+
+def test_many_passes(spark):
+    """A benchmark of fifty times the words that one pass takes."""
+    items = [(str(n), " ".join(f"w{n}x{i}" for i in range(12))) for n in range(50)]
+    docs = spark.createDataFrame([(n, f"so {items[n][1]} and {items[(n + 7) % 50][1]}" if n % 2 else "clean") for n in range(50)], "doc_id long, text string")
+    hits = dc.benchmark_hits(docs, spark.createDataFrame(items, "item_id string, text string"), words_per_pass=12)
+    got = {r.doc_id: r["items"] for r in hits.select("doc_id", "benchmark_hits.items").collect()}
+    assert got == {n: sorted([str(n), str((n + 7) % 50)]) if n % 2 else [] for n in range(50)}
 
 
 def test_clean_documents_stay(spark):

@@ -59,6 +59,16 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(firsts)
 
 
+def test_different_texts_under_one_id_stay(spark):
+    words = " ".join(f"word{n}" for n in range(60))
+    rows = [(1, words, None, ""), (1, words.upper(), None, ""), (1, "quite another text", None, ""), (2, words, None, ""), (3, "quite another text", None, ""), (1, words, None, "")]
+    for order in (rows, rows[::-1]):
+        kept = keep_one_per_group(spark.createDataFrame(order, SCHEMA).repartition(3)).collect()
+        assert len(kept) == 2 and {r.doc_id for r in kept} == {1} and {r.text.lower() for r in kept} == {words, "quite another text"}
+        assert order is rows or [r.text for r in sorted(kept)] == first
+        first = [r.text for r in sorted(kept)]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_groups(empty).count() == 0 and keep_one_per_group(empty).count() == 0

@@ -1,5 +1,7 @@
 """Article text of small pages made up for the test."""
 
+import time
+
 from merchantlens.llm.html_text import article_span, main_text, main_text_column
 
 LONG = "A sentence that is long enough to be the body of an article, more or less."
@@ -49,3 +51,24 @@ def test_pages_without_an_article(spark):
 def test_region_between_surge_and_dive():
     assert article_span([5, 0, 0, 0, 90, 2, 80, 0, 0, 0, 70]) == (4, 7)
     assert article_span([0, 3, 0, 4]) == (1, 4) and article_span([]) == (0, 0)
+
+
+def test_forms_marked_words_and_sections_are_kept():
+    assert main_text(f"<body><form><div><h1>T</h1><p>{LONG}</p><p>End.</p></div><input></form></body>") == f"T\n\n{LONG}\n\nEnd."
+    body = (f"<article><p>{LONG} The <span class='search-term'>copper price</span> rose.</p><pre><i class='comment'># x</i> = 1</pre>"
+            f"<section id='related-work'><h2>Before</h2><p>{LONG}</p></section><div class='related-posts'><p>{LONG}</p></div></article>")
+    assert main_text(page(body)) == f"{LONG} The copper price rose.\n\n# x = 1\n\nBefore\n\n{LONG}"
+
+
+def test_unnamed_menus_and_copyright_lines_go():
+    menu = "<ul>" + "".join(f"<li><a href='/{n}'>A longer title of page {n}</a></li>" for n in range(9)) + "</ul>"
+    assert main_text(f"<body>{menu}<h1>Title</h1><p>{LONG}</p><p>See <a href='/'>this</a>.</p>{menu}<p>&copy; me</p></body>") == f"Title\n\n{LONG}\n\nSee this."
+
+
+def test_work_grows_with_the_page():
+    took = []
+    for n in (20_000, 40_000):
+        start = time.process_time()
+        assert main_text("<div>x " * n + LONG).endswith(LONG)
+        took.append(time.process_time() - start)
+    assert took[1] < 4 * took[0]

@@ -9,14 +9,13 @@ from tokenizers import Tokenizer
 from merchantlens.llm import token_store as ts
 
 # made-up texts with every kind of white space, symbols and scripts that could move a cut
-TEXTS = ["Hello world, it's fine.", "a  b", " lead", "trail ", "a\n\nb\n", "x \ny", "tab\tb c", "é à\xa0ü", "a\x1cb !\x1c c", "<|endoftext|> hi",
+TEXTS = ["Hello world, it's fine.", "a  b", " lead", "trail ", "a\n\nb\n", "x \ny", "tab\tb c", "é à\xa0ü", "a\x1cb !\x1c c", "<|endoftext|> hi", "end <|endoftext|>\n<|endoftext|>x  y",
          "'tis don't we'll", "１ 2\n3", "𝔸 b\n\n c", "", None, "ǆ ʰa ªb", "word," * 3, "zz " * 30_000, "日本 語。 次"]
 
 
 def test_words_encode_like_whole_texts():
     encoder = ts.WordEncoder(ts.default_tokenizer())
     plain = Tokenizer.from_file(ts.default_tokenizer())
-    plain.encode_special_tokens = True
     for _ in range(2):  # new words, then remembered ones
         for text, ids in zip(TEXTS, encoder.encode(TEXTS)):
             assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids, text
@@ -40,7 +39,6 @@ def test_documents_round_trip(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int")
     got = sorted(ts.token_ids(docs).collect(), key=lambda r: r.start)
     plain = Tokenizer.from_file(ts.default_tokenizer())
-    plain.encode_special_tokens = True
     at = 0
     for row, (doc_id, text, _) in zip(got, sorted(rows, key=lambda r: (r[0] is not None, r[0])), strict=True):
         ids = np.array(plain.encode(text or "", add_special_tokens=False).ids + [ts.END_ID], "<u4")
