@@ -37,6 +37,13 @@ def next_month(value) -> dt.date:
     return dt.date(d.year + (d.month == 12), d.month % 12 + 1, 1)
 
 
+def add_months(value, months: int) -> dt.date:
+    """First day of the month ``months`` after (before, if negative) that of ``value``."""
+    d = as_date(value)
+    year, month = divmod(d.year * 12 + d.month - 1 + months, 12)
+    return dt.date(year, month + 1, 1)
+
+
 def in_months(c, first, last) -> Column:
     """Half-open range test [first month, month after last) that the parquet reader can push down."""
     return (_col(c) >= month_literal(first)) & (_col(c) < F.lit(next_month(last)))

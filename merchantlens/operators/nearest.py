@@ -22,15 +22,14 @@ _GROUP = ("_subset", "_key")
 
 def _nearest_along(cells: DataFrame, line: Sequence[str], number: str, weight: str, others_only: bool) -> Column:
     """Cheapest donor from any cell of the same ``line``, its cost raised by ``weight`` per step of ``number``."""
-    order = Window.partitionBy(*line).orderBy(number)
-    step = int(others_only)
-
-    def best(sign: int, frame) -> Column:
+    def best(sign: int) -> Column:
+        order = F.col(number) if sign > 0 else F.desc(number)
+        frame = Window.partitionBy(*line).orderBy(order).rangeBetween(Window.unboundedPreceding, -int(others_only))
         level = sign * F.col(weight) * F.col(number)
         found = F.min(F.when(F.col("_best").isNotNull(), F.struct((F.col("_best.cost") - level).alias("cost"), F.col("_best.donor").alias("donor")))).over(frame)
         return F.when(found.isNotNull(), F.struct((found["cost"] + level).alias("cost"), found["donor"].alias("donor")))
 
-    return F.least(best(1, order.rangeBetween(Window.unboundedPreceding, -step)), best(-1, order.rangeBetween(step, Window.unboundedFollowing)))
+    return F.least(best(1), best(-1))
 
 
 def nearest_donors(recipients: DataFrame, donors: DataFrame, block: Sequence[str], equal: Sequence[str], distances: Mapping[str, str],

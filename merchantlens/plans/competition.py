@@ -20,24 +20,24 @@ Scale notes
   terminal's changes in one task).
 * ``bank_codes`` is a fixed dictionary (it does not grow with the data), the
   only input broadcast by hint, and only after its row count is checked.
-* Principal bank: all flows are repartitioned once by document; the per-bank
-  month maps, the per-document row and the month grid all reuse that
-  partitioning, so the job shuffles its large side once.  Each (document,
-  month) row picks its bank from the document's bank list in place, so no
-  (document, bank, month) rows are materialised; a document's row is bounded
-  by banks x months, so a hot document cannot blow up a task.
+* Principal bank: all flows are repartitioned once by document; the monthly
+  values per bank and the per-document row reuse that partitioning, so the
+  job shuffles its large side once.  Trailing sums are taken along the values,
+  and only the winning bank of each month becomes a row; a document's row is
+  bounded by banks x months, so a hot document cannot blow up a task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchantlens.functions.ids import canonical_document, is_head_office
-from merchantlens.functions.months import month_literal, month_of, months_between_list, parse_month_text
+from merchantlens.functions.months import add_months, month_literal, month_of, months_between_list, parse_month_text
 from merchantlens.functions.text import norm_label
 from merchantlens.operators.agg import safe_ratio
 from merchantlens.operators.joins import small_dimension
@@ -49,6 +49,7 @@ PANEL_FIRST_MONTH = dt.date(2023, 1, 1)
 PANEL_LAST_MONTH = dt.date(2025, 11, 1)
 QUARTER_END_MONTHS = (3, 6, 9, 12)
 CAPTURE_MONTHS = 6
+TRAILING_MONTHS = 3
 
 
 # ---------------------------------------------------------------------------
@@ -236,27 +237,23 @@ def bank_flows(lake: Lake) -> DataFrame:
 def build_principal_bank(lake: Lake) -> DataFrame:
     flows = bank_flows(lake)
     months = flows.agg(F.sort_array(F.collect_set("month"))).first()[0]  # one row: the calendar of the data
-    month_array = F.array(*[F.lit(m) for m in months]) if months else F.array().cast("array<date>")
+    months = months or [PANEL_FIRST_MONTH]
+    place = {month: i for i, month in enumerate(months)}
 
     by_doc = flows.where(is_head_office("document")).repartition("document")
-    # one row per document: each bank's month -> value map (banks come from the fixed dictionary and
-    # months from a bounded calendar, so a document's row is bounded however much it trades)
-    pair_months = (by_doc.groupBy("document", "bank", "month").agg(F.sum("value").alias("value"))
-                   .groupBy("document", "bank")
-                   .agg(F.map_from_entries(F.collect_list(F.struct("month", "value"))).alias("values")))
-    per_doc = pair_months.groupBy("document").agg(F.collect_list(F.struct("bank", "values")).alias("pairs"))
-    grid = per_doc.select("document", "pairs", F.explode(month_array).alias("month"))
-
-    def at(pair, offset: int):
-        return F.coalesce(F.try_element_at(pair["values"], F.add_months(F.col("month"), -offset)), F.lit(0.0))
-
-    # per (document, month): every bank's trailing flow, the smallest (-trailing, bank) wins
-    candidates = F.transform("pairs", lambda p: F.struct(
-        (-(at(p, 0) + at(p, 1) + at(p, 2))).alias("neg"), p["bank"].alias("bank"),
-        at(p, 0).alias("value_month"), (at(p, 0) + at(p, 1) + at(p, 2)).alias("trailing_3m")))
-    best = grid.select("document", "month", F.array_min(candidates).alias("best"),
-                       F.size("pairs").cast("int").alias("n_banks"))
-    best = best.select("document", "month", "best.bank", "n_banks", "best.value_month", "best.trailing_3m")
+    # one value per month of the calendar and bank (banks come from the fixed dictionary and months from a bounded
+    # calendar, so a document's row is bounded however much it trades)
+    values = by_doc.groupBy("document", "bank").agg(F.array(*[
+        F.coalesce(F.sum(F.when(F.col("month") == F.lit(m), F.col("value"))), F.lit(0.0)) for m in months]).alias("values"))
+    # the calendar may have gaps, so the months before are looked up here and not by position
+    earlier = [[place.get(add_months(m, -k)) for k in range(TRAILING_MONTHS)] for m in months]
+    trailing = F.array(*[reduce(add, [F.get("values", F.lit(i)) for i in slots if i is not None]) for slots in earlier])
+    per_doc = values.withColumn("trailing", trailing).groupBy("document").agg(F.collect_list(F.struct("bank", "values", "trailing")).alias("pairs"))
+    # per month the bank with the smallest (-trailing, bank)
+    winners = F.transform(F.sequence(F.lit(0), F.lit(len(months) - 1)), lambda i: F.array_min(F.transform("pairs", lambda p: F.struct(
+        (-F.get(p["trailing"], i)).alias("neg"), p["bank"].alias("bank"), F.get(p["values"], i).alias("value_month"), F.get(p["trailing"], i).alias("trailing_3m")))))
+    best = per_doc.select("document", F.size("pairs").alias("n_banks"), F.posexplode(winners).alias("place", "best")).select(
+        "document", F.get(F.array(*map(F.lit, months)), F.col("place")).alias("month"), "best.bank", "n_banks", "best.value_month", "best.trailing_3m")
     flags = (lake.read("merchant_months", "document", "reference_month", "acquirer_a_active_30d",
                        "acquirer_b_active_30d")
              .withColumn("month", month_of("reference_month")).drop("reference_month"))
