@@ -25,6 +25,8 @@ WEIGHTS = (1.0, 2.0, 3.0)
 TOLERANCE = 1e-9
 # Share of its source's target from which on a document is rounded before the others.
 LARGE = 0.005
+# A source of at most so many documents takes the copies that come nearest to its target, found by trying all.
+FEW = 5
 # Ranges into which documents of equal source and size are split for counting.
 SALTS = 4096
 
@@ -35,16 +37,16 @@ def words_in(text):
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
-    """``source``, ``source_size`` and ``target``: all tokens shared among the sources by weight.
+    """``source``, ``source_size``, ``documents`` and ``target``: all tokens shared among the sources by weight.
 
     Sources take the weights in code-point order, null last, repeating.  A target
     stops at ``max_copies`` times the source's tokens; what it can't take is shared
     among the others by weight until none is above.  One row per source is ranked
     in one task: a mix has as many sources as people gave weights for.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weighed = totals.select("source", "source_size", F.element_at(F.array(*map(F.lit, weights)),
+    weighed = totals.select("source", "source_size", "documents", F.element_at(F.array(*map(F.lit, weights)),
                                                                   (place % len(weights) + 1).cast("int")).alias("weight"),
                             (F.col("source_size") * max_copies).cast("double").alias("most"))
     # In order of the level at which a source is full, a source is full if the level that the rest would reach is above its own.
@@ -54,7 +56,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_c
     rest = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
     leveled = weighed.select("*", ((F.sum("source_size").over(Window.partitionBy()) - taken) / rest).alias("level"))
     level = F.max(F.when(full_at > F.col("level"), F.col("level"))).over(Window.partitionBy())
-    return leveled.select("source", "source_size", F.coalesce(F.least("most", F.col("weight") * level), "most").alias("target"))
+    return leveled.select("source", "source_size", "documents", F.coalesce(F.least("most", F.col("weight") * level), "most").alias("target"))
 
 
 def balanced_rates(targets: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -70,18 +72,18 @@ def balanced_rates(targets: DataFrame, tolerance: float = TOLERANCE) -> DataFram
         duals = materialize(duals, "duals")
         error = duals.agg(F.max(F.abs(current / F.col("target") - 1))).first()[0]
         if error is None or error <= tolerance:
-            return duals.select("source", "source_size", "target", F.coalesce(F.exp("dual"), F.lit(0.0)).alias("rate"))
+            return duals.select("source", "source_size", "documents", "target", F.coalesce(F.exp("dual"), F.lit(0.0)).alias("rate"))
         duals = duals.withColumn("dual", F.col("dual") + (F.col("target") - current) / current)
 
 
-def copies_to_take(sizes: DataFrame, rates: DataFrame) -> DataFrame:
+def copies_to_take(sizes: DataFrame, rates: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
     """``sizes`` (``key``, ``source``, ``size``, others) with its source's columns and whole ``copies``.
 
     A rate's whole part is taken by every document.  The fraction is given out evenly
     along the source's documents in order of size.  Documents above ``LARGE`` of their
     source's target come first, and the rate of the others makes up for what their
     rounding missed.  Ranks are put together from counts of small ranges, so no task
-    sees a whole source; rows with equal ``key`` get equal copies.
+    sees a whole source; rows with equal ``key`` get equal copies.  Sources of few documents take the best of all choices.
     """
     group = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("group")
     rows = sizes.select("*", group, F.pmod("key", F.lit(SALTS)).alias("salt"))
@@ -92,7 +94,7 @@ def copies_to_take(sizes: DataFrame, rates: DataFrame) -> DataFrame:
     starts = ranges.select("group", "size", "salt", F.coalesce(
         F.sum("n").over(before.partitionBy("group", "size").orderBy("salt")), F.lit(0)).alias("earlier")).join(classes, ["group", "size"])
     place = F.rank().over(Window.partitionBy("group", "size", "salt").orderBy("key")) + F.col("earlier") + F.col("smaller")
-    known = small_dimension(rates.select(group, "source_size", "target", "rate"))
+    known = small_dimension(rates.select(group, "source_size", "documents", "target", "rate"))
     placed = (rows.join(starts, ["group", "size", "salt"]).withColumn("place", place).drop("salt", "earlier", "smaller")
               .join(known, "group").withColumn("large", F.col("size") > LARGE * F.col("target")))
     placed = materialize(placed, "places")
@@ -104,7 +106,27 @@ def copies_to_take(sizes: DataFrame, rates: DataFrame) -> DataFrame:
     mended = F.least(F.greatest(mended, F.lit(0.0)), F.ceil(F.round("rate", 9)).cast("double"))
     small = (placed.where("not large").join(small_dimension(known.join(taken, "group", "left").select("group", mended.alias("mended"))), "group")
              .withColumn("copies", _rounded("mended")).drop("mended"))
-    return large.unionByName(small).drop("group", "place", "rate", "large")
+    rounded = large.unionByName(small)
+    tried = small_dimension(_nearest_copies(placed.where(F.col("documents") <= FEW), max_copies))
+    return (rounded.join(tried, ["group", "key"], "left").withColumn("copies", F.coalesce("tried", "copies"))
+            .drop("group", "place", "rate", "large", "documents", "tried"))
+
+
+def _nearest_copies(rows: DataFrame, max_copies: int) -> DataFrame:
+    """``tried`` copies per ``group`` and ``key`` of small sources: those whose words come nearest to the target.
+
+    Of equally near choices the one nearest to the rates is taken.  A choice is a number with one digit per document.
+    """
+    base = max_copies + 1
+    docs = (rows.groupBy("group", "target", "rate", "key").agg(F.sum("size").alias("words")).groupBy("group", "target", "rate")
+            .agg(F.array_sort(F.collect_list(F.struct("key", "words"))).alias("docs")))
+    copies = lambda choice, place: F.pmod(F.floor(choice / F.pow(F.lit(base), place)), F.lit(base))
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+    rated = F.transform(F.sequence(F.lit(0), F.pow(F.lit(base), F.size("docs")).cast("int") - 1), lambda choice: F.struct(
+        F.round(F.abs(F.col("target") - total(F.transform("docs", lambda d, i: (d["words"] * copies(choice, i)).cast("double")))), 6).alias("missed"),
+        total(F.transform("docs", lambda d, i: F.abs(copies(choice, i) - F.col("rate")))).alias("moved"), choice.alias("choice")))
+    chosen = docs.select("group", "docs", F.array_min(rated)["choice"].alias("choice"))
+    return chosen.select("group", F.inline(F.transform("docs", lambda d, i: F.struct(d["key"].alias("key"), copies(F.col("choice"), i).alias("tried")))))
 
 
 def _rounded(rate: str):
@@ -123,7 +145,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int =
     """
     sizes = materialize(docs.select(_row_key().alias("key"), "doc_id", "source", words_in(F.col("text")).alias("size")), "sizes")
     rates = balanced_rates(source_targets(sizes, weights, max_copies))
-    return copies_to_take(sizes, rates)
+    return copies_to_take(sizes, rates, max_copies)
 
 
 def _row_key():

@@ -2,8 +2,9 @@
 
 Terms that mark labelled toxic documents form a trie.  A Levenshtein automaton
 for one edit runs over the trie, so one pass over a word finds every term it is
-or misspells.  The words around a match tell abuse from quotation, and a small
-logistic model turns a document's matches into a probability.
+or misspells.  The text around a match tells abuse from quotation, and a small
+logistic model turns a document's matches into a probability.  What a quoted match
+still counts is learned with it.
 """
 
 from __future__ import annotations
@@ -30,15 +31,22 @@ TRAINING_ROWS = 50_000
 TERM_EVIDENCE = 16.0
 # Shorter terms are only matched exactly.
 FUZZY_LENGTH = 5
-# Words on each side of a match that are read as its context.
-CONTEXT_WORDS = 6
-# Part of a match's weight that stays if it is quoted or reported, and if it is misspelled.
-QUOTED, MISSPELLED = 0.2, 0.8
+# Words before a match in which a noun like "word" tells that it is only mentioned.
+CONTEXT_WORDS = 3
+# Verbs that report the word right after them.
+_REPORTING = frozenset("said says wrote quoted quote called reported dit sagte dijo".split())
+# Part of a match's weight that stays if it is misspelled.
+MISSPELLED = 0.8
+# Part that stays if it is quoted or mentioned, unless the labels say otherwise, and the parts that are tried.
+QUOTED, QUOTED_PARTS = 0.2, (0.0, 0.1, 0.2, 0.35, 0.5, 0.75, 1.0)
+# Loss in which a part may be better than ``QUOTED`` by chance.
+QUOTED_EVIDENCE = 2.0
 
 _WORD = re.compile(r"[^\W_]+")
-_QUOTES = re.compile("[\"“”„«»]")
-# Words that introduce someone else's wording.
-_REPORTING = frozenset("said says wrote quoted quote called word term phrase reported according dit mot sagte wort dijo palabra".split())
+# Quotations inside one line, by pairs of marks.
+_QUOTATIONS = re.compile('"[^"\\n]*"|\u201c[^\u201d\\n]*\u201d|\u201e[^\u201c\u201d\\n]*[\u201c\u201d]|\u00ab[^\u00bb\\n]*\u00bb')
+# Nouns for someone's wording.
+_MENTIONS = frozenset("word words term phrase insult mot terme insulte wort begriff ausdruck palabra t\u00e9rmino insulto".split())
 
 
 class _State(dict):
@@ -139,9 +147,10 @@ class ToxicityModel:
     ordinary: frozenset[str]
     matcher: TermMatcher
     logit: np.ndarray = field(default_factory=lambda: np.array([-4.0, 8.0, 0.0]))
+    quoted: float = QUOTED
 
-    def evidence(self, text: str) -> tuple[float, int]:
-        """Summed weight of the matches in context, and the number of words."""
+    def evidence(self, text: str) -> tuple[float, float, int]:
+        """Summed weights of the matches that speak for the text and of the quoted ones, and the number of words."""
         lower = text.lower()
         words = _WORD.findall(lower)
         found = {}
@@ -150,21 +159,21 @@ class ToxicityModel:
             if (hit := match(word)) and word not in self.ordinary:
                 found[word] = self.weights[hit[0]] * (1 if hit[1] else MISSPELLED)
         if not found:
-            return 0.0, len(words)
-        spans = [m.span() for m in _WORD.finditer(lower)]
-        return sum(found[word] * self._context(lower, words, spans, i) for i, word in enumerate(words) if word in found), len(words)
-
-    @staticmethod
-    def _context(text: str, words: list[str], spans: list[tuple[int, int]], at: int) -> float:
-        """Part of a match's weight that its surroundings leave."""
-        low, high = max(0, at - CONTEXT_WORDS), min(len(words) - 1, at + CONTEXT_WORDS)
-        before = text[spans[low][0]:spans[at][0]]
-        quoted = _QUOTES.search(before) and _QUOTES.search(text[spans[at][1]:spans[high][1] + 1])
-        return QUOTED if quoted or not _REPORTING.isdisjoint(words[low:at]) else 1.0
+            return 0.0, 0.0, len(words)
+        quotations = [m.span() for m in _QUOTATIONS.finditer(lower)]
+        sums, passed = [0.0, 0.0], 0
+        for at, word in enumerate(_WORD.finditer(lower)):
+            if word[0] in found:
+                while passed < len(quotations) and quotations[passed][1] <= word.start():
+                    passed += 1
+                inside = passed < len(quotations) and quotations[passed][0] < word.start()
+                before = words[max(0, at - CONTEXT_WORDS):at]
+                sums[inside or not _MENTIONS.isdisjoint(before) or not _REPORTING.isdisjoint(before[-1:])] += found[word[0]]
+        return *sums, len(words)
 
     def features(self, text: str | None) -> tuple[float, float, float]:
-        weight, words = self.evidence(text or "")
-        return 1.0, math.log1p(weight), math.log1p(words) / 10
+        own, quoted, words = self.evidence(text or "")
+        return 1.0, math.log1p(own + self.quoted * quoted), math.log1p(words) / 10
 
     def score(self, text: str | None) -> float:
         """Probability that a text is toxic."""
@@ -225,24 +234,33 @@ def _ordinary_neighbours(counts: DataFrame, matcher: TermMatcher) -> frozenset[s
     return frozenset(row["word"] for row in counts.select("word").mapInArrow(look, "word string").collect())
 
 
-def _fit_weights(model: ToxicityModel, sample: DataFrame, rounds: int = 25, penalty: float = 1e-3) -> ToxicityModel:
-    """Fit the logistic weights by Newton steps on sums over the sample's few distinct features."""
+def _fit_weights(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
+    """Fit the logistic weights, and the part of quoted matches if the labels tell, on the sample's few features."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.array([model.features(text.as_py()) for text in batch.column("text")]).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([*(pa.array(rows[:, i]) for i in (1, 2)), pa.array(np.array(batch.column("label").to_pylist()) == 1)],
-                                             names=["found", "words", "toxic"])
-
-    rows = sample.mapInArrow(measure, "found double, words double, toxic boolean").toPandas()
-    x = np.column_stack([np.ones(len(rows)), rows["found"], rows["words"]])
-    y = rows["toxic"].to_numpy(float)
-    weights = np.zeros(3)
+            rows = np.array([model.evidence(text.as_py()) for text in batch.column("text")], float).reshape(-1, 3)
+            yield pa.RecordBatch.from_arrays([*(pa.array(rows[:, i]) for i in range(3)), pa.array(np.array(batch.column("label").to_pylist()) == 1)],
+                                             names=["own", "quoted", "words", "toxic"])
+
+    rows = sample.mapInArrow(measure, "own double, quoted double, words double, toxic boolean").toPandas()
+    toxic = rows["toxic"].to_numpy(float)
+    fits = {part: _logistic(np.column_stack([np.ones(len(rows)), np.log1p(rows["own"] + part * rows["quoted"]), np.log1p(rows["words"]) / 10]), toxic)
+            for part in (QUOTED_PARTS if rows["quoted"].any() else (QUOTED,))}
+    best = min(fits, key=lambda part: fits[part][1] + QUOTED_EVIDENCE * (part != QUOTED))
+    model.quoted, model.logit = best, fits[best][0]
+    return model
+
+
+def _logistic(x: np.ndarray, y: np.ndarray, rounds: int = 25, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
+    """Weights of a logistic model by Newton steps, and its summed loss."""
+    weights = np.zeros(x.shape[1])
+    chance = lambda: 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        curve = x.T @ (x * (p * (1 - p) / len(y))[:, None]) + penalty * np.eye(3)
+        p = chance()
+        curve = x.T @ (x * (p * (1 - p) / len(y))[:, None]) + penalty * np.eye(len(weights))
         weights = weights + np.linalg.solve(curve, x.T @ (y - p) / len(y) - penalty * weights)
-    model.logit = weights
-    return model
+    p = chance()
+    return weights, -float(np.log(np.where(y == 1, p, 1 - p)).sum())
 
 
 def toxicity_score(model: ToxicityModel, text):

@@ -1,5 +1,7 @@
 """Targets against step-by-step sharing, and how near the taken words come."""
 
+import itertools
+import random
 from collections import defaultdict
 
 import pytest
@@ -49,3 +51,15 @@ def test_sources_meet_their_targets(spark):
 
 def test_empty_table(spark):
     assert mix(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_small_sources_take_the_best_choice(spark):
+    draw = random.Random(2)
+    sizes = {f"s{n:02}": [draw.choice([1, 3, 10, 100, 1000]) for _ in range(n % 5 + 1)] for n in range(20)} | {"s20": [1000, 100, 10]}
+    docs = [(100 * n + i, "w " * size, source) for n, (source, own) in enumerate(sizes.items()) for i, size in enumerate(own)]
+    got = mix(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+    assert len(got) == len(docs)
+    for source, own in sizes.items():
+        rows = [r for r in got if r.source == source]
+        best = min(abs(sum(n * c for n, c in zip(own, copies)) - rows[0].target) for copies in itertools.product(range(4), repeat=len(own)))
+        assert abs(sum(r["size"] * r.copies for r in rows) - rows[0].target) == pytest.approx(best, abs=1e-5), source

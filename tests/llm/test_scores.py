@@ -84,3 +84,21 @@ def test_models_without_labels(spark):
     tails = quality.fit_quality(none).tails(np.array([0.0]))
     assert tails.shape == (1, 1)
     assert quality.features(None)[0].tolist() == quality.features(" ")[0].tolist()
+
+
+def test_quotations_are_told_from_abuse():
+    """Sentences made up for the test."""
+    model = toxicity.ToxicityModel({"idiot": 1.0}, frozenset(), toxicity.TermMatcher({"idiot": True}))
+    for text, quoted in {'"Hi there," you idiot, "and bye"': False, '"you idiot" was written there': True, "I said you are an idiot": False,
+                         "the word idiot is old": True, "\u00abidiot\u00bb": True, 'an "open mark, idiot': False, "idiot": False}.items():
+        assert model.evidence(text)[:2] == ((0.0, 1.0) if quoted else (1.0, 0.0)), text
+
+
+def test_labels_decide_what_quoted_terms_count(spark):
+    """Documents made up for the test: quoted terms are clean in one sample and toxic in the other."""
+    for label in (0, 1):
+        rows = [(f"they are so {w} today {n}", 1) for n in range(60) for w in ("grumlig", "zorpend")]
+        rows += [(f'people wrote "{w}" on wall {n}', label) for n in range(20) for w in ("grumlig", "zorpend")] + [(f"people wrote on wall {n} they are so calm today", 0) for n in range(300)]
+        model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, label int"))
+        assert (model.quoted >= 0.5) == bool(label), model.quoted
+        assert (model.score('it says "grumlig" here') >= 0.5) == bool(label)
