@@ -384,8 +384,7 @@ def winner_size_density_overlap(spark: SparkSession, source_dir: str, points: in
     step = (hi - lo) / (points - 1)
     width = (hi - lo) / bins
     binned = (sizes.withColumn("bin", F.least(F.floor((F.col("size") - lo) / width), F.lit(bins - 1)))
-              .groupBy("winner", "bin").agg(F.count(F.lit(1)).alias("cnt"))
-              .withColumn("center", F.lit(lo) + (F.col("bin") + 0.5) * width)
+              .groupBy("winner", "bin").agg(F.count(F.lit(1)).alias("cnt"), F.avg("size").alias("center"))
               .withColumn("h", F.when(F.col("winner"), F.lit(bandwidth[True])).otherwise(F.lit(bandwidth[False])))
               .withColumn("n", F.when(F.col("winner"), F.lit(n_w)).otherwise(F.lit(n_o))))
     contrib = (binned.select("winner", "cnt", "center", "h", "n", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("pt"))
