@@ -30,8 +30,9 @@ END_ID = 2
 
 # A block is closed with the document that takes it to this many tokens.
 BLOCK_TOKENS = 1 << 20
-# Words whose ids a Python worker remembers, about 200 bytes each.
-REMEMBERED_WORDS = 1_500_000
+# Words whose ids a Python worker remembers, about 200 bytes each, and the length of the longest one it does.
+REMEMBERED_WORDS = 800_000
+REMEMBERED_LENGTH = 64
 # Texts that are tokenised together.
 TEXTS_AT_ONCE = 512
 # Bits between two stored rank counts of a plane.
@@ -43,6 +44,7 @@ _RARE_SPACES = _SPACES.replace("\n", "").replace(" ", "")
 _PIECES = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
 # How byte-level vocabularies write bytes: printable Latin-1 characters stand for themselves, the others follow from 256 on.
 _BYTE_SIGNS = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
+_SPACE_SIGN = chr(_BYTE_SIGNS[ord(" ")])
 # Letters up to here are letters for every version of the split pattern.
 _LAST_LATIN = "\u024f"
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -56,7 +58,7 @@ def default_tokenizer() -> str:
 
 
 class WordEncoder(dict):
-    """Encodes texts with a byte-level BPE tokenizer; as a dictionary, the ids of the words seen so far.
+    """Encodes texts with a byte-level BPE tokenizer; as a dictionary, the ids of the words seen lately.
 
     The tokenizer never joins a character with white space that follows it, so a
     text cut before each white-space run gives the same ids piece by piece.  A word
@@ -71,6 +73,7 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.merges = self.tokenizer.model
+        self.earlier: dict[str, bytes] = {}
         self.endings: dict[str, bytes] = {}
 
     @staticmethod
@@ -82,8 +85,10 @@ class WordEncoder(dict):
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) > REMEMBERED_WORDS // 2:  # words that still occur come back from the earlier half
+            self.earlier = dict(self)
             self.clear()
+            self.endings.clear()
         return [self._ids(text) if text and any(name in text for name in self.special) else self._joined(*self._pieces(text)) for text in texts]
 
     def _joined(self, head: str, words: list[str]) -> bytes:
@@ -91,18 +96,24 @@ class WordEncoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(string.punctuation)
-        if not letters.isalpha() or max(letters) > _LAST_LATIN:
-            ids = self._ids(word if word[0] in _SPACES else " " + word)
-        elif letters == word:  # one piece for the split pattern, so only the merges are left to do
-            ids = np.array([token.id for token in self.merges.tokenize((" " + word).encode().decode("latin-1").translate(_BYTE_SIGNS))], "<u4").tobytes()
-        else:  # punctuation after letters is a piece of its own
-            ending = word[len(letters):]
+        if letters != word and letters.isalpha() and max(letters) <= _LAST_LATIN:
+            ending = word[len(letters):]  # punctuation after letters is a piece of its own
             if ending not in self.endings:
                 self.endings[ending] = self._ids(ending)
-            ids = self[letters] + self.endings[ending]
-        self[word] = ids
+            return self[letters] + self.endings[ending]
+        ids = self.earlier.pop(word, None) or self._word_ids(word)
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = ids
         return ids
 
+    def _word_ids(self, word: str) -> bytes:
+        if not word.isalpha() or max(word) > _LAST_LATIN:
+            return self._ids(word if word[0] in _SPACES else " " + word)
+        # one piece for the split pattern, so only the merges are left to do
+        signs = _SPACE_SIGN + (word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_SIGNS))
+        ids = [token.id for token in self.merges.tokenize(signs)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 

@@ -13,10 +13,12 @@ TEXTS = ["Hello world, it's fine.", "a  b", " lead", "trail ", "a\n\nb\n", "x \n
          "'tis don't we'll", "１ 2\n3", "𝔸 b\n\n c", "", None, "ǆ ʰa ªb", "word," * 3, "zz " * 30_000, "日本 語。 次"]
 
 
-def test_words_encode_like_whole_texts():
+@pytest.mark.parametrize("remembered", [ts.REMEMBERED_WORDS, 8])
+def test_words_encode_like_whole_texts(monkeypatch, remembered):
+    monkeypatch.setattr(ts, "REMEMBERED_WORDS", remembered)
     encoder = ts.WordEncoder(ts.default_tokenizer())
     plain = Tokenizer.from_file(ts.default_tokenizer())
-    for _ in range(2):  # new words, then remembered ones
+    for _ in range(3):  # new words, then remembered ones, then words of the earlier half
         for text, ids in zip(TEXTS, encoder.encode(TEXTS)):
             assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids, text
 
