@@ -293,6 +293,38 @@ def read_documents(tokens: DataFrame) -> DataFrame:
         "doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
 
+def count_tokens(tokens: DataFrame, ids: list[int]) -> DataFrame:
+    """``token_id`` and ``n``: how often each of ``ids`` occurs in the whole table, counted on the bit-planes.
+
+    Ids that never occur have ``n`` 0, unless the table is empty; repeated ids count once.
+    """
+    wanted = sorted(set(ids))
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for raw in batch.column(0):
+                matrix = WaveletMatrix.from_bytes(raw.as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(wanted, pa.int64()), pa.array([matrix.count(i) for i in wanted], pa.int64())],
+                                                 names=["token_id", "n"])
+
+    return tokens.select("matrix").mapInArrow(counts, "token_id long, n long").groupBy("token_id").agg(F.sum("n").alias("n"))
+
+
+def find_token(tokens: DataFrame, token_id: int) -> DataFrame:
+    """``doc_id`` and ``position`` (from 0, inside the document) of every occurrence of a token in the whole table."""
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, lengths, raw in zip(*(batch.column(i) for i in range(3))):
+                found = WaveletMatrix.from_bytes(raw.as_py()).occurrences(token_id)
+                ends = np.cumsum(lengths.values.to_numpy())
+                rows = np.searchsorted(ends, found, side="right")
+                starts = ends - lengths.values.to_numpy()
+                yield pa.RecordBatch.from_arrays([ids.values.take(pa.array(rows)), pa.array(found - starts[rows], pa.int64())],
+                                                 names=["doc_id", "position"])
+
+    return tokens.select("doc_ids", "lengths", "matrix").mapInArrow(places, "doc_id long, position long")
+
+
 def _block_starts(tokens: DataFrame) -> DataFrame:
     """Ids stored before each block: sums over the shards before it and over its shard's earlier blocks."""
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)

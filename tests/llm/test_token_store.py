@@ -47,3 +47,17 @@ def test_documents_round_trip(spark, monkeypatch):
         assert (row.doc_id, row.start, row.n_tokens, row.ids_crc32) == (doc_id, at, len(ids), zlib.crc32(ids))
         at += len(ids)
     assert ts.token_ids(docs.limit(0)).count() == 0
+
+
+def test_tokens_are_counted_and_found_in_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ts, "BLOCK_TOKENS", 50)
+    docs = spark.createDataFrame(list(enumerate(TEXTS * 3)), "doc_id long, text string")
+    tokens = ts.write_tokens(docs, ts.default_tokenizer())
+    plain = Tokenizer.from_file(ts.default_tokenizer())
+    stored = [plain.encode(text or "", add_special_tokens=False).ids + [ts.END_ID] for text in TEXTS * 3]
+    wanted = [ts.END_ID, stored[0][0], stored[18][5], 49_999, ts.END_ID, 10**6]
+    assert {r.token_id: r.n for r in ts.count_tokens(tokens, wanted).collect()} == {i: sum(ids.count(i) for ids in stored) for i in wanted}
+    for token_id in wanted:
+        places = [(doc_id, at) for doc_id, ids in enumerate(stored) for at, found in enumerate(ids) if found == token_id]
+        assert sorted(map(tuple, ts.find_token(tokens, token_id).collect())) == places
+    assert ts.count_tokens(tokens.limit(0), wanted).count() == ts.find_token(tokens.limit(0), ts.END_ID).count() == 0
