@@ -39,6 +39,8 @@ CROSS_SECTION_MONTH = dt.date(2025, 11, 1)
 WINNER_QUANTILE = 0.75
 SIZE_DECILES = 10
 Z_SCALE = 2.0          # z = 2 * (residual - decile mean) / decile sd
+# Residuals of a decile that spread less than this are rounding errors of an exact fit: nobody in it stands out.
+LEAST_SPREAD = 1e-9
 Z_CUT = 1.28
 MIN_MONTHS_FLAGGED = 6
 DENSITY_POINTS = 1000
@@ -263,7 +265,8 @@ def winners_decile_z(spark: SparkSession, source_dir: str) -> DataFrame:
     # decile means and deviations: a partial aggregate (at most SIZE_DECILES rows, so broadcast) joined back,
     # not a window, which would put a tenth of all rows in one task
     stats = fit.rows.groupBy("decile").agg(F.avg("residual").alias("_mean"), F.stddev_samp("residual").alias("_sd"))
-    z = F.lit(Z_SCALE) * F.try_divide(F.col("residual") - F.col("_mean"), F.col("_sd"))
+    spread = F.when(F.col("_sd") > LEAST_SPREAD, F.col("_sd"))
+    z = F.lit(Z_SCALE) * (F.col("residual") - F.col("_mean")) / spread
     scored = fit.rows.join(F.broadcast(stats), "decile").withColumn("z", z)
     per_doc = (scored.groupBy("document", "decile")
                .agg(F.count_if(F.col("z") >= Z_CUT).cast("int").alias("n_high"),

@@ -140,11 +140,11 @@ def test_winner_rules_from_dense_fits(spark, sf001, cohort):
     _, pdf["residual"], _ = _dense_fit(pdf, "log_quantity", slopes, effects)
     by_decile = pdf.groupby("decile")["residual"]
     spread = by_decile.transform("std")
-    z = 2 * (pdf["residual"] - by_decile.transform("mean")) / spread
+    # a decile that the model fits exactly has only rounding errors, so nobody in it stands out
+    z = (2 * (pdf["residual"] - by_decile.transform("mean")) / spread).where(spread > 1e-9, 0.0)
     got = growth.winners_decile_z(spark, sf001).toPandas().set_index("document")
     for column, flag, sign in (("n_high", z >= 1.28, 1), ("n_low", z <= -1.28, -1)):
-        # a decile that the model fits exactly has only rounding errors to standardise
-        sure = (((z * sign - 1.28).abs() > 1e-6) & (spread > 1e-9)).groupby(pdf["document"]).all()
+        sure = ((z * sign - 1.28).abs() > 1e-6).groupby(pdf["document"]).all()
         assert sure.any()
         assert (got[column][sure[sure].index] == flag.groupby(pdf["document"]).sum()[sure]).all()
     assert (got["group"] == np.where(got["n_high"] >= 6, "winner", np.where(got["n_low"] >= 6, "loser", "other"))).all()
