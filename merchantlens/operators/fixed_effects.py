@@ -14,9 +14,11 @@ cell sums of each (attribute_1, ..., attribute_F) combination.  So:
 
 1. one aggregation gives per (period, cell) the row count and the sums of y
    and every x;
-2. each period's cell table (bounded by the product of the attribute
-   cardinalities, not by the number of entities) is solved directly inside one
-   pandas task per period;
+2. the first attribute, which should be the one with most levels, is
+   eliminated on the cluster: every task takes the cells of some of its levels
+   and adds its share to the normal equations of the other attributes.  Only
+   that summed system, as large as the other attributes have levels, is solved
+   in one task per period;
 3. the cell fits are joined back and the entity means removed with a window
    partitioned by entity;
 4. ``X'X`` and ``X'y`` are k x k sums (k is the number of regressors); the
@@ -48,41 +50,82 @@ SINGULAR_BELOW = 1e-11
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _solve_cells(pdf: pd.DataFrame, attributes: Sequence[str], values: Sequence[str]) -> np.ndarray:
-    """Weighted least-squares fit of additive attribute effects to cell means.
+def _partial_system(cells: pd.DataFrame, key: str, first: str, others: Sequence[str], values: Sequence[str]) -> pd.DataFrame:
+    """Share of some levels of ``first`` in the normal equations of the other levels.
 
-    ``pdf`` holds one row per cell with ``_n`` (rows in the cell) and the sums
-    of each value column.  The effects of the attribute with most levels drop
-    out of the normal equations, since no row has two of its levels; the small
-    system of the other levels is solved directly.  Returns the fitted value
-    of every cell and column.
+    An effect of ``first`` is what the others leave of the mean of its rows.  Put into the equations of the
+    others, it subtracts an outer product of its own counts, so every level of ``first`` can be dealt with apart.
+    Returns entries (left, right, amount): ``right`` is a level, not before ``left``, or a value column.
     """
-    n = pdf["_n"].to_numpy(dtype=float)
-    sums = pdf[[f"_s_{v}" for v in values]].to_numpy(dtype=float)
-    codes = sorted((pd.factorize(pdf[a])[0] for a in attributes), key=lambda c: c.max(), reverse=True)
-    sizes = [int(c.max()) + 1 for c in codes]
-    starts = np.concatenate([[0], np.cumsum(sizes[1:])]).astype(int)
-    most, others, levels = codes[0], [c + start for c, start in zip(codes[1:], starts)], int(starts[-1])
-
-    def totals(code: np.ndarray, size: int, of: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.bincount(code, weights=column, minlength=size) for column in of.T])
-
-    weight = np.bincount(most, weights=n)
-    cross, normal = np.zeros((levels, sizes[0])), np.zeros((levels, levels))
-    for one in others:
-        cross += np.bincount(one * sizes[0] + most, weights=n, minlength=cross.size).reshape(cross.shape)
-        for other in others:
-            normal += np.bincount(one * levels + other, weights=n, minlength=normal.size).reshape(normal.shape)
-    shares = cross / weight
+    n = cells["_n"].to_numpy(dtype=float)
+    sums = cells[list(values)].to_numpy(dtype=float)
+    town = pd.factorize(cells[first])[0]
+    codes, levels = pd.factorize(cells[list(others)].to_numpy().ravel(), sort=True)  # the same order in every task
+    codes = codes.reshape(len(cells), len(others))
+    size, towns = len(levels), int(town.max()) + 1
+
+    weight = np.bincount(town, weights=n)
+    of_town = np.column_stack([np.bincount(town, weights=s) for s in sums.T])
+    counts, normal, right = np.zeros((towns, size)), np.zeros((size, size)), np.zeros((size, len(values)))
+    for one in codes.T:
+        np.add.at(counts, (town, one), n)
+        np.add.at(right, one, sums)
+        for other in codes.T:
+            np.add.at(normal, (one, other), n)
+    shares = counts / weight[:, None]
+    normal = np.triu(normal - shares.T @ counts)
+    right -= shares.T @ of_town
+    i, j = np.nonzero(normal)
+    return pd.DataFrame({
+        key: cells[key].iloc[0],
+        "left": np.concatenate([levels[i], np.repeat(levels, len(values))]),
+        "right": np.concatenate([levels[j], np.tile(np.array(values, dtype=object), size)]),
+        "amount": np.concatenate([normal[i, j], right.ravel()])})
+
+
+def _solve_system(entries: pd.DataFrame, key: str, values: Sequence[str]) -> pd.DataFrame:
+    """Effects of the levels from the summed entries of :func:`_partial_system`."""
+    names = pd.Index(entries["left"].unique())
+    full = np.zeros((len(names), len(names) + len(values)))
+    full[names.get_indexer(entries["left"]), names.append(pd.Index(values)).get_indexer(entries["right"])] = entries["amount"]
+    normal, right = full[:, :len(names)], full[:, len(names):]
+    row, column = np.nonzero(normal)
+    normal[column, row] = normal[row, column]
     # levels are only determined up to constants, which the pseudo-inverse leaves out
-    inverse = np.linalg.pinv(normal - shares @ cross.T, rcond=SINGULAR_BELOW, hermitian=True) if levels else normal
-    fitted = np.zeros_like(sums)
-    for _ in range(2):  # the second pass removes the rounding error of the first
-        left = sums - n[:, None] * fitted
-        of_most = totals(most, sizes[0], left)
-        effects = inverse @ (sum((totals(c, levels, left) for c in others), np.zeros((levels, left.shape[1]))) - shares @ of_most)
-        fitted += ((of_most - cross.T @ effects) / weight[:, None])[most] + sum(effects[c] for c in others)
-    return fitted
+    inverse = np.linalg.pinv(normal, rcond=SINGULAR_BELOW, hermitian=True)
+    effects = inverse @ right
+    effects += inverse @ (right - normal @ effects)  # removes the rounding error of the first solution
+    return pd.DataFrame({key: entries[key].iloc[0], "level": names, **{v: effects[:, q] for q, v in enumerate(values)}})
+
+
+def cell_fits(cells: DataFrame, key: str, attributes: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Weighted least-squares fit of additive attribute effects to the cells of each ``key``.
+
+    ``cells`` holds one row per key and combination of attributes with ``_n`` (its rows) and the sum of every
+    value column over them.  Returns the key, the attributes and the fitted mean of every value column.
+    """
+    first, *others = attributes
+    labels = [f"_level_{i}" for i in range(len(others))]
+    cells = cells.dropna(subset=[key, *attributes])
+    rest = {v: F.lit(0.0) for v in values}
+    if others:
+        cells = cells.withColumns({label: F.concat(F.lit(f"{i}="), F.col(other).cast("string"))
+                                   for i, (label, other) in enumerate(zip(labels, others))})
+        key_type = cells.schema[key].dataType.simpleString()
+        share = F.pmod(F.xxhash64(first), F.lit(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        effects = (cells.select(key, first, *labels, "_n", *values).groupBy(key, share.alias("_share"))
+                   .applyInPandas(lambda part: _partial_system(part, key, first, labels, values),
+                                  f"`{key}` {key_type}, left string, right string, amount double")
+                   .groupBy(key, "left", "right").agg(F.sum("amount").alias("amount"))
+                   .groupBy(key).applyInPandas(lambda entries: _solve_system(entries, key, values),
+                                               f"`{key}` {key_type}, level string, " + ", ".join(f"`{v}` double" for v in values)))
+        for label in labels:
+            cells = cells.join(effects.select(key, F.col("level").alias(label), *[F.col(v).alias(f"{label}{v}") for v in values]),
+                               [key, label])
+        rest = {v: sum((F.col(f"{label}{v}") for label in labels), F.lit(0.0)) for v in values}
+    own = Window.partitionBy(key, first)
+    return cells.select(key, *attributes, *[
+        (rest[v] + F.sum(F.col(v) - F.col("_n") * rest[v]).over(own) / F.sum("_n").over(own)).alias(v) for v in values])
 
 
 def residualize_cells(rows: DataFrame, values: Sequence[str], attributes: Sequence[str],
@@ -90,33 +133,17 @@ def residualize_cells(rows: DataFrame, values: Sequence[str], attributes: Sequen
     """Replace each value column by its residual on additive (period x attribute) effects.
 
     Effects of different periods never share rows, so each period is an
-    independent problem on its cell table.
+    independent problem on its cell table.  Rows without a period or one of the
+    attributes drop out.
     """
-    values, attributes = list(values), list(attributes)
-    group = [period] if period else []
-    cells = (rows.groupBy(*group, *attributes)
-             .agg(F.count(F.lit(1)).alias("_n"), *[F.sum(v).alias(f"_s_{v}") for v in values]))
-    if not period:
-        cells = cells.withColumn("_period", F.lit(0))
     key = period or "_period"
-    out_schema = T.StructType(
-        [cells.schema[key]] + [cells.schema[a] for a in attributes]
-        + [T.StructField(f"_fit_{v}", T.DoubleType()) for v in values])
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        fitted = _solve_cells(pdf, attributes, values)
-        out = pdf[[key, *attributes]].copy()
-        for q, v in enumerate(values):
-            out[f"_fit_{v}"] = fitted[:, q]
-        return out
-
-    fits = cells.groupBy(key).applyInPandas(fit, out_schema)
     if not period:
-        fits = fits.drop("_period")
-    joined = rows.join(fits, [*group, *attributes])
-    for v in values:
-        joined = joined.withColumn(v, F.col(v) - F.col(f"_fit_{v}")).drop(f"_fit_{v}")
-    return joined
+        rows = rows.withColumn(key, F.lit(0))
+    sums = {v: f"_fit{v}" for v in values}
+    cells = rows.groupBy(key, *attributes).agg(F.count(F.lit(1)).alias("_n"), *[F.sum(v).alias(s) for v, s in sums.items()])
+    joined = rows.join(cell_fits(cells, key, attributes, list(sums.values())), [key, *attributes])
+    left = joined.withColumns({v: F.col(v) - F.col(s) for v, s in sums.items()}).drop(*sums.values())
+    return left if period else left.drop(key)
 
 
 @dataclass

@@ -90,16 +90,45 @@ def test_absorbed_fit_on_synthetic_panel(spark):
     assert np.allclose(rows["residual"].to_numpy(), want.to_numpy(), atol=1e-8)
 
 
-def test_long_chain_of_towns_is_fitted_exactly():
+def test_long_chain_of_towns_is_fitted_exactly(spark):
     """Each town shares one sector with the next, so effects pass along the whole chain (made-up values)."""
-    from merchantlens.operators.fixed_effects import _solve_cells
+    from merchantlens.operators.fixed_effects import cell_fits
     towns = np.arange(2000)
-    cells = pd.DataFrame({"town": np.repeat(towns, 2), "sector": np.column_stack([towns, towns + 1]).ravel()})
+    cells = pd.DataFrame({"month": 1, "town": np.repeat(towns, 2), "sector": np.column_stack([towns, towns + 1]).ravel()})
     rng = np.random.default_rng(5)
-    exact = rng.normal(size=2000)[cells["town"]] + rng.normal(size=2001)[cells["sector"]]
+    cells["exact"] = rng.normal(size=2000)[cells["town"]] + rng.normal(size=2001)[cells["sector"]]
     cells["_n"] = rng.integers(1, 9, len(cells))
-    cells["_s_y"] = exact * cells["_n"]
-    assert np.allclose(_solve_cells(cells, ["town", "sector"], ["y"])[:, 0], exact, atol=1e-8)
+    cells["y"] = cells["exact"] * cells["_n"]
+    got = cell_fits(spark.createDataFrame(cells.drop(columns="exact")), "month", ["town", "sector"], ["y"]).toPandas()
+    both = cells.merge(got, on=["month", "town", "sector"], suffixes=("_sum", ""))
+    assert len(both) == len(got) == len(cells) and np.allclose(both["y"], both["exact"], atol=1e-8)
+
+
+def test_no_task_receives_all_cells_of_a_month(spark, monkeypatch):
+    """Made-up cells of one month: each share of the equations comes from some of its towns."""
+    from merchantlens.operators import fixed_effects
+    rng = np.random.default_rng(6)
+    cells = pd.DataFrame({"month": 1, "town": np.repeat(np.arange(400), 5), "sector": np.tile(np.arange(5), 400), "_n": 1,
+                          "y": rng.normal(size=2000)})
+    whole = fixed_effects._partial_system
+
+    def watched(part, *args):
+        assert len(part) < 1000
+        return whole(part, *args)
+
+    monkeypatch.setattr(fixed_effects, "_partial_system", watched)
+    got = fixed_effects.cell_fits(spark.createDataFrame(cells), "month", ["town", "sector"], ["y"]).toPandas()
+    want = (cells.groupby("town")["y"].transform("mean") + cells.groupby("sector")["y"].transform("mean") - cells["y"].mean())
+    got = got.sort_values(["town", "sector"])["y"].to_numpy()
+    assert np.allclose(got, want, atol=1e-9)
+
+
+def test_one_attribute_and_missing_levels(spark):
+    """Made-up rows: with one attribute the fit is its mean, and rows without a level drop out."""
+    from merchantlens.operators.fixed_effects import residualize_cells
+    rows = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0), (None, 9.0)], "town string, y double")
+    left = residualize_cells(rows, ["y"], ["town"], None)
+    assert sorted(map(tuple, left.collect())) == [("a", -1.0), ("a", 1.0), ("b", 0.0)]
 
 
 def test_size_deciles_are_equal_count_groups(spark, sf001, cohort):
