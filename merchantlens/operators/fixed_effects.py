@@ -106,10 +106,11 @@ def cell_fits(cells: DataFrame, key: str, attributes: Sequence[str], values: Seq
     """
     first, *others = attributes
     labels = [f"_level_{i}" for i in range(len(others))]
-    cells = cells.dropna(subset=[key, *attributes])
+    for column in (key, *attributes):
+        cells = cells.where(F.col(column).isNotNull())
     rest = {v: F.lit(0.0) for v in values}
     if others:
-        cells = cells.withColumns({label: F.concat(F.lit(f"{i}="), F.col(other).cast("string"))
+        cells = cells.withColumns({label: F.concat_ws("=", F.lit(str(i)), F.col(other).cast("string"))
                                    for i, (label, other) in enumerate(zip(labels, others))})
         key_type = cells.schema[key].dataType.simpleString()
         share = F.pmod(F.xxhash64(first), F.lit(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
