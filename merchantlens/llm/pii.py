@@ -49,8 +49,6 @@ UNNAMED = r"^[0-9]{6,8}$|[0-9]{13}|^[0-9]{4}(?:[\x20-][0-9]{4}){3}$|^[0-9]+(?:\.
 # Characters before and after a proposal that the trees read.
 CONTEXT_CHARS = 24
 PIECE = 1024
-# Proposals from which the trees and the threshold are fitted.
-TRAINING_ROWS = 20_000
 # Share of the selected proposals that must be right on the calibration part.
 PRECISION = 0.98
 # Matches that are placed together.
@@ -158,20 +156,20 @@ def fit_proposal_model(features: DataFrame) -> tuple[GBTClassificationModel, flo
     """Boosted trees that tell personal data from other proposals, and their threshold.
 
     What validation confirms teaches what such data looks like; the validation results
-    themselves are no features.  About ``TRAINING_ROWS`` known proposals chosen by hash
-    are used, a quarter of them only for the threshold: the lowest score from which on
-    enough selected proposals are right.  None if the known proposals are all of one kind.
+    themselves are no features.  All known proposals are used, those with equal features as one
+    row with their number as its weight.  A quarter of them, chosen by hash, serves only for the
+    threshold: the lowest score from which on enough selected proposals are right.  None if the
+    known proposals are all of one kind.
     """
-    features = features.where("known is not null")
-    share = -(-features.count() // TRAINING_ROWS) or 1
-    order = F.xxhash64("key", "start")
-    rows = features.where(F.pmod(order, F.lit(share)) == 0).withColumn("calibrates", F.pmod(F.xxhash64("start", "key"), F.lit(4)) == 0)
-    rows = materialize(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows).select("features", "known", "calibrates"), "proposals")
+    rows = (features.where("known is not null").withColumn("calibrates", F.pmod(F.xxhash64("start", "key"), F.lit(4)) == 0)
+            .groupBy(*FEATURES, "known", "calibrates").agg(F.count("*").cast("double").alias("weight")))
+    rows = materialize(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows).select("features", "known", "calibrates", "weight"), "proposals")
     if rows.where(~F.col("calibrates")).select("known").distinct().count() < 2:
         return None
-    trees = GBTClassifier(labelCol="known", maxIter=10, maxDepth=3, stepSize=0.3, seed=1).fit(rows.where(~F.col("calibrates")))
+    trees = GBTClassifier(labelCol="known", weightCol="weight", maxIter=10, maxDepth=3, stepSize=0.3, seed=1).fit(rows.where(~F.col("calibrates")))
     level = F.floor(vector_to_array("probability")[1] * 100) / 100
-    steps = trees.transform(rows.where("calibrates")).groupBy(level.alias("level")).agg(F.sum("known").alias("right"), F.count("*").alias("n")).collect()
+    steps = trees.transform(rows.where("calibrates")).groupBy(level.alias("level")).agg(
+        F.sum(F.col("known") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).collect()
     right, n, threshold = 0.0, 0, 1.0
     steps.sort(key=lambda s: -s["level"])  # at most 101 levels
     for step, below in zip(steps, [*(s["level"] for s in steps[1:]), -0.01]):
