@@ -139,9 +139,9 @@ def terminal_monthly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # merchant x month x bank panel
 
-def terminal_bank_months(lake: Lake, first_month=PANEL_FIRST_MONTH, last_month=PANEL_LAST_MONTH,
-                         changes: DataFrame | None = None) -> DataFrame:
-    """(terminal, month, raw bank) for every calendar month from a terminal's first change on.
+def terminal_bank_spans(lake: Lake, first_month=PANEL_FIRST_MONTH, last_month=PANEL_LAST_MONTH,
+                        changes: DataFrame | None = None) -> DataFrame:
+    """(terminal, raw bank, first month, last month) for the calendar months from a terminal's first change on.
 
     Changes before the calendar start count for its first month.  Each change
     month's bank holds until the month before the next change month.
@@ -152,23 +152,23 @@ def terminal_bank_months(lake: Lake, first_month=PANEL_FIRST_MONTH, last_month=P
     changes = changes.withColumn("month", F.greatest(month_of("execution_date"), first)).where(F.col("month") <= last)
     latest = latest_change_per_month(changes)
     by_terminal = Window.partitionBy("affiliation_code").orderBy("month")
-    spans = latest.select("affiliation_code", "bank", "month",
-                          F.coalesce(F.add_months(F.lead("month").over(by_terminal), -1), last).alias("until"))
-    return spans.select("affiliation_code", "bank",
-                        F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return latest.select("affiliation_code", "bank", "month",
+                         F.coalesce(F.add_months(F.lead("month").over(by_terminal), -1), last).alias("until"))
 
 
 def build_panel(lake: Lake, first_month=PANEL_FIRST_MONTH, last_month=PANEL_LAST_MONTH,
                 changes: DataFrame | None = None, volume: DataFrame | None = None) -> DataFrame:
-    grid = terminal_bank_months(lake, first_month, last_month, changes)
-    mapped = (grid.join(settlement_names(lake), grid.bank == F.col("raw_bank"))
-              .select("affiliation_code", "month", F.col("bank_name").alias("bank")))
+    spans = terminal_bank_spans(lake, first_month, last_month, changes)
+    mapped = (spans.join(settlement_names(lake), spans.bank == F.col("raw_bank"))
+              .select("affiliation_code", "month", "until", F.col("bank_name").alias("bank")))
     if volume is None:
         volume = terminal_volume_table(lake)
-    vol = volume.select(F.col("terminal_code").alias("affiliation_code"), "month",
-                        F.col("amount").cast("double").alias("amount"))
-    with_volume = mapped.join(vol, ["affiliation_code", "month"], "left")
-    return (with_volume.join(terminal_documents(lake), "affiliation_code")
+    # one row per terminal, with at most one amount per month
+    amounts = (volume.where(F.col("month").isNotNull()).groupBy(F.col("terminal_code").alias("affiliation_code"))
+               .agg(F.map_from_entries(F.collect_list(F.struct("month", F.col("amount").cast("double")))).alias("amounts")))
+    months = (mapped.join(terminal_documents(lake), "affiliation_code").join(amounts, "affiliation_code", "left")
+              .select("document_number", "bank", "amounts", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    return (months.select("document_number", "month", "bank", F.try_element_at("amounts", F.col("month")).alias("amount"))
             .groupBy("document_number", "month", "bank")
             .agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"),
                  F.count(F.lit(1)).alias("n_terminals")))

@@ -1,8 +1,13 @@
+import datetime as dt
+import re
+from decimal import Decimal
+
 import pytest
 
 from merchantlens.plans import competition as jobs
 from merchantlens.plans import competition_sql as sql
 from merchantlens.sources import Lake
+from merchantlens.sources.tables import SCHEMAS
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -55,3 +60,44 @@ def test_refresh_publishes_the_tables_it_sums_up(spark, odd):
         else:
             sums = rows.assign(v=rows[value].astype(float)).groupby("month").v.sum(min_count=1)
             assert found.total.to_dict() == pytest.approx(sums.to_dict(), nan_ok=True)
+
+
+def merchant_tables(spark, folder):
+    """Two merchants made up for the test; the first has two terminals and moves one of them in March."""
+    first, second, day = "11111111000111", "22222222000122", dt.datetime(2025, 1, 5)
+    rows = {
+        "terminals": [("t1", first, day), ("t2", first, day), ("t3", second, day)],
+        "settlement_changes": [("t1", "NORTE", "x", day), ("t1", "SUL", "x", dt.datetime(2025, 3, 2)), ("t2", "NORTE", "x", day), ("t3", "SUL", "x", day)],
+        "terminal_volume": [("t1", dt.date(2025, month, 3), Decimal(100 * month), 1, dt.datetime(2025, month, 4)) for month in (1, 2, 3, 3)]
+                           + [("t2", dt.date(2025, 2, day), Decimal(5), 1, dt.datetime(2025, 2, 20)) for day in (1, 2)],
+        "bank_codes": [("NORTE", "settlement_name", "Norte"), ("SUL", "settlement_name", "Sul")],
+        "program_loans": [], "pix_transfers": [],
+        "merchant_months": [(first, dt.datetime(2025, 2, 1), *[None] * 6, True, False, None, None)],
+    }
+    for name, values in rows.items():
+        spark.createDataFrame(values, SCHEMAS[name]).write.parquet(f"{folder}/{name}")
+    return Lake(spark, str(folder))
+
+
+@pytest.fixture
+def shuffled_joins(spark):
+    """Joins as they are planned for tables that are too large to be copied to every task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def dealt_by(df):
+    """The columns by which each shuffle of a plan deals its rows out."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [re.findall(r"([A-Za-z_]+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)]
+
+
+def test_panel_shuffles_its_months_once(spark, tmp_path, shuffled_joins):
+    """Amounts and documents meet a terminal before its months become rows."""
+    lake = merchant_tables(spark, tmp_path)
+    panel = jobs.build_panel(lake, volume=jobs.terminal_volume_table(lake))
+    assert sum("month" in keys for keys in dealt_by(panel)) == 2  # the latest changes, and the result
+    got = {(r.document_number[0], r.month.month, r.bank): (r.amount, r.n_terminals) for r in panel.collect() if r.month.month <= 4}
+    assert got == {("1", 1, "Norte"): (100, 2), ("1", 2, "Norte"): (210, 2), ("1", 3, "Norte"): (0, 1), ("1", 3, "Sul"): (300, 1),
+                   ("1", 4, "Norte"): (0, 1), ("1", 4, "Sul"): (0, 1), **{("2", month, "Sul"): (0, 1) for month in (1, 2, 3, 4)}}
