@@ -252,14 +252,16 @@ def build_principal_bank(lake: Lake) -> DataFrame:
     # per month the bank with the smallest (-trailing, bank)
     winners = F.transform(F.sequence(F.lit(0), F.lit(len(months) - 1)), lambda i: F.array_min(F.transform("pairs", lambda p: F.struct(
         (-F.get(p["trailing"], i)).alias("neg"), p["bank"].alias("bank"), F.get(p["values"], i).alias("value_month"), F.get(p["trailing"], i).alias("trailing_3m")))))
-    best = per_doc.select("document", F.size("pairs").alias("n_banks"), F.posexplode(winners).alias("place", "best")).select(
-        "document", F.get(F.array(*map(F.lit, months)), F.col("place")).alias("month"), "best.bank", "n_banks", "best.value_month", "best.trailing_3m")
-    flags = (lake.read("merchant_months", "document", "reference_month", "acquirer_a_active_30d",
-                       "acquirer_b_active_30d")
-             .withColumn("month", month_of("reference_month")).drop("reference_month"))
-    return best.join(flags, ["document", "month"], "left").select(
+    # the activity flags join as one row per document, before its months become rows
+    flags = (lake.read("merchant_months", "document", "reference_month", "acquirer_a_active_30d", "acquirer_b_active_30d")
+             .groupBy("document").agg(F.collect_list(F.struct(
+                 month_of("reference_month").alias("flag_month"), "acquirer_a_active_30d", "acquirer_b_active_30d")).alias("flags")))
+    best = per_doc.join(flags, "document", "left").select("document", "flags", F.size("pairs").alias("n_banks"), F.posexplode(winners).alias("place", "best")).select(
+        "document", "flags", F.get(F.array(*map(F.lit, months)), F.col("place")).alias("month"), "best.bank", "n_banks", "best.value_month", "best.trailing_3m")
+    return best.select("document", "month", "bank", "n_banks", "value_month", "trailing_3m",
+                       F.explode_outer(F.filter("flags", lambda f: f["flag_month"] == F.col("month"))).alias("flag")).select(
         "document", "month", "bank", "n_banks", "value_month", "trailing_3m",
-        "acquirer_a_active_30d", "acquirer_b_active_30d")
+        "flag.acquirer_a_active_30d", "flag.acquirer_b_active_30d")
 
 
 def principal_bank_table(lake: Lake) -> DataFrame:

@@ -101,3 +101,11 @@ def test_panel_shuffles_its_months_once(spark, tmp_path, shuffled_joins):
     got = {(r.document_number[0], r.month.month, r.bank): (r.amount, r.n_terminals) for r in panel.collect() if r.month.month <= 4}
     assert got == {("1", 1, "Norte"): (100, 2), ("1", 2, "Norte"): (210, 2), ("1", 3, "Norte"): (0, 1), ("1", 3, "Sul"): (300, 1),
                    ("1", 4, "Norte"): (0, 1), ("1", 4, "Sul"): (0, 1), **{("2", month, "Sul"): (0, 1) for month in (1, 2, 3, 4)}}
+
+
+def test_flags_meet_the_merchant_not_its_months(spark, tmp_path, shuffled_joins):
+    best = jobs.build_principal_bank(merchant_tables(spark, tmp_path))
+    assert ["document", "month"] not in dealt_by(best)
+    got = {r.month.month: (r.bank, r.n_banks, r.trailing_3m, r.acquirer_a_active_30d) for r in best.collect() if r.document[0] == "1"}
+    assert [got[month] for month in (1, 2, 3, 5, 6)] == [
+        ("Norte", 2, 100, None), ("Norte", 2, 310, True), ("Norte", 2, 310, None), ("Sul", 2, 300, None), ("Norte", 2, 0, None)]
