@@ -7,12 +7,13 @@ own-name transfers give each head office's principal bank per month.
 Scale notes
 -----------
 * ``terminal_volume`` is the largest input and one chain terminal may hold a
-  large share of it.  Exact repeated batches are removed by a shuffle hashed
-  on all columns (which spreads a hot terminal), then the monthly sums are
-  partially aggregated before the second, much smaller shuffle.
-* The carried-forward bank is expanded per terminal from each change month to
-  the month before its next change (``sequence`` + ``explode``): no dense
-  window over a terminal x calendar grid, no cross join.  The latest change
+  large share of it.  One shuffle by terminal and month serves both the
+  removal of exact repeated batches and the monthly sums; a hot terminal is
+  spread over its months.
+* The carried-forward bank is kept per terminal as spans from each change month
+  to the month before its next change.  They meet the terminal's documents and
+  its monthly amounts as one row per terminal, and only then become months, so
+  the terminal x calendar grid is shuffled once, by merchant.  The latest change
   per (terminal, month) is picked first, keyed by both and with a partial
   group limit before its shuffle, so even a terminal with a huge number of
   changes reaches the per-terminal window as at most one row per month (one
@@ -115,8 +116,9 @@ def build_terminal_monthly_volume(lake: Lake, first_month=None) -> DataFrame:
     batches = lake.read("terminal_volume")
     if first_month is not None:
         batches = batches.where(F.col("reference_date") >= month_literal(first_month))
-    batches = batches.distinct()
-    return (batches.groupBy("terminal_code", month_of("reference_date").alias("month"))
+    # dealt out once: repeated batches share terminal and month, so both steps find their rows together
+    batches = batches.withColumn("month", month_of("reference_date")).repartition("terminal_code", "month").distinct()
+    return (batches.groupBy("terminal_code", "month")
             .agg(F.sum("amount").cast("decimal(28,2)").alias("amount"),
                  F.sum("transaction_qty").cast("bigint").alias("transaction_qty"),
                  F.count(F.lit(1)).alias("n_batches")))
@@ -175,7 +177,8 @@ def build_panel(lake: Lake, first_month=PANEL_FIRST_MONTH, last_month=PANEL_LAST
 
 
 def panel_table(lake: Lake) -> DataFrame:
-    return lake.derived("merchant_bank_month_panel", lambda: build_panel(lake), partition_by=("month",))
+    """The panel for jobs that read all its months, so it isn't dealt into month folders first."""
+    return lake.derived("merchant_bank_month_panel", lambda: build_panel(lake))
 
 
 def merchant_bank_month_panel(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -109,3 +109,10 @@ def test_flags_meet_the_merchant_not_its_months(spark, tmp_path, shuffled_joins)
     got = {r.month.month: (r.bank, r.n_banks, r.trailing_3m, r.acquirer_a_active_30d) for r in best.collect() if r.document[0] == "1"}
     assert [got[month] for month in (1, 2, 3, 5, 6)] == [
         ("Norte", 2, 100, None), ("Norte", 2, 310, True), ("Norte", 2, 310, None), ("Sul", 2, 300, None), ("Norte", 2, 0, None)]
+
+
+def test_volume_is_shuffled_once(spark, tmp_path, shuffled_joins):
+    volume = jobs.build_terminal_monthly_volume(merchant_tables(spark, tmp_path))
+    assert dealt_by(volume) == [["terminal_code", "month"]]
+    assert {(r.terminal_code, r.month.month, int(r.amount), r.n_batches) for r in volume.collect()} == {
+        ("t1", 1, 100, 1), ("t1", 2, 200, 1), ("t1", 3, 300, 1), ("t2", 2, 10, 2)}
