@@ -112,10 +112,8 @@ def settlement_bank_by_terminal_month(spark: SparkSession, source_dir: str) -> D
     return lake.publish("settlement_bank_by_terminal_month", build_settlement_bank_by_terminal_month(lake))
 
 
-def build_terminal_monthly_volume(lake: Lake, first_month=None) -> DataFrame:
-    batches = lake.read("terminal_volume")
-    if first_month is not None:
-        batches = batches.where(F.col("reference_date") >= month_literal(first_month))
+def monthly_terminal_totals(batches: DataFrame) -> DataFrame:
+    """Amount, quantity and batch count per terminal and sales month, exact repeated batches once."""
     # dealt out once: repeated batches share terminal and month, so both steps find their rows together
     batches = batches.withColumn("month", month_of("reference_date")).repartition("terminal_code", "month").distinct()
     return (batches.groupBy("terminal_code", "month")
@@ -124,6 +122,13 @@ def build_terminal_monthly_volume(lake: Lake, first_month=None) -> DataFrame:
                  F.count(F.lit(1)).alias("n_batches")))
 
 
+def build_terminal_monthly_volume(lake: Lake, first_month=None) -> DataFrame:
+    batches = lake.read("terminal_volume")
+    if first_month is not None:
+        batches = batches.where(F.col("reference_date") >= month_literal(first_month))
+    return monthly_terminal_totals(batches)
+
+
 def terminal_volume_table(lake: Lake) -> DataFrame:
     return lake.derived("terminal_monthly_volume", lambda: build_terminal_monthly_volume(lake))
 

@@ -53,6 +53,22 @@ def test_stream_counts_copies_once_and_late_batches_in_their_month(spark):
     }
 
 
+@pytest.mark.parametrize("files_per_trigger", [1, 3])
+def test_totals_do_not_depend_on_landing_order_or_trigger_size(spark, files_per_trigger):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, table, ckpt = (os.path.join(root, n) for n in ("landing", "table", "checkpoint"))
+    late = batch("t1", dt.date(2025, 1, 5), "10.00", 1, dt.datetime(2025, 1, 6, 3))
+    unknown = batch("t1", dt.date(2025, 1, 7), None, 2, dt.datetime(2025, 1, 8, 3))
+    for rows in ([unknown, batch("t1", dt.date(2025, 6, 1), "1.00", 1, dt.datetime(2025, 6, 2, 3))],
+                 [batch("t1", dt.date(2025, 6, 2), "2.00", 1, dt.datetime(2025, 6, 3, 3))],
+                 [late, late, unknown], [late]):
+        land(spark, rows, landing)
+    start_terminal_volume_totals(spark, landing, table, ckpt, max_files_per_trigger=files_per_trigger).awaitTermination()
+    assert totals(spark, table) == {("t1", dt.date(2025, 1, 1)): (decimal.Decimal("10.00"), 3, 2),
+                                    ("t1", dt.date(2025, 6, 1)): (decimal.Decimal("3.00"), 2, 2)}
+    assert not os.path.exists(os.path.join(ckpt, "state"))  # no batch is held in streaming state
+
+
 def test_month_merge_is_idempotent_and_keeps_other_months(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="merge-"), "table")
     schema = "k string, v bigint, month date"
